@@ -24,6 +24,11 @@ from feedpulse.operators.windows import MINUTE_MS, TEN_SECONDS_MS, sliding_start
 HLL_LG_K = 14  # 16384 buckets: about 0.8% relative standard error
 
 
+def _sketch_item(item: str):
+    """The value to sketch: strings get a fixed prefix, since the sketch ignores empty strings."""
+    return F.concat(F.lit("w"), F.col(item).cast("string"))
+
+
 def distinct_per_window(
     df: DataFrame,
     item: str,
@@ -36,7 +41,7 @@ def distinct_per_window(
     """Per key and sliding window: ``rows`` (exact) and ``distinct_est`` of ``item``."""
     pane = df.groupBy(*keys, window_start(F.col(ms), slide_ms).alias("_pane")).agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.hll_sketch_agg(F.col(item), lg_k).alias("_sk"),
+        F.hll_sketch_agg(_sketch_item(item), lg_k).alias("_sk"),
     )
     spread = pane.select(
         *keys, F.explode(sliding_starts(F.col("_pane"), size_ms, slide_ms)).alias("window_start_ms"), "_rows", "_sk"

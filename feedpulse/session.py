@@ -18,6 +18,9 @@ SESSION_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split inputs by row group even when files are small, so every core scans;
+    # large files are split by spark.sql.files.maxPartitionBytes as usual.
+    "spark.sql.files.openCostInBytes": str(1 << 20),
 }
 
 
