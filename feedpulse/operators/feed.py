@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import json as J
+from feedpulse.session import prepare
 
 
 def blank(payload: Column) -> Column:
@@ -27,6 +28,7 @@ def classify(lines: DataFrame, keep: list[str], payload: str = "payload", extra:
     fields a job needs.  The payload is parsed once per line; fields come out
     of a one-row generator so that later filters do not copy the parse.
     """
+    prepare(lines.sparkSession)
     p = F.col(payload)
     parsed = lines.select(
         *keep, J.parse_value(p).alias("_v"), blank(p).alias("_blank"), J.opens_object(p).alias("_brace")

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import json as J
+from feedpulse.session import prepare
 
 INDEX_NAME = "post-stats"
 DOC_TYPE = "stats"
@@ -51,6 +52,7 @@ def stored_counts(docs: DataFrame, index_name: str = INDEX_NAME) -> DataFrame:
     a JSON integer or a digit string, ``lang`` a JSON string and
     ``window-start`` a JSON integer.
     """
+    prepare(docs.sparkSession)
     d = docs.where(F.col("index_name") == index_name).select(
         "doc_uid", "indexed_at", J.parse_object(F.col("body")).alias("_v")
     )

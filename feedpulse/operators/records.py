@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import json as J
+from feedpulse.session import prepare
 from feedpulse.functions.text import split_words
 
 RECORD_KEY = ["partition", "offset"]
@@ -68,6 +69,7 @@ def decode(
     push later filters below the projection and copy the parse into every
     predicate that reads a decoded field, parsing each message several times.
     """
+    prepare(messages.sparkSession)
     keep = list(keep)
     parsed = messages.select(*keep, J.parse_object(F.col(value)).alias("_v"))
     v = F.col("_v")
