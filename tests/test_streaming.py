@@ -1,5 +1,6 @@
 """Structured Streaming behaviour: late rows, watermark movement, sliding windows and resume."""
 
+import os
 import tempfile
 import uuid
 
@@ -96,3 +97,28 @@ def test_top_words_stream_ranks_closed_windows(spark):
     lists = {r["label_ms"] - T0: [(x["word"], x["count"]) for x in r["top"]] for r in spark.read.parquet(out).collect()}
     assert lists[0] == [("a", 2), ("b", 2), ("c", 1)]
     assert set(lists) == {0, 10_000, 20_000, 30_000, 40_000, 50_000}
+
+
+def test_ingest_publishes_kept_lines_and_quarantines_rejects(spark):
+    from feedpulse.sources.streams import read_feed
+    from feedpulse.streaming.ingest import start_ingest
+
+    feed_dir, topic_out, rejects, ckpt = folder(), folder(), folder(), folder()
+    # Made-up feed lines: posts (one with null text), a notice, junk, a blank line and truncated JSON.
+    lines = ['{"text":"hi","id":1}', '{"text":null}', '{"delete":{"id":2}}', "junk", "   ", '{"text":"cut']
+    with open(os.path.join(feed_dir, "lines-1.txt"), "w") as f:
+        f.write("\n".join(lines) + "\n")
+
+    def publish(df):
+        df.write.mode("append").parquet(topic_out)
+
+    q = start_ingest(read_feed(spark, feed_dir), publish, rejects, ckpt)
+    q.awaitTermination()
+    published = sorted(r["value"].decode("utf-8") if isinstance(r["value"], bytearray) else r["value"]
+                       for r in spark.read.parquet(topic_out).collect())
+    assert published == sorted(['{"text":"hi","id":1}', '{"text":null}'])
+    assert sorted((r["payload"], r["reason"]) for r in spark.read.parquet(rejects).collect()) == sorted(
+        [("junk", "bad_json"), ("   ", "empty"), ('{"text":"cut', "bad_json")]
+    )
+    metrics = q.lastProgress["observedMetrics"]["ingest"] if q.lastProgress else None
+    assert metrics is None or metrics["kept"] == 2
