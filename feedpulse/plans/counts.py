@@ -15,7 +15,7 @@ from feedpulse.functions.time import utc_ntz_to_ms, window_start
 from feedpulse.operators import ranking, records
 from feedpulse.operators.lateness import arrival_watermark
 from feedpulse.operators.windows import MINUTE_MS, TEN_SECONDS_MS, tumbling_counts
-from feedpulse.session import prepare
+from feedpulse.session import materialize, prepare
 from feedpulse.sources import tables
 
 
@@ -89,7 +89,8 @@ def language_counts_on_time(spark: SparkSession, base: str) -> DataFrame:
     msgs = tables.post_messages(spark, base)
     d = records.decode(msgs, ["event_ms", "has_lang", "user_lang"], keep=["partition", "offset", "msg_ts"])
     d = records.usable(d).select("partition", "offset", "msg_ts", "event_ms", "has_lang", "user_lang")
-    d = arrival_watermark(records.distinct_records(d)).where("has_lang")
+    # The watermark reads the records twice; store the narrow rows once rather than parse twice.
+    d = arrival_watermark(materialize(records.distinct_records(d), "on-time")).where("has_lang")
     start = window_start(F.col("event_ms"), TEN_SECONDS_MS)
     dropped = F.coalesce(start + F.lit(TEN_SECONDS_MS) <= F.col("watermark_ms"), F.lit(False))
     return d.groupBy(F.col("user_lang").alias("lang"), start.alias("window_start_ms")).agg(

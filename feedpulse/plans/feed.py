@@ -13,7 +13,7 @@ from feedpulse.functions import json as J
 from feedpulse.functions.time import to_ms
 from feedpulse.operators import feed as FD
 from feedpulse.operators import throughput as TP
-from feedpulse.session import prepare
+from feedpulse.session import materialize, prepare
 from feedpulse.sources import tables
 
 
@@ -47,6 +47,8 @@ def ingest_throughput_report(spark: SparkSession, base: str, every: int = 5000)
     kept = kept_lines(tables.feed_lines(spark, base)).select(
         "conn_id", "seq", to_ms(F.col("received_at")).alias("t_ms"), F.octet_length("value").alias("nbytes")
     )
+    # Numbering reads the kept lines twice; store the narrow rows once rather than parse twice.
+    kept = materialize(kept, "ingest-kept")
     numbered = TP.positions(kept, "conn_id", "seq")
     return TP.block_report(numbered, "conn_id", "pos", "t_ms", "nbytes", every)
 

@@ -9,7 +9,7 @@ from feedpulse.functions.time import to_ms, utc_ntz_to_ms
 from feedpulse.operators import records
 from feedpulse.operators.lateness import WATERMARK_DELAY_MS, arrival_watermark
 from feedpulse.operators import throughput as TP
-from feedpulse.session import prepare
+from feedpulse.session import materialize, prepare
 from feedpulse.sources import tables
 
 
@@ -57,9 +57,9 @@ def distinct_posts(spark: SparkSession, base: str) -> DataFrame:
         F.min_by(F.struct("partition", "offset"), first).alias("_first"),
     )
     per_post = per_post.select("post_id", "deliveries", "_first.partition", "_first.offset")
-    # The first delivery's message: join back on the record key.  Copies of the
-    # record share the value, so any one of them will do.
-    values = msgs.select("partition", "offset", "value").dropDuplicates(["partition", "offset"])
+    # The first delivery's message: join back on the record key.  Copies of a
+    # record are equal, so removing equal rows (a hash aggregate) keeps one.
+    values = records.distinct_records(msgs.select("partition", "offset", "value"))
     return per_post.join(values, ["partition", "offset"]).select(
         "post_id", "deliveries", "partition", "offset", "value"
     )
@@ -75,7 +75,7 @@ def usable_times(messages: DataFrame) -> DataFrame:
 def late_records(spark: SparkSession, base: str) -> DataFrame:
     """Records whose event time is behind the watermark when they arrive."""
     prepare(spark)
-    d = arrival_watermark(usable_times(tables.post_messages(spark, base)))
+    d = arrival_watermark(materialize(usable_times(tables.post_messages(spark, base)), "usable-times"))
     late = d.where(F.col("event_ms") < F.col("watermark_ms"))
     return late.select(
         "partition", "offset", "event_ms", "watermark_ms", (F.col("watermark_ms") - F.col("event_ms")).alias("lateness_ms")

@@ -85,3 +85,20 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     spark.sparkContext.addPyFile(archive)
     spark.conf.set(_SHIPPED_FLAG, "true")
+
+
+def materialize(df, name: str):
+    """Compute ``df`` once and return a DataFrame reading the stored result.
+
+    Used where a plan needs the same narrow rows twice (a self-join or two
+    branches) and recomputing them would parse every message again.  The rows
+    go to a reliable checkpoint when the context has a checkpoint folder, or
+    else to a Parquet table in a fresh folder below :func:`checkpoint_root`;
+    either survives the loss of executors, and lineage ends there.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    path = scratch_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
