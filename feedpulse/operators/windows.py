@@ -41,13 +41,12 @@ def tumbling_counts(
 
 
 def sliding_starts(ms: Column, size_ms: int, slide_ms: int) -> Column:
-    """ARRAY of the starts of every sliding window that holds ``ms``."""
+    """ARRAY of the starts of every sliding window that holds ``ms``, latest first.
+
+    Built from plain arithmetic (no lambda), so it stays inside generated code.
+    """
     last = window_start(ms, slide_ms)
-    steps = size_ms // slide_ms
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(steps - 1)),
-        lambda k: last - k.cast("bigint") * F.lit(slide_ms),
-    )
+    return F.array(*[last - F.lit(k * slide_ms) for k in range(size_ms // slide_ms)])
 
 
 def sliding_counts(

@@ -169,13 +169,22 @@ def rising_words(spark: SparkSession, base: str, n: int = TOP_N) -> DataFrame:
     pane = words.groupBy("word", (F.col("event_ms") - F.pmod("event_ms", F.lit(TEN_SECONDS_MS))).alias("pane")).agg(
         F.count(F.lit(1)).alias("c")
     )
-    starts = sliding_starts(F.col("pane"), MINUTE_MS, TEN_SECONDS_MS)
+    pane_start = F.col("pane")
     zero = F.lit(0).cast("bigint")
-    as_now = F.transform(starts, lambda s: F.struct(s.alias("window_start_ms"), F.col("c").alias("now"), zero.alias("before")))
-    as_before = F.transform(
-        starts, lambda s: F.struct((s + F.lit(MINUTE_MS)).alias("window_start_ms"), zero.alias("now"), F.col("c").alias("before"))
-    )
-    spread = pane.select("word", F.inline(F.concat(as_now, as_before)))
+    steps = range(MINUTE_MS // TEN_SECONDS_MS)
+    # Each pane count is "now" in the six windows holding the pane and
+    # "before" in the six windows one minute later.
+    as_now = [
+        F.struct((pane_start - F.lit(k * TEN_SECONDS_MS)).alias("window_start_ms"), F.col("c").alias("now"), zero.alias("before"))
+        for k in steps
+    ]
+    as_before = [
+        F.struct(
+            (pane_start - F.lit(k * TEN_SECONDS_MS - MINUTE_MS)).alias("window_start_ms"), zero.alias("now"), F.col("c").alias("before")
+        )
+        for k in steps
+    ]
+    spread = pane.select("word", F.inline(F.array(*as_now, *as_before)))
     both = spread.groupBy("word", "window_start_ms").agg(F.sum("now").alias("now"), F.sum("before").alias("before"))
     both = both.where(F.col("now") > 0).withColumn("rise", F.col("now") - F.col("before")).where(F.col("rise") > 0)
     both = both.withColumn("label_ms", label_ms(F.col("window_start_ms")))
