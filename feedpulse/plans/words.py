@@ -14,11 +14,12 @@ per task to its final ranking.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions import text as T
-from feedpulse.functions.time import from_ms, java_date_text
+from feedpulse.functions.render import json_message, text_message
+from feedpulse.functions.time import from_ms
 from feedpulse.operators import ranking, records
 from feedpulse.operators.windows import (
     MINUTE_MS,
@@ -103,21 +104,6 @@ def top_words_lists(spark: SparkSession, base: str) -> DataFrame:
     return lists.select(from_ms(F.col("label_ms")).alias("label"), "top")
 
 
-def text_message(label: Column, top: Column) -> Column:
-    """``D - (D,[(w1,c1), (w2,c2)])`` with D the label as ``EEE MMM dd HH:mm:ss zzz yyyy``."""
-    d = java_date_text(label)
-    pairs = F.array_join(
-        F.transform(top, lambda x: F.concat(F.lit("("), x["word"], F.lit(","), x["count"].cast("string"), F.lit(")"))),
-        ", ",
-    )
-    return F.concat(d, F.lit(" - ("), d, F.lit(",["), pairs, F.lit("])"))
-
-
-def json_message(label_ms_: Column, top: Column) -> Column:
-    """Compact JSON ``{"label":L,"top":[{"word":w,"count":c},...]}``."""
-    return F.to_json(F.struct(label_ms_.alias("label"), top.alias("top")))
-
-
 def publish_top_words(spark: SparkSession, base: str) -> DataFrame:
     """The text message published for every label: label_ms, value."""
     prepare(spark)

@@ -52,3 +52,8 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
         F.input_file_name().alias("source_file"),
         F.current_timestamp().alias("received_at"),
     )
+
+
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """Raw feed lines already landed as text files, for backfills: payload and source file."""
+    return spark.read.text(path).select(F.col("value").alias("payload"), F.input_file_name().alias("source_file"))

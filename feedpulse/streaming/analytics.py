@@ -27,7 +27,8 @@ from feedpulse.functions.time import from_ms, to_ms
 from feedpulse.operators import index as IX
 from feedpulse.operators import ranking, records
 from feedpulse.operators.windows import MINUTE_MS, TEN_SECONDS_MS, label_ms
-from feedpulse.plans.words import TOP_N, json_message, lists_of, text_message
+from feedpulse.functions.render import json_message, text_message
+from feedpulse.plans.words import TOP_N, lists_of
 from feedpulse.functions.text import split_words
 from feedpulse.sinks import archive
 
@@ -147,18 +148,30 @@ def start_word_counts(
 
 
 def start_top_words(
-    messages: DataFrame, path: str, checkpoint: str, n: int = TOP_N, trigger: dict | None = None
+    messages: DataFrame,
+    path: str,
+    checkpoint: str,
+    n: int = TOP_N,
+    trigger: dict | None = None,
+    publish=None,
 ) -> StreamingQuery:
     """Rank every batch of closed sliding windows and append the top lists and messages to ``path``.
 
-    A retried batch rewrites the same lists; readers keep one row per label.
+    ``publish``, when given, also receives each batch's text messages as a
+    ``value`` column, e.g. :func:`feedpulse.sinks.topic.write_topic` bound to
+    the word-count topic.  A retried batch rewrites the same lists; readers
+    keep one row per label.
     """
     counts = word_count_stream(messages)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rank_closed_windows(batch, n).withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode(
-            "append"
-        ).parquet(path)
+        lists = rank_closed_windows(batch, n).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        try:
+            lists.write.mode("append").parquet(path)
+            if publish is not None:
+                publish(lists.select(F.col("message").alias("value")))
+        finally:
+            lists.unpersist()
 
     writer = counts.writeStream.foreachBatch(write).outputMode("append").option("checkpointLocation", checkpoint)
     return _query(writer, trigger, None).start()

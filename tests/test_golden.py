@@ -8,7 +8,8 @@ from feedpulse.functions.time import from_ms
 from feedpulse.operators import index as IX
 from feedpulse.operators import records
 from feedpulse.plans.counts import language_counts_of
-from feedpulse.plans.words import json_message, lists_of, text_message, top_words_of
+from feedpulse.functions.render import json_message, text_message
+from feedpulse.plans.words import lists_of, top_words_of
 from helpers import T0, messages
 
 # Made-up records: two English, one German, a null language, an empty user,
@@ -94,3 +95,20 @@ def test_object_shapes(spark):
     vals = ["[1,2]", "5", '"s"', "", "   ", '{"a":1', '{"timestamp_ms":1} trailing', '  {"timestamp_ms":1}\n', None]
     got = {r["offset"]: r["status"] for r in records.decode_records(messages(spark, vals)).collect()}
     assert [got[i] for i in range(len(vals))] == ["bad_json"] * 7 + ["ok", "bad_json"]
+
+
+def test_step_functions_reproduce_the_golden_answers(spark):
+    from feedpulse.operators import steps
+
+    posts = steps.with_event_time(steps.with_post(messages(spark, GOLDEN)))
+    with_lang = steps.keep_with_language(posts)
+    counts = {(r["lang"], r["window_start_ms"] - T0): r["count"] for r in steps.language_counts(with_lang).collect()}
+    assert counts == {("en", 0): 2, ("null", 0): 1, ("de", 10_000): 1, ("EN", 10_000): 1}
+    english = steps.keep_language(with_lang).select("offset").collect()
+    assert sorted(r["offset"] for r in english) == [0, 1]
+    words = steps.tokenize(steps.select_text(steps.keep_with_text(with_lang)))
+    top = steps.top_words(steps.rewindow(steps.word_counts(words)))
+    msg = steps.top_words_messages(top).where(F.col("label_ms") == T0 + 60_000).first()["value"]
+    assert msg == "Mon Jan 01 00:01:00 UTC 2024 - (Mon Jan 01 00:01:00 UTC 2024,[(A,1), (a,1), (null,1)])"
+    rejected = {r["offset"]: r["reason"] for r in steps.rejects(steps.with_post(messages(spark, GOLDEN))).collect()}
+    assert rejected == {6: "bad_time", 7: "bad_json"}
