@@ -14,6 +14,14 @@ from pyspark.sql import functions as F
 # JSON allows these white-space characters around a value.
 JSON_BLANKS = " \t\n\r"
 
+# A whole JSON scalar (number, string, true, false or null) with optional
+# surrounding white space, per the JSON grammar.
+JSON_SCALAR = (
+    r'^[ \t\n\r]*(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?'
+    r'|"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
+    r'|true|false|null)[ \t\n\r]*$'
+)
+
 
 def _edge(text: Column, first: bool) -> Column:
     """The first (or last) character of ``text`` that is not JSON white space.
@@ -41,15 +49,15 @@ def opens_object(text: Column) -> Column:
 def parse_value(text: Column) -> Column:
     """Parse text holding one JSON value into a VARIANT; NULL when it does not.
 
-    The parser stops after the first value, so an object or array followed by
-    more text is refused by checking that the text ends with the matching
-    closing bracket.
+    The parser stops after the first value, so trailing text is checked
+    here: an object or array must end with its closing bracket, and any other
+    value must be one whole JSON scalar.
     """
     first, last = _edge(text, True), _edge(text, False)
     closed = (
         F.when(first == "{", last == "}")
         .when(first == "[", last == "]")
-        .otherwise(F.lit(True))
+        .otherwise(text.rlike(JSON_SCALAR))
     )
     return F.when(closed, F.try_parse_json(text))
 

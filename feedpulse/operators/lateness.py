@@ -10,29 +10,35 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.session import materialize
+
 WATERMARK_DELAY_MS = 60_000
 
 
-def arrival_watermark(d: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
-    """Add ``watermark_ms``: the greatest event time of records strictly earlier in arrival order, minus one minute.
+def arrival_watermark(d: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, parts: int | None = None) -> DataFrame:
+    """Add ``watermark_ms``: the greatest event time of records strictly earlier in arrival order, minus the delay.
 
-    Arrival order is (msg_ts, partition, offset).  The running maximum is
-    taken inside each arrival second, and the maximum of all earlier seconds
-    is carried over the small per-second table, so no task orders more than
-    one second of arrivals.
+    Arrival order is (msg_ts, partition, offset), unique per record.  Rows are
+    range-partitioned on that order (Spark samples the bounds, so a burst of
+    arrivals in one instant is split like any other range), the running
+    maximum is taken inside each range, and the maximum of all earlier ranges
+    is carried over a table with one row per range.  The rows are stored
+    once, so the input is computed a single time.
     """
-    second = F.date_trunc("second", "msg_ts")
-    d = d.withColumn("_second", second)
-    per_second = d.groupBy("_second").agg(F.max("event_ms").alias("_smax"))
-    carried = per_second.select(
-        "_second",
-        F.max("_smax").over(Window.orderBy("_second").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
+    spark = d.sparkSession
+    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = ["msg_ts", "partition", "offset"]
+    # Stored once: the range bounds come from sampling, and both branches
+    # below must see the same range of every row.
+    ranged = materialize(d.repartitionByRange(parts, *order).withColumn("_range", F.spark_partition_id()), "arrival-ranges")
+    per_range = ranged.groupBy("_range").agg(F.max("event_ms").alias("_rmax"))
+    carried = per_range.select(
+        "_range",
+        F.max("_rmax").over(Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)).alias("_prior"),
     )
     inside = F.max("event_ms").over(
-        Window.partitionBy("_second")
-        .orderBy("msg_ts", "partition", "offset")
-        .rowsBetween(Window.unboundedPreceding, -1)
+        Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     )
-    joined = d.join(carried, "_second")
+    joined = ranged.join(carried, "_range")
     seen = F.greatest(F.col("_prior"), inside)
-    return joined.withColumn("watermark_ms", seen - F.lit(delay_ms)).drop("_second", "_prior")
+    return joined.withColumn("watermark_ms", seen - F.lit(delay_ms)).drop("_range", "_prior")

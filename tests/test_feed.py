@@ -28,7 +28,7 @@ def kind(payload):
     return "other"
 
 
-@pytest.mark.parametrize("scale", SCALES)
+@pytest.mark.parametrize("scale", SCALES + ["sf0.1"])
 def test_ingest_and_rejects(spark, scale):
     kept, rejected = set(), set()
     for r in lines(scale):

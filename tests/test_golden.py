@@ -112,3 +112,15 @@ def test_step_functions_reproduce_the_golden_answers(spark):
     assert msg == "Mon Jan 01 00:01:00 UTC 2024 - (Mon Jan 01 00:01:00 UTC 2024,[(A,1), (a,1), (null,1)])"
     rejected = {r["offset"]: r["reason"] for r in steps.rejects(steps.with_post(messages(spark, GOLDEN))).collect()}
     assert rejected == {6: "bad_time", 7: "bad_json"}
+
+
+def test_feed_values_with_trailing_text_are_rejected(spark):
+    from feedpulse.plans.feed import rejected_lines
+
+    # Made-up feed lines: whole JSON values, and values followed by more text.
+    payloads = ["2", "2 errors", '"s"', '"s" x', "true", "truex", "null", "-0.5e3", "01", "[1] x", '{"a":1} x', " [] "]
+    lines = spark.createDataFrame(
+        [(i, 0, i + 1, p) for i, p in enumerate(payloads)], "line_id bigint, conn_id int, seq bigint, payload string"
+    )
+    bad = {r["payload"] for r in rejected_lines(lines).collect()}
+    assert bad == {"2 errors", '"s" x', "truex", "01", "[1] x", '{"a":1} x'}
