@@ -75,6 +75,10 @@ def ship_package(spark: SparkSession) -> None:
     pkg_dir = os.path.dirname(os.path.abspath(feedpulse.__file__))
     target = scratch_folder(spark, "pyfiles")
     local = target[len("file:") :] if target.startswith("file:") else target
+    if "://" in local:
+        # A remote checkpoint folder: executors are expected to have the
+        # package installed, as on any cluster deployment.
+        return
     os.makedirs(local, exist_ok=True)
     archive = os.path.join(local, "feedpulse.zip")
     with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
