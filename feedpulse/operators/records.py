@@ -88,6 +88,44 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+# Scan position of a stored row: the task's partition index and row number.
+LOCATION = "_loc"
+# Largest number of repeated record keys that is broadcast to the tasks.
+COPY_BROADCAST_ROWS = 2_000_000
+
+
+def located(messages: DataFrame) -> DataFrame:
+    """Tag every stored row with its scan position in ``_loc``.
+
+    ``messages`` must be a deterministic scan (a stored table or its files):
+    the position is recomputed for each use and must come out the same.
+    """
+    return messages.withColumn(LOCATION, F.monotonically_increasing_id())
+
+
+def first_copies(rows: DataFrame, tagged: DataFrame) -> DataFrame:
+    """Keep one row per ``(partition, offset)`` without moving the rows.
+
+    ``rows`` are derived row by row from ``tagged`` (see :func:`located`) and
+    carry its ``_loc``.  Copies of a record are whole-row equal, so keeping the
+    copy with the smallest scan position keeps exactly one.  Only the record
+    keys are shuffled to find repeated keys; that set is stored once, and when
+    its size passes the check it is broadcast, so unique records (nearly all of
+    them) stay where they were read and their payloads never cross the
+    network.  A larger set is joined by an ordinary shuffle join instead.
+    """
+    from feedpulse.session import materialize
+
+    counts = tagged.groupBy("partition", "offset").agg(
+        F.count(F.lit(1)).alias("_copies"), F.min(LOCATION).alias("_first")
+    )
+    repeated = materialize(counts.where(F.col("_copies") > 1).select("partition", "offset", "_first"), "copies")
+    side = F.broadcast(repeated) if repeated.count() <= COPY_BROADCAST_ROWS else repeated
+    joined = rows.join(side, ["partition", "offset"], "left")
+    keep = F.col("_first").isNull() | (F.col(LOCATION) == F.col("_first"))
+    return joined.where(keep).drop("_first", LOCATION)
+
+
 def usable(df: DataFrame) -> DataFrame:
     """Records that are JSON objects with a usable event time."""
     return df.where(F.col("is_object") & F.col("event_ms").isNotNull())
@@ -125,16 +163,17 @@ def decode_rejects(messages: DataFrame) -> DataFrame:
     the record has a language but no top-level ``text`` key.  Records merely
     lacking a language are filtered, not rejected.  The message is copied.
     """
-    d = decode(messages, ["event_ms", "has_text", "has_lang"], keep=["partition", "offset", "value"])
+    tagged = located(messages)
+    d = decode(tagged, ["event_ms", "has_text", "has_lang"], keep=["partition", "offset", "value", LOCATION])
     reason = (
         F.when(~F.col("is_object"), F.lit("bad_json"))
         .when(F.col("event_ms").isNull(), F.lit("bad_time"))
         .when(F.col("has_lang") & ~F.col("has_text"), F.lit("no_text"))
     )
-    rejected = d.select("partition", "offset", reason.alias("reason"), "value").where(
+    rejected = d.select("partition", "offset", reason.alias("reason"), "value", LOCATION).where(
         F.col("reason").isNotNull()
     )
-    return distinct_records(rejected)
+    return first_copies(rejected, tagged)
 
 
 def language_records(messages: DataFrame, require_text: bool = False) -> DataFrame:
@@ -153,12 +192,14 @@ def text_records(messages: DataFrame, with_lang: bool = False) -> DataFrame:
 
     Columns: partition, offset, event_ms, text (and lang when ``with_lang``).
     """
-    d = usable(decode(messages, ["event_ms", "has_lang", "has_text", "user_lang", "text"]))
+    tagged = located(messages)
+    fields = ["event_ms", "has_lang", "has_text", "user_lang", "text"]
+    d = usable(decode(tagged, fields, keep=["partition", "offset", LOCATION]))
     d = d.where(F.col("has_lang") & F.col("has_text"))
-    cols = ["partition", "offset", "event_ms", "text"]
+    cols = ["partition", "offset", "event_ms", "text", LOCATION]
     if with_lang:
         cols.append(F.col("user_lang").alias("lang"))
-    return distinct_records(d.select(*cols))
+    return first_copies(d.select(*cols), tagged)
 
 
 def post_tokens(messages: DataFrame) -> DataFrame:
@@ -181,13 +222,14 @@ def english_posts(messages: DataFrame, lang: str = "en") -> DataFrame:
     Comparison is exact (case and white space matter); the top-level ``lang``
     plays no part.  Columns: partition, offset, event_ms, user_id, msg_ts, value.
     """
+    tagged = located(messages)
     d = decode(
-        messages,
+        tagged,
         ["event_ms", "user_lang_string", "user_id"],
-        keep=["partition", "offset", "msg_ts", "value"],
+        keep=["partition", "offset", "msg_ts", "value", LOCATION],
     )
     kept = d.where(F.col("event_ms").isNotNull() & (F.col("user_lang_string") == F.lit(lang)))
-    return distinct_records(kept.select("partition", "offset", "event_ms", "user_id", "msg_ts", "value"))
+    return first_copies(kept.select("partition", "offset", "event_ms", "user_id", "msg_ts", "value", LOCATION), tagged)
 
 
 def typed_posts(messages: DataFrame) -> DataFrame:
@@ -195,13 +237,14 @@ def typed_posts(messages: DataFrame) -> DataFrame:
 
     A field is NULL unless the JSON value at its path has the expected type.
     """
+    tagged = located(messages)
     d = decode(
-        messages,
+        tagged,
         [
             "post_id", "created_at", "text_string", "user_id", "screen_name",
             "user_lang_string", "post_lang_string", "followers", "reply_to", "event_ms",
         ],
-        keep=["partition", "offset", "msg_ts"],
+        keep=["partition", "offset", "msg_ts", LOCATION],
     )
     d = d.where(F.col("event_ms").isNotNull()).select(
         "partition",
@@ -217,5 +260,6 @@ def typed_posts(messages: DataFrame) -> DataFrame:
         "reply_to",
         F.timestamp_millis("event_ms").alias("event_time"),
         "msg_ts",
+        LOCATION,
     )
-    return distinct_records(d)
+    return first_copies(d, tagged)

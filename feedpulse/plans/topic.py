@@ -57,9 +57,9 @@ def distinct_posts(spark: SparkSession, base: str) -> DataFrame:
         F.min_by(F.struct("partition", "offset"), first).alias("_first"),
     )
     per_post = per_post.select("post_id", "deliveries", "_first.partition", "_first.offset")
-    # The first delivery's message: join back on the record key.  Copies of a
-    # record are equal, so removing equal rows (a hash aggregate) keeps one.
-    values = records.distinct_records(msgs.select("partition", "offset", "value"))
+    # The first delivery's message: join back on the record key, one copy per record.
+    tagged = records.located(msgs)
+    values = records.first_copies(tagged.select("partition", "offset", "value", records.LOCATION), tagged)
     return per_post.join(values, ["partition", "offset"]).select(
         "post_id", "deliveries", "partition", "offset", "value"
     )

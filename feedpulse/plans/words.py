@@ -121,11 +121,12 @@ def top_words_messages_json(spark: SparkSession, base: str) -> DataFrame:
 def english_top_words(spark: SparkSession, base: str, lang: str = "en") -> DataFrame:
     """Top-ten words per label over records whose user.lang is exactly the string ``lang``."""
     prepare(spark)
+    tagged = records.located(tables.post_messages(spark, base))
     d = records.decode(
-        tables.post_messages(spark, base), ["event_ms", "has_text", "user_lang_string", "text"]
+        tagged, ["event_ms", "has_text", "user_lang_string", "text"], keep=["partition", "offset", records.LOCATION]
     )
     d = records.usable(d).where(F.col("has_text") & (F.col("user_lang_string") == F.lit(lang)))
-    recs = records.distinct_records(d.select("partition", "offset", "event_ms", "text"))
+    recs = records.first_copies(d.select("partition", "offset", "event_ms", "text", records.LOCATION), tagged)
     return top_of(word_counts_of(words_of(recs)))
 
 
