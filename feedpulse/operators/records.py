@@ -29,8 +29,6 @@ from feedpulse.functions import json as J
 from feedpulse.session import prepare
 from feedpulse.functions.text import split_words
 
-RECORD_KEY = ["partition", "offset"]
-
 # Fields that decode() can add, each computed from the parsed message ``_v``.
 _FIELDS = {
     "event_ms": lambda v: J.digits_or_int(v, "$.timestamp_ms"),

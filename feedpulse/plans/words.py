@@ -21,13 +21,7 @@ from feedpulse.functions import text as T
 from feedpulse.functions.render import json_message, text_message
 from feedpulse.functions.time import from_ms
 from feedpulse.operators import ranking, records
-from feedpulse.operators.windows import (
-    MINUTE_MS,
-    TEN_SECONDS_MS,
-    label_ms,
-    sliding_counts,
-    sliding_starts,
-)
+from feedpulse.operators.windows import MINUTE_MS, TEN_SECONDS_MS, label_ms, sliding_counts
 from feedpulse.session import prepare
 from feedpulse.sources import tables
 
