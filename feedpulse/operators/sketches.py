@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -98,14 +98,21 @@ def _reduce(counts: pd.DataFrame, k: int) -> pd.DataFrame:
 
 
 def _summaries(k: int):
+    """Per task: Misra-Gries counters per pane, plus each pane's token total as a row with a NULL word."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.DataFrame({"pane": pd.Series([], dtype="int64"), "word": pd.Series([], dtype="object"), "est": pd.Series([], dtype="int64")})
+        acc = pd.DataFrame(
+            {"pane": pd.Series([], dtype="int64"), "word": pd.Series([], dtype="object"), "est": pd.Series([], dtype="int64")}
+        )
+        totals = pd.Series([], dtype="int64")
         for b in batches:
-            local = b.groupby(["pane", "word"], sort=False, dropna=False).size().rename("est").reset_index()
+            totals = totals.add(b.groupby("pane").size(), fill_value=0).astype("int64")
+            local = b.groupby(["pane", "word"], sort=False).size().rename("est").reset_index()
             merged = pd.concat([acc, local], ignore_index=True)
-            merged = merged.groupby(["pane", "word"], sort=False, dropna=False)["est"].sum().reset_index()
+            merged = merged.groupby(["pane", "word"], sort=False)["est"].sum().reset_index()
             acc = _reduce(merged, k)
-        yield acc[["pane", "word", "est"]]
+        tokens = pd.DataFrame({"pane": totals.index.astype("int64"), "word": None, "est": totals.values})
+        yield pd.concat([acc[["pane", "word", "est"]], tokens], ignore_index=True)
 
     return run
 
@@ -120,12 +127,11 @@ def heavy_hitters(
     """Per sliding window: ``word`` and ``est`` from Misra-Gries summaries with ``k`` counters per pane and task.
 
     Also returns ``tokens``, the window's exact token count, on every row.
+    Both come out of one pass over the words.
     """
     panes = words.select(window_start(F.col(ms), slide_ms).alias("pane"), "word")
     summary = panes.mapInPandas(_summaries(k), _SUMMARY_SCHEMA)
     starts = F.explode(sliding_starts(F.col("pane"), size_ms, slide_ms)).alias("window_start_ms")
     per_window = summary.select(starts, "word", "est").groupBy("window_start_ms", "word").agg(F.sum("est").alias("est"))
-    tokens = panes.groupBy("pane").agg(F.count(F.lit(1)).alias("n"))
-    tokens = tokens.select(F.explode(sliding_starts(F.col("pane"), size_ms, slide_ms)).alias("window_start_ms"), "n")
-    tokens = tokens.groupBy("window_start_ms").agg(F.sum("n").alias("tokens"))
-    return per_window.join(tokens, "window_start_ms")
+    tokens = F.sum(F.when(F.col("word").isNull(), F.col("est"))).over(Window.partitionBy("window_start_ms"))
+    return per_window.withColumn("tokens", tokens).where(F.col("word").isNotNull())

@@ -106,3 +106,22 @@ def materialize(df, name: str):
     path = scratch_folder(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prepare_streaming(spark: SparkSession) -> SparkSession:
+    """Settings for streaming queries, applied before a query first checkpoints.
+
+    Window state (a minute of words per sliding window) lives in RocksDB, off
+    the JVM heap and spilled to local disk, when the session still uses the
+    default in-memory state store.  A checkpoint records the provider, so it
+    must stay the same between runs of one query.
+    """
+    prepare(spark)
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+    return spark

@@ -31,6 +31,7 @@ from feedpulse.functions.render import json_message, text_message
 from feedpulse.plans.words import TOP_N, lists_of
 from feedpulse.functions.text import split_words
 from feedpulse.sinks import archive
+from feedpulse.session import prepare_streaming
 
 WATERMARK = "1 minute"
 AVAILABLE_NOW = {"availableNow": True}
@@ -86,6 +87,10 @@ def rank_closed_windows(counts: DataFrame, n: int = TOP_N) -> DataFrame:
     )
 
 
+def _session(df: DataFrame) -> None:
+    prepare_streaming(df.sparkSession)
+
+
 def _query(writer, trigger: dict | None, name: str | None):
     writer = writer.trigger(**(trigger or AVAILABLE_NOW))
     if name:
@@ -108,6 +113,7 @@ def start_archive(
     which bounds the state without dropping records that are late in event
     time.
     """
+    _session(messages)
     d = records.decode(messages, ["event_ms", "user_lang_string"], keep=["partition", "offset", "msg_ts", "value"])
     d = d.where(F.col("event_ms").isNotNull() & (F.col("user_lang_string") == F.lit(lang)))
     d = d.withWatermark("msg_ts", dedupe_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
@@ -118,6 +124,7 @@ def start_language_counts(
     messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
 ) -> StreamingQuery:
     """Language counts of closed windows, appended to Parquet at ``path``."""
+    _session(messages)
     counts = language_count_stream(messages)
     writer = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _query(writer, trigger, name).start(path)
@@ -127,6 +134,7 @@ def start_index(
     messages: DataFrame, index_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Index one document per closed (language, window) count; ids make replays idempotent."""
+    _session(messages)
     from feedpulse.sinks.index import write_index_files
 
     docs = IX.index_documents(language_count_stream(messages))
@@ -142,6 +150,7 @@ def start_word_counts(
     messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
     """Sliding word counts of closed windows, appended to Parquet at ``path``."""
+    _session(messages)
     counts = word_count_stream(messages)
     writer = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _query(writer, trigger, None).start(path)
@@ -162,6 +171,7 @@ def start_top_words(
     the word-count topic.  A retried batch rewrites the same lists; readers
     keep one row per label.
     """
+    _session(messages)
     counts = word_count_stream(messages)
 
     def write(batch: DataFrame, batch_id: int) -> None:
