@@ -2,9 +2,11 @@
 
 A topic record is one ``(partition, offset)``; a stored row that repeats both
 is a copy of the same record.  Decoding parses each message once into a
-VARIANT and reads the few fields the jobs use.  Copies are removed on the
-narrow decoded projection, after parsing, so the shuffle that removes them
-never carries the raw message unless a job asks for it.
+VARIANT and reads the few fields the jobs use.  Copies are removed after
+parsing, in one of two ways: jobs that keep only narrow decoded fields drop
+equal rows with a hash ``distinct`` (:func:`distinct_records`); jobs that keep
+text or the whole message find repeated keys with a key-only pass and keep
+the first copy in place (:func:`first_copies`), so payloads never move.
 
 Record rules shared by the jobs:
 
@@ -26,8 +28,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import json as J
-from feedpulse.session import prepare
 from feedpulse.functions.text import split_words
+from feedpulse.session import materialize, prepare
 
 # Fields that decode() can add, each computed from the parsed message ``_v``.
 _FIELDS = {
@@ -112,8 +114,6 @@ def first_copies(rows: DataFrame, tagged: DataFrame) -> DataFrame:
     them) stay where they were read and their payloads never cross the
     network.  A larger set is joined by an ordinary shuffle join instead.
     """
-    from feedpulse.session import materialize
-
     counts = tagged.groupBy("partition", "offset").agg(
         F.count(F.lit(1)).alias("_copies"), F.min(LOCATION).alias("_first")
     )
@@ -129,7 +129,7 @@ def usable(df: DataFrame) -> DataFrame:
     return df.where(F.col("is_object") & F.col("event_ms").isNotNull())
 
 
-def status(df: DataFrame) -> Column:
+def status() -> Column:
     """``bad_json``, ``bad_time`` or ``ok`` for decoded rows."""
     return (
         F.when(~F.col("is_object"), F.lit("bad_json"))
@@ -146,7 +146,7 @@ def decode_records(messages: DataFrame) -> DataFrame:
     return d.select(
         "partition",
         "offset",
-        status(d).alias("status"),
+        status().alias("status"),
         *[
             F.when(ok_obj, F.col(c)).alias(c)
             for c in ["event_ms", "post_id", "has_text", "has_lang", "user_lang", "user_id"]

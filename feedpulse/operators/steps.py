@@ -27,15 +27,22 @@ from feedpulse.session import prepare
 POST = "post"
 
 
-def with_post(messages: DataFrame, column: str = "value") -> DataFrame:
+def with_post(messages: DataFrame, column: str = "value", on_error: str = "reject") -> DataFrame:
     """Add ``post``: the message parsed as a JSON object (VARIANT), NULL when it is not one.
 
-    The parsed value comes out of a one-row generator, so later filters on
-    ``post`` are not pushed below it and the message is parsed only once.
+    With ``on_error="fail"`` a message that is not one JSON object stops the
+    job with an error instead; the default keeps it with a NULL ``post`` for
+    :func:`rejects`.  The parsed value comes out of a one-row generator, so
+    later filters on ``post`` are not pushed below it and the message is
+    parsed only once.
     """
     prepare(messages.sparkSession)
-    parsed = F.struct(J.parse_object(F.col(column)).alias(POST))
-    return messages.select("*", F.inline(F.array(parsed)))
+    post = J.parse_object(F.col(column))
+    if on_error == "fail":
+        post = F.when(post.isNull(), F.raise_error(F.lit("message is not one JSON object"))).otherwise(post)
+    elif on_error != "reject":
+        raise ValueError("on_error must be 'reject' or 'fail'")
+    return messages.select("*", F.inline(F.array(F.struct(post.alias(POST)))))
 
 
 def rejects(posts: DataFrame) -> DataFrame:

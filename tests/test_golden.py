@@ -124,3 +124,14 @@ def test_feed_values_with_trailing_text_are_rejected(spark):
     )
     bad = {r["payload"] for r in rejected_lines(lines).collect()}
     assert bad == {"2 errors", '"s" x', "truex", "01", "[1] x", '{"a":1} x'}
+
+
+def test_fail_on_bad_messages(spark):
+    from pyspark.errors import PySparkException
+
+    from feedpulse.operators import steps
+
+    ok = steps.with_post(messages(spark, GOLDEN[:6]), on_error="fail").count()
+    assert ok == 6
+    with pytest.raises(PySparkException):
+        steps.with_post(messages(spark, GOLDEN), on_error="fail").collect()
