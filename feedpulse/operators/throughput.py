@@ -6,11 +6,10 @@ count, and the first full block only starts the clock.  Each later full block
 reports the time since the previous block's last record, the record rate,
 the byte rate of the block and the total bytes of the source so far.
 
-Nothing here gathers one source in one task.  Positions are computed in
-bounded chunks of the ordering key (see :func:`positions`), blocks are
-aggregated with an ordinary ``groupBy``, and only the per-block rows (one per
-``n`` records) are ordered per source for the elapsed times and running
-totals.
+Nothing here gathers one source in one task.  Positions and running byte
+totals are computed in bounded chunks of the ordering key (see
+:func:`running_total`), blocks are aggregated with an ordinary ``groupBy``,
+and each block meets its predecessor through an equi-join.
 """
 
 from __future__ import annotations
@@ -26,24 +25,41 @@ GB = 1_073_741_824
 CHUNK = 1 << 20
 
 
-def positions(df: DataFrame, group: str, order: str, name: str = "pos", chunk: int = CHUNK) -> DataFrame:
-    """Add ``name``: the 1-based rank of ``order`` within ``group`` (values unique per group).
+def running_total(
+    df: DataFrame,
+    group: str,
+    order: str,
+    name: str,
+    value: str | None = None,
+    chunk: int = CHUNK,
+) -> DataFrame:
+    """Add ``name``: the running sum of ``value`` (or a running count) within ``group`` in ``order``.
 
-    Rows are counted per ``(group, order div chunk)``; a running sum over
-    those few chunk counts gives each chunk's first position, and a row's
-    position is that plus its rank inside its chunk.  The window that ranks
-    rows therefore never holds more than one chunk of one group, however
-    large a group is.
+    ``order`` is unique within a group.  Rows are summed per ``(group, order
+    div chunk)``; an exclusive running sum over those few chunk sums gives each
+    chunk's starting total, and a row's total is that plus its running sum
+    inside the chunk.  No window ever holds more than one chunk of one group,
+    however large a group is.
     """
-    with_chunk = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)).cast("bigint"))
-    sizes = with_chunk.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_n"))
+    amount = F.lit(1).cast("bigint") if value is None else F.col(value)
+    with_chunk = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)).cast("bigint")).withColumn(
+        "_amount", amount
+    )
+    sums = with_chunk.groupBy(group, "_chunk").agg(F.sum("_amount").alias("_n"))
     before = F.sum("_n").over(
         Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     )
-    starts = sizes.select(group, "_chunk", F.coalesce(before, F.lit(0)).alias("_base"))
-    local = F.row_number().over(Window.partitionBy(group, "_chunk").orderBy(order))
-    ranked = with_chunk.join(starts, [group, "_chunk"]).withColumn(name, F.col("_base") + local)
-    return ranked.drop("_chunk", "_base")
+    starts = sums.select(group, "_chunk", F.coalesce(before, F.lit(0)).alias("_base"))
+    inside = F.sum("_amount").over(
+        Window.partitionBy(group, "_chunk").orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    )
+    totalled = with_chunk.join(starts, [group, "_chunk"]).withColumn(name, F.col("_base") + inside)
+    return totalled.drop("_chunk", "_base", "_amount")
+
+
+def positions(df: DataFrame, group: str, order: str, name: str = "pos", chunk: int = CHUNK) -> DataFrame:
+    """Add ``name``: the 1-based rank of ``order`` within ``group`` (values unique per group)."""
+    return running_total(df, group, order, name, chunk=chunk)
 
 
 def block_report(
@@ -60,6 +76,10 @@ def block_report(
     epoch ms and its bytes.  Columns: partition (the source), seq (the
     block's last position), elapsed_ms, records, records_per_s, mb_per_s,
     total_gb.
+
+    Each full block meets its predecessor through a join on ``block - 1``,
+    and the running byte total is a chunked running sum, so a source with a
+    huge number of blocks is still spread over many tasks.
     """
     blocks = df.groupBy(source, F.floor((F.col(pos) - 1) / F.lit(every)).cast("bigint").alias("block")).agg(
         F.count(F.lit(1)).alias("records"),
@@ -67,18 +87,13 @@ def block_report(
         F.max(pos).alias("last_pos"),
         F.max_by(time_ms, pos).alias("last_ms"),
     )
-    w = Window.partitionBy(source).orderBy("block")
     full = blocks.where(F.col("records") == every)
-    report = full.select(
-        source,
-        "last_pos",
-        "records",
-        (F.col("last_ms") - F.lag("last_ms").over(w)).alias("elapsed_ms"),
-        F.sum("bytes").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("total_bytes"),
-        (F.col("bytes") / F.lit(float(MB))).alias("mb"),
-    )
+    full = running_total(full, source, "block", "total_bytes", value="bytes")
+    previous = full.select(source, (F.col("block") + 1).alias("block"), F.col("last_ms").alias("prev_ms"))
     # The first full block has no predecessor: it only starts the clock.
-    report = report.where(F.col("elapsed_ms").isNotNull())
+    report = full.join(previous, [source, "block"])
+    elapsed = (F.col("last_ms") - F.col("prev_ms")).alias("elapsed_ms")
+    report = report.select(source, "last_pos", "records", "total_bytes", (F.col("bytes") / F.lit(float(MB))).alias("mb"), elapsed)
     elapsed = F.col("elapsed_ms")
     return report.select(
         F.col(source).cast("int").alias("partition"),

@@ -136,3 +136,18 @@ def test_positions_across_chunks(spark):
     for items in by.values():
         items.sort()
         assert [p for _o, p in items] == list(range(1, len(items) + 1))
+
+
+def test_running_total_across_chunks(spark):
+    """Running sums stay exact when a group spans many ordering-key chunks."""
+    df = spark.range(0, 3000).selectExpr("cast(id % 2 as int) as g", "id * 3 as o", "id % 7 as v")
+    got = TP.running_total(df, "g", "o", "total", value="v", chunk=50).collect()
+    by = defaultdict(list)
+    for r in got:
+        by[r["g"]].append((r["o"], r["v"], r["total"]))
+    for items in by.values():
+        items.sort()
+        running = 0
+        for _o, v, total in items:
+            running += v
+            assert total == running
