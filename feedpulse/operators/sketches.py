@@ -3,21 +3,15 @@
 * Distinct counts use HyperLogLog sketches (``hll_sketch_agg``), built per
   key and 10-second pane and unioned into the six sliding windows of a pane
   with ``hll_union_agg``, so no window's vocabulary is ever held whole.
-* Heavy hitters use Misra-Gries summaries: every task keeps at most ``k``
-  counters per pane (``mapInPandas`` over Arrow batches), the summaries are
-  added per (window, word) by an ordinary aggregation, and the top words are
-  ranked from the added counters.  A word's estimate is never above its
-  count and at most ``N / (k + 1)`` below it, ``N`` being the window's tokens.
+* Heavy hitters use frequent-items sketches (``approx_top_k_accumulate``),
+  built per pane and merged per window, so a window's state is a sketch of
+  bounded size rather than its whole vocabulary.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedpulse.operators.windows import MINUTE_MS, TEN_SECONDS_MS, sliding_starts, window_start
 
@@ -69,69 +63,48 @@ def distinct_per_tumbling(
     return agg.select(*keys, "window_start_ms", "rows", F.hll_sketch_estimate("_sk").cast("double").alias("distinct_est"))
 
 
-_SUMMARY_SCHEMA = T.StructType(
-    [
-        T.StructField("pane", T.LongType()),
-        T.StructField("word", T.StringType()),
-        T.StructField("est", T.LongType()),
-    ]
-)
-
+def max_items_for(eps: float) -> int:
+    """Items a frequent-items sketch must track for an error of at most ``eps * N``.
 
-def _reduce(counts: pd.DataFrame, k: int) -> pd.DataFrame:
-    """Misra-Gries reduction per pane: keep the ``k`` largest counters.
-
-    Every counter of a pane is lowered by the pane's (k+1)-th largest value
-    and only the ``k`` largest stay.  This is the standard merge step: an
-    estimate never exceeds the true count and loses at most the removed
-    weight divided by ``k + 1``.  Counters lowered to zero are kept so that a
-    window always lists as many words as it can.
+    The sketch's a-priori error is 3.5 / (tracked items) of the items it saw,
+    so this is the smallest power of two above 3.5 / eps.
     """
-    if counts.empty:
-        return counts
-    ranked = counts.sort_values(["pane", "est", "word"], ascending=[True, False, True], ignore_index=True)
-    pos = ranked.groupby("pane", sort=False).cumcount()
-    kth = ranked.loc[pos == k].set_index("pane")["est"]
-    cut = ranked["pane"].map(kth).fillna(0).astype("int64")
-    lowered = ranked.assign(est=ranked["est"] - cut)
-    return lowered[pos < k]
-
-
-def _summaries(k: int):
-    """Per task: Misra-Gries counters per pane, plus each pane's token total as a row with a NULL word."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        acc = pd.DataFrame(
-            {"pane": pd.Series([], dtype="int64"), "word": pd.Series([], dtype="object"), "est": pd.Series([], dtype="int64")}
-        )
-        totals = pd.Series([], dtype="int64")
-        for b in batches:
-            totals = totals.add(b.groupby("pane").size(), fill_value=0).astype("int64")
-            local = b.groupby(["pane", "word"], sort=False).size().rename("est").reset_index()
-            merged = pd.concat([acc, local], ignore_index=True)
-            merged = merged.groupby(["pane", "word"], sort=False)["est"].sum().reset_index()
-            acc = _reduce(merged, k)
-        tokens = pd.DataFrame({"pane": totals.index.astype("int64"), "word": None, "est": totals.values})
-        yield pd.concat([acc[["pane", "word", "est"]], tokens], ignore_index=True)
-
-    return run
+    need = 3.5 / eps
+    size = 1
+    while size < need:
+        size *= 2
+    return size
 
 
 def heavy_hitters(
     words: DataFrame,
-    k: int,
+    eps: float,
+    candidates: int,
     ms: str = "event_ms",
     size_ms: int = MINUTE_MS,
     slide_ms: int = TEN_SECONDS_MS,
 ) -> DataFrame:
-    """Per sliding window: ``word`` and ``est`` from Misra-Gries summaries with ``k`` counters per pane and task.
+    """Per sliding window: up to ``candidates`` frequent words with estimated counts, and the window's tokens.
 
-    Also returns ``tokens``, the window's exact token count, on every row.
-    Both come out of one pass over the words.
+    A frequent-items sketch (``approx_top_k_accumulate``) is built per
+    10-second pane, the six pane sketches of a window are merged with
+    ``approx_top_k_combine``, and ``approx_top_k_estimate`` lists the window's
+    most frequent words.  Estimates are within ``eps`` times the window's
+    tokens of the true counts.  Columns: window_start_ms, tokens, word, est.
     """
-    panes = words.select(window_start(F.col(ms), slide_ms).alias("pane"), "word")
-    summary = panes.mapInPandas(_summaries(k), _SUMMARY_SCHEMA)
-    starts = F.explode(sliding_starts(F.col("pane"), size_ms, slide_ms)).alias("window_start_ms")
-    per_window = summary.select(starts, "word", "est").groupBy("window_start_ms", "word").agg(F.sum("est").alias("est"))
-    tokens = F.sum(F.when(F.col("word").isNull(), F.col("est"))).over(Window.partitionBy("window_start_ms"))
-    return per_window.withColumn("tokens", tokens).where(F.col("word").isNotNull())
+    max_items = max_items_for(eps)
+    pane = words.groupBy(window_start(F.col(ms), slide_ms).alias("_pane")).agg(
+        F.count(F.lit(1)).alias("_tokens"),
+        F.expr(f"approx_top_k_accumulate(word, {max_items})").alias("_sk"),
+    )
+    spread = pane.select(
+        F.explode(sliding_starts(F.col("_pane"), size_ms, slide_ms)).alias("window_start_ms"), "_tokens", "_sk"
+    )
+    merged = spread.groupBy("window_start_ms").agg(
+        F.sum("_tokens").alias("tokens"),
+        F.expr(f"approx_top_k_combine(_sk, {max_items})").alias("_sk"),
+    )
+    listed = merged.select(
+        "window_start_ms", "tokens", F.explode(F.expr(f"approx_top_k_estimate(_sk, {candidates})")).alias("_item")
+    )
+    return listed.select("window_start_ms", "tokens", F.col("_item.item").alias("word"), F.col("_item.count").alias("est"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedpulse.operators import ranking, records, sketches
 from feedpulse.operators.windows import MINUTE_MS, label_ms
 from feedpulse.plans.words import TOP_N, words_of
-from feedpulse.session import prepare, ship_package
+from feedpulse.session import prepare
 from feedpulse.sources import tables
 
 # Relative count error of the approximate top words: estimates are within eps * N.
@@ -36,12 +36,11 @@ def approx_distinct_users(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_top_words(spark: SparkSession, base: str, eps: float = TOP_WORDS_EPS) -> DataFrame:
-    """Per label, ten words ranked by a Misra-Gries estimate within ``eps`` times the window's tokens."""
+    """Per label, ten words ranked by a frequent-items estimate within ``eps`` times the window's tokens."""
     prepare(spark)
-    ship_package(spark)
     words = words_of(records.text_records(tables.post_messages(spark, base)))
-    k = int(1 / eps)
-    hh = sketches.heavy_hitters(words, k)
+    # Twice the list length as candidates, so ties at the cut are ranked by word.
+    hh = sketches.heavy_hitters(words, eps, candidates=2 * TOP_N)
     hh = hh.withColumn("label_ms", label_ms(F.col("window_start_ms")))
     ranked = ranking.top_n(hh, ["label_ms"], [F.desc("est"), F.asc("word")], TOP_N)
     return ranked.select("label_ms", F.col("rank").cast("int").alias("rank"), "word", "est")

@@ -55,42 +55,6 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-_SHIPPED_FLAG = "feedpulse.shipped"
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python workers of every executor.
-
-    Jobs with pandas steps run package code inside Python workers.  The
-    package is zipped once per session into the shared checkpoint folder and
-    added with ``addPyFile``; executors that already have it installed are
-    unaffected.
-    """
-    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
-        return
-    import zipfile
-
-    import feedpulse
-
-    pkg_dir = os.path.dirname(os.path.abspath(feedpulse.__file__))
-    target = scratch_folder(spark, "pyfiles")
-    local = target[len("file:") :] if target.startswith("file:") else target
-    if "://" in local:
-        # A remote checkpoint folder: executors are expected to have the
-        # package installed, as on any cluster deployment.
-        return
-    os.makedirs(local, exist_ok=True)
-    archive = os.path.join(local, "feedpulse.zip")
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for root, _dirs, files in os.walk(pkg_dir):
-            for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
-                    full = os.path.join(root, name)
-                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
-    spark.sparkContext.addPyFile(archive)
-    spark.conf.set(_SHIPPED_FLAG, "true")
-
-
 def materialize(df, name: str):
     """Compute ``df`` once and return a DataFrame reading the stored result.
 

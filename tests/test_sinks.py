@@ -60,3 +60,4 @@ def test_topic_messages_are_utf8_values(spark):
     df = spark.createDataFrame([("héllo",)], "value string")
     row = sink_topic.as_messages(df).first()
     assert bytes(row["value"]) == "héllo".encode("utf-8")
+
