@@ -62,3 +62,21 @@ def index_reconcile(spark: SparkSession, base: str) -> DataFrame:
         "recomputed",
         (F.coalesce(F.col("recomputed"), F.lit(0)) - F.coalesce(F.col("stored"), F.lit(0))).alias("diff"),
     )
+
+
+def index_bulk_requests(spark: SparkSession, base: str) -> DataFrame:
+    """The bulk request lines the index writer sends for each language count: doc_id, action, body.
+
+    The action line names the index, the type and the document id, so sending
+    the same counts again replaces documents instead of adding copies.
+    """
+    prepare(spark)
+    docs = IX.index_documents(language_counts_of(tables.post_messages(spark, base)))
+    action = F.to_json(
+        F.struct(
+            F.struct(
+                F.lit(IX.INDEX_NAME).alias("_index"), F.lit(IX.DOC_TYPE).alias("_type"), F.col("doc_id").alias("_id")
+            ).alias("index")
+        )
+    )
+    return docs.select("doc_id", action.alias("action"), "body")

@@ -217,3 +217,32 @@ def test_approx_top_words_within_bounds(spark, scale):
         for w, c in counts_.items():
             if c > c10 + 2 * eps * n:
                 assert w in names
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_archive_text_lines(spark, scale):
+    import datetime
+
+    expected = Counter()
+    for r in decoded(table(scale)):
+        o = r["obj"]
+        if r["event_ms"] is None:
+            continue
+        u = o.get("user")
+        if isinstance(u, dict) and isinstance(u.get("lang"), str) and u["lang"] == "en":
+            b = datetime.datetime.fromtimestamp(r["event_ms"] / 1000, tz=datetime.timezone.utc).strftime("%Y-%m-%d-%H-%M")
+            expected[(b, r["value"])] += 1
+    got = Counter(tuple(r) for r in archive.archive_text_lines(spark, data_dir(scale)).collect())
+    assert got == expected
+
+
+def test_index_bulk_requests(spark):
+    import json
+
+    from feedpulse.plans import index
+
+    rows = index.index_bulk_requests(spark, data_dir("sf0.001")).collect()
+    assert rows
+    for r in rows:
+        assert json.loads(r["action"]) == {"index": {"_index": "post-stats", "_type": "stats", "_id": r["doc_id"]}}
+        assert set(json.loads(r["body"])) == {"count", "lang", "window-start"}
