@@ -97,8 +97,8 @@ def brute_report(seq_rows, every):
             nbytes = sum(x[1] for x in block)
             total += nbytes
             last = block[-1][0]
-            if prev_last is not None:
-                el = last - prev_last
+            if b > 0:
+                el = None if last is None or prev_last is None else last - prev_last
                 rps = every * 1000.0 / el if el else None
                 mbps = nbytes / 1048576 * 1000.0 / el if el else None
                 out.add((src, (b + 1) * every, el, every, rps, mbps, total / 1073741824))

@@ -109,7 +109,7 @@ def test_topic_throughput(spark, scale, every):
     assert close([tuple(r) for r in got], brute_report(per, every))
 
 
-@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("scale", ["odd", "sf0.001", "sf0.01"])
 def test_events_jobs(spark, scale):
     ev = rows(table(scale, "events"))
     expected = Counter()
