@@ -83,21 +83,18 @@ def has_key(v: Column, path: str) -> Column:
     return node(v, path).isNotNull()
 
 
-def json_int(v: Column, path: str) -> Column:
-    """The value at ``path`` when it is a JSON integer that fits a BIGINT, else NULL."""
-    n = node(v, path)
+def int_of(n: Column) -> Column:
+    """A variant that is a JSON integer fitting a BIGINT, as BIGINT; else NULL."""
     return F.when(kind_of(n) == "BIGINT", F.try_variant_get(n, "$", "bigint"))
 
 
-def json_string(v: Column, path: str) -> Column:
-    """The value at ``path`` when it is a JSON string, else NULL."""
-    n = node(v, path)
+def string_of(n: Column) -> Column:
+    """A variant that is a JSON string, as STRING; else NULL."""
     return F.when(kind_of(n) == "STRING", F.try_variant_get(n, "$", "string"))
 
 
-def digits_or_int(v: Column, path: str) -> Column:
+def digits_or_int_of(n: Column) -> Column:
     """A JSON integer, or a string of ASCII decimal digits, as BIGINT; else NULL."""
-    n = node(v, path)
     k = kind_of(n)
     s = F.try_variant_get(n, "$", "string")
     return F.when(k == "BIGINT", F.try_variant_get(n, "$", "bigint")).when(
@@ -105,13 +102,13 @@ def digits_or_int(v: Column, path: str) -> Column:
     )
 
 
-def as_text(v: Column, path: str) -> Column:
-    """The value at ``path`` coerced to text the way a JSON tree prints a leaf.
+def text_of(n: Column) -> Column:
+    """A variant coerced to text the way a JSON tree prints a leaf.
 
     A string is kept as it is, JSON null becomes ``"null"``, an object or array
-    becomes ``""`` and any other scalar its JSON text.  NULL when the key is absent.
+    becomes ``""`` and any other scalar its JSON text.  NULL when ``n`` is NULL
+    (the key is absent).
     """
-    n = node(v, path)
     k = kind_of(n)
     return (
         F.when(n.isNull(), F.lit(None).cast("string"))
@@ -120,3 +117,40 @@ def as_text(v: Column, path: str) -> Column:
         .when(k.startswith("OBJECT") | k.startswith("ARRAY"), F.lit(""))
         .otherwise(F.to_json(n))
     )
+
+
+def json_int(v: Column, path: str) -> Column:
+    """The value at ``path`` when it is a JSON integer that fits a BIGINT, else NULL."""
+    return int_of(node(v, path))
+
+
+def json_string(v: Column, path: str) -> Column:
+    """The value at ``path`` when it is a JSON string, else NULL."""
+    return string_of(node(v, path))
+
+
+def digits_or_int(v: Column, path: str) -> Column:
+    """A JSON integer, or a string of ASCII decimal digits, as BIGINT; else NULL."""
+    return digits_or_int_of(node(v, path))
+
+
+def as_text(v: Column, path: str) -> Column:
+    """The value at ``path`` coerced to text (see :func:`text_of`); NULL when the key is absent."""
+    return text_of(node(v, path))
+
+
+# Reader options that keep ``from_json`` to strict JSON.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def object_fields(text: Column, schema: str) -> Column:
+    """Read only the fields in ``schema`` from text holding one JSON object.
+
+    Fields declared ``VARIANT`` keep JSON null (a variant null) apart from an
+    absent key (SQL NULL); a repeated key keeps its last value.  Other keys
+    are skipped without being materialized, which is cheaper than parsing the
+    whole object.  NULL unless the text opens and closes as an object; text
+    that is not valid JSON gives a struct of NULL fields.
+    """
+    first, last = _edge(text, True), _edge(text, False)
+    return F.when((first == "{") & (last == "}"), F.from_json(text, schema, STRICT_JSON))

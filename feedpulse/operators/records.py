@@ -31,28 +31,47 @@ from feedpulse.functions import json as J
 from feedpulse.functions.text import split_words
 from feedpulse.session import materialize, prepare
 
-# Fields that decode() can add, each computed from the parsed message ``_v``.
+# Fields that decode() can add: the JSON path each reads and how it is read.
+# A path is a top-level key, or ("user", key) for a key of the user object.
 _FIELDS = {
-    "event_ms": lambda v: J.digits_or_int(v, "$.timestamp_ms"),
-    "post_id": lambda v: J.json_int(v, "$.id"),
-    "has_text": lambda v: J.has_key(v, "$.text"),
-    "has_lang": lambda v: J.has_key(v, "$.user.lang"),
-    "user_lang": lambda v: J.as_text(v, "$.user.lang"),
-    "user_id": lambda v: J.json_int(v, "$.user.id"),
-    "text": lambda v: J.as_text(v, "$.text"),
-    "post_lang": lambda v: J.as_text(v, "$.lang"),
-    "has_post_lang": lambda v: J.has_key(v, "$.lang"),
+    "event_ms": (("timestamp_ms",), J.digits_or_int_of),
+    "post_id": (("id",), J.int_of),
+    "has_text": (("text",), Column.isNotNull),
+    "has_lang": (("user", "lang"), Column.isNotNull),
+    "user_lang": (("user", "lang"), J.text_of),
+    "user_id": (("user", "id"), J.int_of),
+    "text": (("text",), J.text_of),
+    "post_lang": (("lang",), J.text_of),
+    "has_post_lang": (("lang",), Column.isNotNull),
     # Typed fields: the value only when the JSON type matches.
-    "text_string": lambda v: J.json_string(v, "$.text"),
-    "user_lang_string": lambda v: J.json_string(v, "$.user.lang"),
-    "post_lang_string": lambda v: J.json_string(v, "$.lang"),
-    "created_at": lambda v: J.json_string(v, "$.created_at"),
-    "screen_name": lambda v: J.json_string(v, "$.user.screen_name"),
-    "followers": lambda v: J.json_int(v, "$.user.followers_count"),
-    "reply_to": lambda v: J.json_int(v, "$.in_reply_to_status_id"),
+    "text_string": (("text",), J.string_of),
+    "user_lang_string": (("user", "lang"), J.string_of),
+    "post_lang_string": (("lang",), J.string_of),
+    "created_at": (("created_at",), J.string_of),
+    "screen_name": (("user", "screen_name"), J.string_of),
+    "followers": (("user", "followers_count"), J.int_of),
+    "reply_to": (("in_reply_to_status_id",), J.int_of),
 }
 
 
+def _schema(fields: list[str]) -> tuple[str, list[str]]:
+    """The ``from_json`` schema reading the keys ``fields`` need, and its top-level keys."""
+    top: dict[str, list[str]] = {}
+    for name in fields:
+        path = _FIELDS[name][0]
+        subs = top.setdefault(path[0], [])
+        if len(path) > 1 and path[1] not in subs:
+            subs.append(path[1])
+    parts = []
+    for key, subs in top.items():
+        if subs:
+            inner = ", ".join(f"`{k}`: VARIANT" for k in subs)
+            parts.append(f"`{key}` STRUCT<{inner}>")
+        else:
+            parts.append(f"`{key}` VARIANT")
+    return ", ".join(parts), list(top)
+
+
 def decode(
     messages: DataFrame,
     fields: Iterable[str],
@@ -64,16 +83,36 @@ def decode(
     ``is_object`` is true when the message is one JSON object.  Fields are NULL
     for other messages.
 
-    The message is parsed exactly once per row.  The decoded fields are emitted
-    by a one-row generator rather than a projection: Catalyst would otherwise
-    push later filters below the projection and copy the parse into every
+    Only the keys the fields need are read (``from_json`` with those keys
+    declared as VARIANT); the whole message is parsed only to classify a
+    message that holds none of them.  The decoded fields are emitted by a
+    one-row generator rather than a projection: Catalyst would otherwise push
+    later filters below the projection and copy the parse into every
     predicate that reads a decoded field, parsing each message several times.
     """
     prepare(messages.sparkSession)
     keep = list(keep)
-    parsed = messages.select(*keep, J.parse_object(F.col(value)).alias("_v"))
-    v = F.col("_v")
-    rec = F.struct(v.isNotNull().alias("is_object"), *[_FIELDS[name](v).alias(name) for name in fields])
+    fields = list(fields)
+    schema, top = _schema(fields)
+    text = F.col(value)
+    parsed = messages.select(
+        *keep,
+        text.alias("_text"),
+        J.object_fields(text, schema).alias("_j"),
+    )
+    j = F.col("_j")
+    any_key = F.lit(False)
+    for key in top:
+        any_key = any_key | j[key].isNotNull()
+    is_object = F.when(j.isNull(), F.lit(False)).when(any_key, F.lit(True)).otherwise(
+        F.try_parse_json(F.col("_text")).isNotNull()
+    )
+
+    def field(name):
+        path, read = _FIELDS[name]
+        return F.when(is_object, read(j[path[0]] if len(path) == 1 else j[path[0]][path[1]]))
+
+    rec = F.struct(is_object.alias("is_object"), *[field(name).alias(name) for name in fields])
     return parsed.select(*keep, F.inline(F.array(rec)))
 
 
