@@ -21,25 +21,46 @@ def blank(payload: Column) -> Column:
     return F.coalesce(payload.rlike("^[ \t\n\r]*$"), F.lit(True))
 
 
-def classify(lines: DataFrame, keep: list[str], payload: str = "payload", extra: dict | None = None) -> DataFrame:
-    """Add ``is_json``, ``is_kept`` and ``reason`` (NULL for parsable lines) to ``keep``.
+# The keys of a feed object the jobs read: a post's text, and the notices.
+NOTICE_SCHEMA = "`text` VARIANT, `delete` VARIANT, `limit` VARIANT, `warning` VARIANT"
 
-    ``extra`` maps output names to functions of the parsed variant for other
-    fields a job needs.  The payload is parsed once per line; fields come out
-    of a one-row generator so that later filters do not copy the parse.
+
+def classify(lines: DataFrame, keep: list[str], payload: str = "payload") -> DataFrame:
+    """Add line classes and notice fields to the ``keep`` columns.
+
+    Added: ``is_json`` (one JSON value), ``is_object``, ``is_kept`` (an object
+    with a top-level ``text`` key), ``reason`` (``empty`` or ``bad_json`` for
+    unparsable lines, else NULL), ``has_delete``, ``has_limit``,
+    ``has_warning`` and ``track`` (``limit.track`` when a JSON integer).
+
+    Only the keys above are read from objects (``from_json``); a line holding
+    none of them is parsed whole to tell valid JSON from bad.  Fields come out
+    of a one-row generator so that later filters do not copy the parsing.
     """
     prepare(lines.sparkSession)
     p = F.col(payload)
     parsed = lines.select(
-        *keep, J.parse_value(p).alias("_v"), blank(p).alias("_blank"), J.opens_object(p).alias("_brace")
+        *keep,
+        p.alias("_text"),
+        J.object_fields(p, NOTICE_SCHEMA).alias("_j"),
+        blank(p).alias("_blank"),
+    )
+    j = F.col("_j")
+    any_key = j["text"].isNotNull() | j["delete"].isNotNull() | j["limit"].isNotNull() | j["warning"].isNotNull()
+    is_object = F.coalesce(any_key, F.lit(False))
+    # Lines with none of the keys (other objects, arrays, scalars, junk) are parsed whole.
+    is_json = F.when(is_object, F.lit(True)).otherwise(J.parse_value(F.col("_text")).isNotNull())
+    is_object = is_object | (
+        F.coalesce(J.opens_object(F.col("_text")), F.lit(False)) & ~F.coalesce(any_key, F.lit(False)) & is_json
     )
-    v = F.col("_v")
-    is_obj = v.isNotNull() & F.coalesce(F.col("_brace"), F.lit(False))
     fields = [
-        v.isNotNull().alias("is_json"),
-        (is_obj & J.has_key(v, "$.text")).alias("is_kept"),
-        F.when(v.isNull(), F.when(F.col("_blank"), F.lit("empty")).otherwise(F.lit("bad_json"))).alias("reason"),
-        is_obj.alias("is_object"),
+        is_json.alias("is_json"),
+        is_object.alias("is_object"),
+        F.coalesce(j["text"].isNotNull(), F.lit(False)).alias("is_kept"),
+        F.when(~is_json, F.when(F.col("_blank"), F.lit("empty")).otherwise(F.lit("bad_json"))).alias("reason"),
+        F.coalesce(j["delete"].isNotNull(), F.lit(False)).alias("has_delete"),
+        F.coalesce(j["limit"].isNotNull(), F.lit(False)).alias("has_limit"),
+        F.coalesce(j["warning"].isNotNull(), F.lit(False)).alias("has_warning"),
+        J.json_int(j["limit"], "$.track").alias("track"),
     ]
-    fields += [fn(v).alias(name) for name, fn in (extra or {}).items()]
     return parsed.select(*keep, F.inline(F.array(F.struct(*fields))))

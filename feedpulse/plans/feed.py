@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions import json as J
 from feedpulse.functions.time import to_ms
 from feedpulse.operators import feed as FD
 from feedpulse.operators import throughput as TP
@@ -69,13 +68,7 @@ def feed_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:
 def feed_notice_counts(spark: SparkSession, base: str) -> DataFrame:
     """Per arrival minute: deletion, rate-limit and warning notices, and the largest undelivered total."""
     prepare(spark)
-    extra = {
-        "has_delete": lambda v: J.has_key(v, "$.delete"),
-        "has_limit": lambda v: J.has_key(v, "$.limit"),
-        "has_warning": lambda v: J.has_key(v, "$.warning"),
-        "track": lambda v: J.json_int(v, "$.limit.track"),
-    }
-    c = FD.classify(tables.feed_lines(spark, base), ["received_at", "payload"], extra=extra)
+    c = FD.classify(tables.feed_lines(spark, base), ["received_at", "payload"])
     notice = F.col("is_object") & ~F.col("is_kept")
     return c.groupBy(F.date_trunc("minute", "received_at").alias("minute_start")).agg(
         F.count_if(notice & F.col("has_delete")).alias("deletes"),

@@ -135,3 +135,21 @@ def test_fail_on_bad_messages(spark):
     assert ok == 6
     with pytest.raises(PySparkException):
         steps.with_post(messages(spark, GOLDEN), on_error="fail").collect()
+
+
+def test_notice_keys_count_whatever_their_values(spark):
+    from feedpulse.operators.feed import classify
+
+    # Made-up notices: a limit without an object value still counts as a limit.
+    payloads = ['{"limit":5}', '{"limit":{"track":7}}', '{"delete":null}', '{"text":1,"limit":{"track":9}}', "[1]", "{}"]
+    lines = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "line_id bigint, payload string")
+    got = {r["line_id"]: (r["is_json"], r["is_object"], r["is_kept"], r["has_limit"], r["has_delete"], r["track"])
+           for r in classify(lines, ["line_id"]).collect()}
+    assert got == {
+        0: (True, True, False, True, False, None),
+        1: (True, True, False, True, False, 7),
+        2: (True, True, False, False, True, None),
+        3: (True, True, True, True, False, 9),
+        4: (True, False, False, False, False, None),
+        5: (True, True, False, False, False, None),
+    }
