@@ -105,19 +105,21 @@ def start_archive(
     lang: str = "en",
     trigger: dict | None = None,
     dedupe_delay: str = "1 hour",
+    clock: str = "event",
 ) -> StreamingQuery:
     """Archive records whose user.lang is exactly ``lang`` into event-time minute folders.
 
     Copies of a record (same partition and offset, same arrival time) are
     written once: duplicates are dropped within a watermark on arrival time,
     which bounds the state without dropping records that are late in event
-    time.
+    time.  ``clock`` picks the minute: event time (the default, repeatable),
+    arrival time or the processing wall clock.
     """
     _session(messages)
     d = records.decode(messages, ["event_ms", "user_lang_string"], keep=["partition", "offset", "msg_ts", "value"])
     d = d.where(F.col("event_ms").isNotNull() & (F.col("user_lang_string") == F.lit(lang)))
     d = d.withWatermark("msg_ts", dedupe_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
-    return archive.stream_minute_buckets(archive.with_bucket(d), path, checkpoint, trigger=trigger)
+    return archive.stream_minute_buckets(archive.with_bucket(d, clock), path, checkpoint, trigger=trigger)
 
 
 def start_language_counts(
@@ -131,16 +133,27 @@ def start_language_counts(
 
 
 def start_index(
-    messages: DataFrame, index_path: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame,
+    index_path: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    endpoint: str | None = None,
 ) -> StreamingQuery:
-    """Index one document per closed (language, window) count; ids make replays idempotent."""
+    """Index one document per closed (language, window) count; ids make replays idempotent.
+
+    With ``endpoint`` the documents are sent to that index in bulk requests;
+    without it they are appended to the file stand-in at ``index_path``.
+    """
     _session(messages)
-    from feedpulse.sinks.index import write_index_files
+    from feedpulse.sinks.index import write_index, write_index_files
 
     docs = IX.index_documents(language_count_stream(messages))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_index_files(batch, index_path, batch_id)
+        if endpoint:
+            write_index(batch, endpoint)
+        else:
+            write_index_files(batch, index_path, batch_id)
 
     writer = docs.writeStream.foreachBatch(write).outputMode("append").option("checkpointLocation", checkpoint)
     return _query(writer, trigger, None).start()
@@ -188,16 +201,29 @@ def start_top_words(
 
 
 def start_analytics_job(
-    messages: DataFrame, out: str, checkpoints: str, trigger: dict | None = None
+    messages: DataFrame,
+    out: str,
+    checkpoints: str,
+    trigger: dict | None = None,
+    index_endpoint: str | None = None,
+    publish_top_words=None,
 ) -> list[StreamingQuery]:
     """Fan the topic out to the archive, the count index and the top-word lists.
 
     Each branch is its own query with its own checkpoint; all share the same
-    source definition.  Outputs go to ``out/archive``, ``out/index`` and
-    ``out/top_words``.
+    source definition.  Outputs go to ``out/archive``, ``out/index`` (unless
+    ``index_endpoint`` names a live index) and ``out/top_words``;
+    ``publish_top_words`` also receives the top-word messages, e.g. to send
+    them to a topic.
     """
     return [
         start_archive(messages, os.path.join(out, "archive"), os.path.join(checkpoints, "archive"), trigger=trigger),
-        start_index(messages, os.path.join(out, "index"), os.path.join(checkpoints, "index"), trigger=trigger),
-        start_top_words(messages, os.path.join(out, "top_words"), os.path.join(checkpoints, "top_words"), trigger=trigger),
+        start_index(
+            messages, os.path.join(out, "index"), os.path.join(checkpoints, "index"), trigger=trigger,
+            endpoint=index_endpoint,
+        ),
+        start_top_words(
+            messages, os.path.join(out, "top_words"), os.path.join(checkpoints, "top_words"), trigger=trigger,
+            publish=publish_top_words,
+        ),
     ]
