@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.session import materialize
+
 MB = 1_048_576
 GB = 1_073_741_824
 
@@ -39,12 +41,16 @@ def running_total(
     div chunk)``; an exclusive running sum over those few chunk sums gives each
     chunk's starting total, and a row's total is that plus its running sum
     inside the chunk.  No window ever holds more than one chunk of one group,
-    however large a group is.
+    however large a group is.  The (narrow) input is stored once, since both
+    steps read it.
     """
     amount = F.lit(1).cast("bigint") if value is None else F.col(value)
     with_chunk = df.withColumn("_chunk", F.floor(F.col(order) / F.lit(chunk)).cast("bigint")).withColumn(
         "_amount", amount
     )
+    # Both the chunk sums and the rows read this input: store it once so the
+    # source is read once, whatever filters Catalyst infers for each branch.
+    with_chunk = materialize(with_chunk, "running-total")
     sums = with_chunk.groupBy(group, "_chunk").agg(F.sum("_amount").alias("_n"))
     before = F.sum("_n").over(
         Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
