@@ -122,3 +122,18 @@ def test_ingest_publishes_kept_lines_and_quarantines_rejects(spark):
     )
     metrics = q.lastProgress["observedMetrics"]["ingest"] if q.lastProgress else None
     assert metrics is None or metrics["kept"] == 2
+
+
+def test_step_functions_on_a_stream_keep_filters_above_the_watermark(spark):
+    from feedpulse.operators import steps
+
+    landing, name = folder(), f"steps_{uuid.uuid4().hex[:8]}"
+    land(landing, topic_table([post(1), post(500, lang=None)]))
+    posts = steps.with_watermark(steps.with_event_time(steps.with_post(read_topic_files(spark, landing))))
+    counts = steps.language_counts(steps.keep_with_language(posts))
+    q = memory_query(spark, counts, name)
+    try:
+        q.processAllAvailable()
+        assert emitted(spark, name) == {(0, 1)}
+    finally:
+        q.stop()
