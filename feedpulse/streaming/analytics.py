@@ -1,7 +1,8 @@
 """The analytics job as Structured Streaming queries.
 
-The topic is decoded once per query, stamped with its event time and given a
-one-minute watermark.  Three branches read it:
+A decode stage reads the topic once and writes narrow decoded records; each
+branch streams from them, stamps event time and applies a one-minute
+watermark.  The branches:
 
 * the archive writes English records into minute folders (no window, so late
   records are archived too);
@@ -10,8 +11,7 @@ one-minute watermark.  Three branches read it:
   closed windows is ranked into top-ten lists and published.
 
 Filters that follow the watermark mention the event-time column, so Catalyst
-keeps them above it: records without a language still advance event time, as
-they do in the original job.  Every query has its own checkpoint and resumes
+keeps them above it: records without a language still advance event time.  Every query has its own checkpoint and resumes
 from its committed offsets and window state.
 """
 
@@ -37,10 +37,36 @@ WATERMARK = "1 minute"
 AVAILABLE_NOW = {"availableNow": True}
 
 
+# What the decode stage keeps of every usable record; the message itself is
+# kept only for the language the archive stores.
+DECODED_FIELDS = ["event_ms", "has_lang", "user_lang", "has_text", "text", "user_lang_string"]
+DECODED_SCHEMA = (
+    "partition INT, offset BIGINT, msg_ts TIMESTAMP, value STRING, is_object BOOLEAN, event_ms BIGINT, "
+    "has_lang BOOLEAN, user_lang STRING, has_text BOOLEAN, text STRING, user_lang_string STRING"
+)
+
+
+def decode_topic(messages: DataFrame, lang: str = "en") -> DataFrame:
+    """Usable topic records with every field the three branches read; ``value`` only for ``lang`` records."""
+    d = records.usable(records.decode(messages, DECODED_FIELDS, keep=["partition", "offset", "msg_ts", "value"]))
+    return d.withColumn("value", F.when(F.col("user_lang_string") == F.lit(lang), F.col("value")))
+
+
+def _decoded(source: DataFrame, fields: list[str], keep: list[str]) -> DataFrame:
+    """Usable decoded records from raw topic messages, or as they are when already decoded."""
+    if "event_ms" in source.columns:
+        return source
+    return records.usable(records.decode(source, fields, keep=keep))
+
+
 def stamped(messages: DataFrame, fields: list[str], keep: list[str] | None = None, delay: str = WATERMARK) -> DataFrame:
-    """Decoded usable records with ``event_time`` and an event-time watermark."""
+    """Decoded usable records with ``event_time`` and an event-time watermark.
+
+    ``messages`` are raw topic records, or records already decoded by
+    :func:`decode_topic` (then nothing is parsed again).
+    """
     keep = keep or ["partition", "offset"]
-    d = records.usable(records.decode(messages, ["event_ms", *fields], keep=keep))
+    d = _decoded(messages, ["event_ms", *fields], keep)
     d = d.withColumn("event_time", from_ms(F.col("event_ms")))
     return d.withWatermark("event_time", delay)
 
@@ -116,7 +142,7 @@ def start_archive(
     arrival time or the processing wall clock.
     """
     _session(messages)
-    d = records.decode(messages, ["event_ms", "user_lang_string"], keep=["partition", "offset", "msg_ts", "value"])
+    d = _decoded(messages, ["event_ms", "user_lang_string"], ["partition", "offset", "msg_ts", "value"])
     d = d.where(F.col("event_ms").isNotNull() & (F.col("user_lang_string") == F.lit(lang)))
     d = d.withWatermark("msg_ts", dedupe_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
     return archive.stream_minute_buckets(archive.with_bucket(d, clock), path, checkpoint, trigger=trigger)
@@ -200,6 +226,21 @@ def start_top_words(
     return _query(writer, trigger, None).start()
 
 
+def start_decoder(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Decode the topic once into narrow records at ``path`` (Parquet), for the branches to stream from.
+
+    The query is stateless and its file sink commits each batch exactly once.
+    """
+    _session(messages)
+    writer = decode_topic(messages).writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return _query(writer, trigger, None).start(path)
+
+
+def read_decoded(spark, path: str) -> DataFrame:
+    """The decode stage's output as a stream."""
+    return spark.readStream.schema(DECODED_SCHEMA).parquet(path)
+
+
 def start_analytics_job(
     messages: DataFrame,
     out: str,
@@ -207,23 +248,38 @@ def start_analytics_job(
     trigger: dict | None = None,
     index_endpoint: str | None = None,
     publish_top_words=None,
+    decode_once: bool = True,
 ) -> list[StreamingQuery]:
     """Fan the topic out to the archive, the count index and the top-word lists.
 
-    Each branch is its own query with its own checkpoint; all share the same
-    source definition.  Outputs go to ``out/archive``, ``out/index`` (unless
-    ``index_endpoint`` names a live index) and ``out/top_words``;
-    ``publish_top_words`` also receives the top-word messages, e.g. to send
-    them to a topic.
+    With ``decode_once`` (the default) the topic is read and decoded by one
+    query into ``out/decoded``, and the three branches stream from there, so
+    the messages are read and parsed once however many branches there are.
+    Each branch is its own query with its own checkpoint and watermark.
+    Outputs go to ``out/archive``, ``out/index`` (unless ``index_endpoint``
+    names a live index) and ``out/top_words``; ``publish_top_words`` also
+    receives the top-word messages, e.g. to send them to a topic.
+
+    With an ``availableNow`` trigger the decode stage runs to completion
+    before the branches start, so they see everything it decoded.
     """
-    return [
-        start_archive(messages, os.path.join(out, "archive"), os.path.join(checkpoints, "archive"), trigger=trigger),
+    trigger = trigger or AVAILABLE_NOW
+    started: list[StreamingQuery] = []
+    source = messages
+    if decode_once:
+        decoder = start_decoder(messages, os.path.join(out, "decoded"), os.path.join(checkpoints, "decoded"), trigger)
+        started.append(decoder)
+        if trigger.get("availableNow"):
+            decoder.awaitTermination()
+        source = read_decoded(messages.sparkSession, os.path.join(out, "decoded"))
+    return started + [
+        start_archive(source, os.path.join(out, "archive"), os.path.join(checkpoints, "archive"), trigger=trigger),
         start_index(
-            messages, os.path.join(out, "index"), os.path.join(checkpoints, "index"), trigger=trigger,
+            source, os.path.join(out, "index"), os.path.join(checkpoints, "index"), trigger=trigger,
             endpoint=index_endpoint,
         ),
         start_top_words(
-            messages, os.path.join(out, "top_words"), os.path.join(checkpoints, "top_words"), trigger=trigger,
+            source, os.path.join(out, "top_words"), os.path.join(checkpoints, "top_words"), trigger=trigger,
             publish=publish_top_words,
         ),
     ]

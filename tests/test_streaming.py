@@ -1,11 +1,12 @@
 """Structured Streaming behaviour: late rows, watermark movement, sliding windows and resume."""
 
+import json
 import os
 import tempfile
 import uuid
 
-
 from feedpulse.sinks import archive
+from feedpulse.sinks.index import read_index_files
 from feedpulse.sources.streams import read_topic_files
 from feedpulse.streaming import analytics
 from helpers import T0, land, post, topic_table
@@ -137,3 +138,20 @@ def test_step_functions_on_a_stream_keep_filters_above_the_watermark(spark):
         assert emitted(spark, name) == {(0, 1)}
     finally:
         q.stop()
+
+
+def test_analytics_job_decodes_once_and_fans_out(spark):
+    out, ckpt, landing = folder(), folder(), folder()
+    # Made-up posts: English, German, English, and a closing record far ahead.
+    land(landing, topic_table([post(1, "a b"), post(2, "b", lang="de"), post(3, "c")]))
+    land(landing, topic_table([post(5_000, "late x")], first_offset=3))
+    queries = analytics.start_analytics_job(read_topic_files(spark, landing), out, ckpt)
+    for q in queries:
+        q.awaitTermination()
+    assert len(queries) == 4
+    arch = sorted(r["offset"] for r in archive.read_archive(spark, os.path.join(out, "archive")).collect())
+    assert arch == [0, 2, 3]
+    lists = {r["label_ms"] - T0: [(x["word"], x["count"]) for x in r["top"]] for r in spark.read.parquet(os.path.join(out, "top_words")).collect()}
+    assert lists[0] == [("b", 2), ("a", 1), ("c", 1)]
+    index = [json.loads(r["body"]) for r in read_index_files(spark, os.path.join(out, "index")).collect()]
+    assert sorted((d["lang"], d["count"]) for d in index) == [("de", 1), ("en", 2)]
