@@ -50,3 +50,46 @@ def test_results_do_not_depend_on_partitioning(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1]
+
+
+# Made-up JSON values for generated records.
+_scalars = st.one_of(
+    st.none(), st.booleans(), st.integers(-5, 2**40), st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.text(alphabet=["a", "b", " ", "1", "\\", '"', "é"], max_size=4),
+)
+_values = st.one_of(_scalars, st.lists(_scalars, max_size=2), st.dictionaries(st.sampled_from(["x", "lang"]), _scalars, max_size=2))
+_times = st.one_of(st.integers(0, 2**41), st.integers(0, 2**41).map(str), st.sampled_from(["", "12x", " 5", "+7", "1.5"]), _values)
+_users = st.one_of(_values, st.fixed_dictionaries({}, optional={"lang": _values, "id": _values, "name": _values}))
+
+
+@st.composite
+def _records(draw):
+    import json as _json
+
+    pairs = []
+    for key, strategy in (("timestamp_ms", _times), ("text", _values), ("user", _users), ("id", _values), ("junk", _values)):
+        if draw(st.booleans()):
+            pairs.append((key, draw(strategy)))
+    if pairs and draw(st.booleans()):
+        pairs.append((pairs[0][0], draw(_values)))  # a repeated key: the later value counts
+    body = ",".join(f"{_json.dumps(k)}:{_json.dumps(v)}" for k, v in pairs)
+    return "{" + body + "}"
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(_records(), min_size=1, max_size=25))
+def test_decode_matches_plain_rules_on_generated_records(spark, values):
+    from brute import event_ms, is_int, parse, user_lang
+    from feedpulse.operators import records
+    from helpers import messages
+
+    got = {r["offset"]: tuple(r)[2:] for r in records.decode_records(messages(spark, values)).collect()}
+    for i, v in enumerate(values):
+        obj = parse(v)
+        u = obj.get("user")
+        has_lang, lang = user_lang(obj)
+        uid = u.get("id") if isinstance(u, dict) else None
+        ms = event_ms(obj)
+        want = ("ok" if ms is not None else "bad_time", ms, obj.get("id") if is_int(obj.get("id")) else None,
+                "text" in obj, has_lang, lang, uid if is_int(uid) else None)
+        assert got[i] == want, v
