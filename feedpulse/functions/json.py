@@ -102,21 +102,42 @@ def digits_or_int_of(n: Column) -> Column:
     )
 
 
-def text_of(n: Column) -> Column:
+def text_of(n: Column, number_text: Column | None = None) -> Column:
     """A variant coerced to text the way a JSON tree prints a leaf.
 
     A string is kept as it is, JSON null becomes ``"null"``, an object or array
     becomes ``""`` and any other scalar its JSON text.  NULL when ``n`` is NULL
-    (the key is absent).
+    (the key is absent).  A variant keeps a fraction like ``0.0`` as the
+    decimal 0, so for fractional numbers ``number_text`` (the same value read
+    as a string, see :func:`string_at`) supplies the printed form; it is only
+    evaluated for such values.
     """
     k = kind_of(n)
-    return (
+    fractional = k.startswith("DECIMAL") | (k == "DOUBLE") | (k == "FLOAT")
+    out = (
         F.when(n.isNull(), F.lit(None).cast("string"))
         .when(k == "STRING", F.try_variant_get(n, "$", "string"))
         .when(k == "VOID", F.lit("null"))
         .when(k.startswith("OBJECT") | k.startswith("ARRAY"), F.lit(""))
-        .otherwise(F.to_json(n))
     )
+    if number_text is not None:
+        out = out.when(fractional, number_text)
+    return out.otherwise(F.to_json(n))
+
+
+def string_at(text: Column, path: tuple[str, ...]) -> Column:
+    """The JSON value at ``path`` of an object text, read as a string.
+
+    Numbers come out as a JSON tree prints them (``0.0``, ``1.5``, ``100.0``
+    for ``1e2``); a repeated key gives its last value.
+    """
+    inner = "STRING"
+    for key in reversed(path[1:]):
+        inner = f"STRUCT<`{key}`: {inner}>"
+    value = F.from_json(text, f"`{path[0]}` {inner}", STRICT_JSON)
+    for key in path:
+        value = value[key]
+    return value
 
 
 def json_int(v: Column, path: str) -> Column:
@@ -134,9 +155,16 @@ def digits_or_int(v: Column, path: str) -> Column:
     return digits_or_int_of(node(v, path))
 
 
-def as_text(v: Column, path: str) -> Column:
-    """The value at ``path`` coerced to text (see :func:`text_of`); NULL when the key is absent."""
-    return text_of(node(v, path))
+def as_text(v: Column, path: str, source: Column | None = None) -> Column:
+    """The value at ``path`` coerced to text (see :func:`text_of`); NULL when the key is absent.
+
+    ``source``, the JSON text ``v`` was parsed from, lets fractional numbers
+    keep their printed form.  ``path`` is ``$.a`` or ``$.a.b``.
+    """
+    number_text = None
+    if source is not None:
+        number_text = string_at(source, tuple(path[2:].split(".")))
+    return text_of(node(v, path), number_text)
 
 
 # Reader options that keep ``from_json`` to strict JSON.

@@ -110,7 +110,11 @@ def decode(
 
     def field(name):
         path, read = _FIELDS[name]
-        return F.when(is_object, read(j[path[0]] if len(path) == 1 else j[path[0]][path[1]]))
+        node = j[path[0]] if len(path) == 1 else j[path[0]][path[1]]
+        if read is J.text_of:
+            # Fractional numbers print from the text itself; read only for such values.
+            return F.when(is_object, J.text_of(node, J.string_at(F.col("_text"), path)))
+        return F.when(is_object, read(node))
 
     rec = F.struct(is_object.alias("is_object"), *[field(name).alias(name) for name in fields])
     return parsed.select(*keep, F.inline(F.array(rec)))

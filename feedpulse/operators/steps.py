@@ -76,14 +76,20 @@ def keep_language(posts: DataFrame, lang: str = "en") -> DataFrame:
     return posts.where(J.json_string(F.col(POST), "$.user.lang") == F.lit(lang))
 
 
-def with_language(posts: DataFrame) -> DataFrame:
-    """Add ``lang``: ``user.lang`` as text (JSON null is ``"null"``, objects and arrays ``""``)."""
-    return posts.withColumn("lang", J.as_text(F.col(POST), "$.user.lang"))
+def with_language(posts: DataFrame, column: str = "value") -> DataFrame:
+    """Add ``lang``: ``user.lang`` as text (JSON null is ``"null"``, objects and arrays ``""``).
+
+    ``column`` is the message text the posts were parsed from.
+    """
+    return posts.withColumn("lang", J.as_text(F.col(POST), "$.user.lang", F.col(column)))
 
 
-def select_text(posts: DataFrame) -> DataFrame:
-    """Add ``text``: the top-level ``text`` as text (JSON null is ``"null"``)."""
-    return posts.withColumn("text", J.as_text(F.col(POST), "$.text"))
+def select_text(posts: DataFrame, column: str = "value") -> DataFrame:
+    """Add ``text``: the top-level ``text`` as text (JSON null is ``"null"``).
+
+    ``column`` is the message text the posts were parsed from.
+    """
+    return posts.withColumn("text", J.as_text(F.col(POST), "$.text", F.col(column)))
 
 
 def tokenize(posts: DataFrame, column: str = "text") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -52,9 +53,11 @@ def test_results_do_not_depend_on_partitioning(spark):
     assert results[0] == results[1]
 
 
-# Made-up JSON values for generated records.
+# Made-up JSON values for generated records.  Fractions are quarters: for very
+# large or small doubles Python prints "3.4e+38" where a JSON tree prints
+# "3.4E38", a difference of the plain-Python statement, not of the jobs.
 _scalars = st.one_of(
-    st.none(), st.booleans(), st.integers(-5, 2**40), st.floats(allow_nan=False, allow_infinity=False, width=32),
+    st.none(), st.booleans(), st.integers(-5, 2**40), st.integers(-2000, 2000).map(lambda i: i / 4),
     st.text(alphabet=["a", "b", " ", "1", "\\", '"', "é"], max_size=4),
 )
 _values = st.one_of(_scalars, st.lists(_scalars, max_size=2), st.dictionaries(st.sampled_from(["x", "lang"]), _scalars, max_size=2))
@@ -93,3 +96,46 @@ def test_decode_matches_plain_rules_on_generated_records(spark, values):
         want = ("ok" if ms is not None else "bad_time", ms, obj.get("id") if is_int(obj.get("id")) else None,
                 "text" in obj, has_lang, lang, uid if is_int(uid) else None)
         assert got[i] == want, v
+
+
+@st.composite
+def _payloads(draw):
+    import json as _json
+
+    kind = draw(st.sampled_from(["object", "value", "blank", "cut", "trailing"]))
+    if kind == "object":
+        keys = draw(st.lists(st.sampled_from(["text", "delete", "limit", "warning", "x"]), max_size=3))
+        return "{" + ",".join(f'"{k}":{_json.dumps(draw(_values))}' for k in keys) + "}"
+    if kind == "value":
+        return _json.dumps(draw(_values))
+    if kind == "blank":
+        return draw(st.text(alphabet=[" ", "\t", "\n", "\r"], max_size=3))
+    whole = _json.dumps({"text": draw(_scalars)})
+    if kind == "cut":
+        return whole[: draw(st.integers(1, len(whole) - 1))]
+    # Trailing text that does not itself end with a closing brace; a stray
+    # closing brace is the known gap, pinned down in the test below.
+    return whole + draw(st.sampled_from([" x", " 1", "[]", '"s"', " {"]))
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(_payloads(), min_size=1, max_size=25))
+def test_feed_classes_match_plain_rules_on_generated_lines(spark, payloads):
+    from brute import MISSING, parse
+    from feedpulse.operators.feed import classify
+
+    lines = spark.createDataFrame(list(enumerate(payloads)), "line_id bigint, payload string")
+    got = {r["line_id"]: (r["is_json"], r["is_kept"], r["reason"]) for r in classify(lines, ["line_id"]).collect()}
+    for i, p in enumerate(payloads):
+        v = parse(p)
+        ok = v is not MISSING
+        reason = None if ok else ("empty" if p.strip(" \t\n\r") == "" else "bad_json")
+        assert got[i] == (ok, isinstance(v, dict) and "text" in v, reason), p
+
+
+@pytest.mark.xfail(reason="a complete object followed by more text ending in '}' is read as that object", strict=True)
+def test_object_followed_by_a_closing_brace_is_rejected(spark):
+    from feedpulse.operators.feed import classify
+
+    lines = spark.createDataFrame([(0, '{"text": null}}'), (1, '{"text":1}{"x":2}')], "line_id bigint, payload string")
+    assert all(r["reason"] == "bad_json" for r in classify(lines, ["line_id"]).collect())
