@@ -246,3 +246,18 @@ def test_index_bulk_requests(spark):
     for r in rows:
         assert json.loads(r["action"]) == {"index": {"_index": "post-stats", "_type": "stats", "_id": r["doc_id"]}}
         assert set(json.loads(r["body"])) == {"count", "lang", "window-start"}
+
+
+def test_rebalanced_archive_holds_the_same_lines(spark):
+    import tempfile
+
+    from feedpulse.operators import records as R
+    from feedpulse.sinks import archive as A
+    from feedpulse.sources import tables
+
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archive"
+    kept = A.with_bucket(R.english_posts(tables.post_messages(spark, data_dir("odd"))))
+    A.write_minute_buckets(kept, path, rebalance=True)
+    got = Counter(tuple(r) for r in A.read_archive(spark, path).select("bucket", "partition", "offset", "value").collect())
+    want = Counter(tuple(r) for r in kept.select("bucket", "partition", "offset", "value").collect())
+    assert got == want
