@@ -115,3 +115,27 @@ def block_report(
 def _per_second(amount, elapsed_ms):
     """``amount`` per second over ``elapsed_ms``; NULL when no time elapsed."""
     return F.when(elapsed_ms != 0, amount * F.lit(1000.0) / elapsed_ms)
+
+
+def throughput_report(
+    df: DataFrame,
+    source: str,
+    order: str,
+    arrival: str,
+    payload: str,
+    every: int = 5000,
+) -> DataFrame:
+    """Throughput per later full block of ``every`` records of each ``source``.
+
+    Records are numbered 1, 2, ... within a source by ``order`` (unique per
+    source); ``arrival`` is a timestamp and ``payload`` a string whose UTF-8
+    bytes are counted (NULL counts 0).  Columns as in :func:`block_report`.
+    """
+    rows = df.select(
+        source,
+        order,
+        F.unix_millis(F.col(arrival)).alias("_t_ms"),
+        F.coalesce(F.octet_length(payload), F.lit(0)).cast("bigint").alias("_bytes"),
+    )
+    numbered = positions(rows, source, order, name="_pos")
+    return block_report(numbered, source, "_pos", "_t_ms", "_bytes", every)

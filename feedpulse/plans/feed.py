@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.functions.time import to_ms
 from feedpulse.operators import feed as FD
 from feedpulse.operators import throughput as TP
 from feedpulse.session import prepare
@@ -43,11 +42,8 @@ def feed_rejects(spark: SparkSession, base: str) -> DataFrame:
 def ingest_throughput_report(spark: SparkSession, base: str, every: int = 5000) -> DataFrame:
     """Per feed connection, throughput for each later full block of ``every`` kept lines."""
     prepare(spark)
-    kept = kept_lines(tables.feed_lines(spark, base)).select(
-        "conn_id", "seq", to_ms(F.col("received_at")).alias("t_ms"), F.octet_length("value").alias("nbytes")
-    )
-    numbered = TP.positions(kept, "conn_id", "seq")
-    return TP.block_report(numbered, "conn_id", "pos", "t_ms", "nbytes", every)
+    kept = kept_lines(tables.feed_lines(spark, base))
+    return TP.throughput_report(kept, "conn_id", "seq", "received_at", "value", every)
 
 
 def feed_rate_per_minute(spark: SparkSession, base: str) -> DataFrame:

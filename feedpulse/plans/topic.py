@@ -149,7 +149,8 @@ def partition_key_skew(spark: SparkSession, base: str) -> DataFrame:
 def topic_throughput_report(spark: SparkSession, base: str, every: int = 5000) -> DataFrame:
     """Per topic partition, throughput for each later full block of ``every`` records."""
     prepare(spark)
-    msgs = tables.post_messages(spark, base).select("partition", "offset", "msg_ts", "value")
+    msgs = tables.post_messages(spark, base)
+    # Stored copies are dropped on narrow rows; the byte length stands in for the message.
     d = records.distinct_records(
         msgs.select(
             "partition",
