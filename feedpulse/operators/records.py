@@ -55,21 +55,18 @@ _FIELDS = {
 
 
 def _schema(fields: list[str]) -> tuple[str, list[str]]:
-    """The ``from_json`` schema reading the keys ``fields`` need, and its top-level keys."""
-    top: dict[str, list[str]] = {}
+    """The ``from_json`` schema reading the top-level keys ``fields`` need, and those keys.
+
+    Every key is read as a VARIANT, nested ones included: a key repeated with
+    a value of another type (an object, then ``false``) must keep its last
+    value, which a struct-typed field would not.
+    """
+    top: list[str] = []
     for name in fields:
-        path = _FIELDS[name][0]
-        subs = top.setdefault(path[0], [])
-        if len(path) > 1 and path[1] not in subs:
-            subs.append(path[1])
-    parts = []
-    for key, subs in top.items():
-        if subs:
-            inner = ", ".join(f"`{k}`: VARIANT" for k in subs)
-            parts.append(f"`{key}` STRUCT<{inner}>")
-        else:
-            parts.append(f"`{key}` VARIANT")
-    return ", ".join(parts), list(top)
+        key = _FIELDS[name][0][0]
+        if key not in top:
+            top.append(key)
+    return ", ".join(f"`{key}` VARIANT" for key in top), top
 
 
 def decode(
@@ -110,7 +107,7 @@ def decode(
 
     def field(name):
         path, read = _FIELDS[name]
-        node = j[path[0]] if len(path) == 1 else j[path[0]][path[1]]
+        node = j[path[0]] if len(path) == 1 else J.node(j[path[0]], f"$.{path[1]}")
         if read is J.text_of:
             # Fractional numbers print from the text itself; read only for such values.
             return F.when(is_object, J.text_of(node, J.string_at(F.col("_text"), path)))

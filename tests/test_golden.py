@@ -83,6 +83,17 @@ def test_repeated_keys_last_wins_and_copies_count_once(spark):
     assert words == ["new"]
 
 
+def test_repeated_object_key_keeps_its_last_value(spark):
+    # Made-up: "user" repeated, first as an object with a language, then as false.
+    vals = [
+        '{"timestamp_ms":1,"user":{"lang":"en"},"user":false}',
+        '{"timestamp_ms":1,"user":{"lang":"en"},"user":{"id":5}}',
+        '{"timestamp_ms":1,"user":false,"user":{"lang":"de"}}',
+    ]
+    got = {r["offset"]: (r["has_lang"], r["user_lang"], r["user_id"]) for r in records.decode_records(messages(spark, vals)).collect()}
+    assert got == {0: (False, None, None), 1: (False, None, 5), 2: (True, "de", None)}
+
+
 def test_time_forms(spark):
     # Made-up timestamps in every form the feed produces.
     forms = ['1704067201000', '"1704067201000"', '"17040672x"', '""', "null", '"n/a"', "1.5", '" 1704067201000"', '"+1"']
