@@ -164,3 +164,20 @@ def test_notice_keys_count_whatever_their_values(spark):
         4: (True, False, False, False, False, None),
         5: (True, True, False, False, False, None),
     }
+
+
+def test_step_messages_in_json(spark):
+    import json
+
+    from feedpulse.operators import steps
+
+    posts = steps.with_event_time(steps.with_post(messages(spark, GOLDEN)))
+    words = steps.tokenize(steps.select_text(steps.keep_with_text(steps.keep_with_language(posts))))
+    top = steps.top_words(steps.rewindow(steps.word_counts(words)))
+    msg = steps.top_words_messages(top, style="json").where(F.col("label_ms") == T0).first()["value"]
+    assert json.loads(msg) == {
+        "label": T0,
+        "top": [{"word": "a", "count": 2}, {"word": "b", "count": 2}, {"word": "c", "count": 2}, {"word": "", "count": 1}],
+    }
+    with pytest.raises(ValueError):
+        steps.top_words_messages(top, style="xml")
