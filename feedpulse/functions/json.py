@@ -14,28 +14,6 @@ from pyspark.sql import functions as F
 # JSON allows these white-space characters around a value.
 JSON_BLANKS = " \t\n\r"
 
-# A whole JSON scalar (number, string, true, false or null) with optional
-# surrounding white space, per the JSON grammar.
-JSON_SCALAR = (
-    r'^[ \t\n\r]*(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?'
-    r'|"(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*"'
-    r'|true|false|null)[ \t\n\r]*$'
-)
-
-
-def _edge(text: Column, first: bool) -> Column:
-    """The first (or last) character of ``text`` that is not JSON white space.
-
-    The common case, no surrounding blanks, reads one character; only texts
-    that start or end with a blank are trimmed.
-    """
-    pos = 1 if first else -1
-    ch = F.substring(text, pos, 1)
-    trimmed = (
-        F.ltrim(text, F.lit(JSON_BLANKS)) if first else F.rtrim(text, F.lit(JSON_BLANKS))
-    )
-    return F.when(ch.isin(*JSON_BLANKS), F.substring(trimmed, pos, 1)).otherwise(ch)
-
 
 def opens_object(text: Column) -> Column:
     """True when the first non-blank character of ``text`` is ``{``.
@@ -43,29 +21,25 @@ def opens_object(text: Column) -> Column:
     For text that parses, this tells an object from other JSON values without
     walking the parsed value.
     """
-    return _edge(text, True) == "{"
+    return F.substring(F.ltrim(text, F.lit(JSON_BLANKS)), 1, 1) == "{"
 
 
 def parse_value(text: Column) -> Column:
     """Parse text holding one JSON value into a VARIANT; NULL when it does not.
 
-    The parser stops after the first value, so trailing text is checked
-    here: an object or array must end with its closing bracket, and any other
-    value must be one whole JSON scalar.
+    The parser stops after the first value, so the text is parsed as the first
+    of two elements of an array; anything after the value keeps the second,
+    a hash of the text, from its place.
     """
-    first, last = _edge(text, True), _edge(text, False)
-    closed = (
-        F.when(first == "{", last == "}")
-        .when(first == "[", last == "]")
-        .otherwise(text.rlike(JSON_SCALAR))
-    )
-    return F.when(closed, F.try_parse_json(text))
+    mark = F.xxhash64(text)
+    both = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")))
+    whole = F.filter(F.array(both), lambda v: F.try_variant_get(v, "$[1]", "bigint") == mark)
+    return node(F.get(whole, F.lit(0)), "$[0]")
 
 
 def parse_object(text: Column) -> Column:
     """Parse text holding one JSON object into a VARIANT; NULL for anything else."""
-    first, last = _edge(text, True), _edge(text, False)
-    return F.when((first == "{") & (last == "}"), F.try_parse_json(text))
+    return F.when(opens_object(text), parse_value(text))
 
 
 def node(v: Column, path: str) -> Column:
@@ -98,7 +72,7 @@ def digits_or_int_of(n: Column) -> Column:
     k = kind_of(n)
     s = F.try_variant_get(n, "$", "string")
     return F.when(k == "BIGINT", F.try_variant_get(n, "$", "bigint")).when(
-        (k == "STRING") & s.rlike("^[0-9]+$"), s.try_cast("bigint")
+        (k == "STRING") & s.rlike(r"^[0-9]+\z"), s.try_cast("bigint")
     )
 
 
@@ -177,8 +151,11 @@ def object_fields(text: Column, schema: str) -> Column:
     Fields declared ``VARIANT`` keep JSON null (a variant null) apart from an
     absent key (SQL NULL); a repeated key keeps its last value.  Other keys
     are skipped without being materialized, which is cheaper than parsing the
-    whole object.  NULL unless the text opens and closes as an object; text
-    that is not valid JSON gives a struct of NULL fields.
+    whole object.  NULL unless the text is one valid JSON object and nothing
+    else (checked as in :func:`parse_value`).
     """
-    first, last = _edge(text, True), _edge(text, False)
-    return F.when((first == "{") & (last == "}"), F.from_json(text, schema, STRICT_JSON))
+    mark = F.xxhash64(text)
+    both = F.concat(F.lit("["), text, F.lit(',{"_end":'), mark.cast("string"), F.lit("}]"))
+    parsed = F.from_json(both, f"ARRAY<STRUCT<{schema}, `_end` BIGINT>>", STRICT_JSON)
+    whole = F.filter(F.array(parsed), lambda a: (F.size(a) == 2) & (F.get(a, F.lit(1))["_end"] == mark))
+    return F.when(opens_object(text), F.get(F.get(whole, F.lit(0)), F.lit(0)))

@@ -33,8 +33,7 @@ def classify(lines: DataFrame, keep: list[str], payload: str = "payload") -> Dat
     unparsable lines, else NULL), ``has_delete``, ``has_limit``,
     ``has_warning`` and ``track`` (``limit.track`` when a JSON integer).
 
-    Only the keys above are read from objects (``from_json``); a line holding
-    none of them is parsed whole to tell valid JSON from bad.  Fields come out
+    Only the keys above are read from objects (``from_json``).  Fields come out
     of a one-row generator so that later filters do not copy the parsing.
     """
     prepare(lines.sparkSession)
@@ -46,13 +45,9 @@ def classify(lines: DataFrame, keep: list[str], payload: str = "payload") -> Dat
         blank(p).alias("_blank"),
     )
     j = F.col("_j")
-    any_key = j["text"].isNotNull() | j["delete"].isNotNull() | j["limit"].isNotNull() | j["warning"].isNotNull()
-    is_object = F.coalesce(any_key, F.lit(False))
-    # Lines with none of the keys (other objects, arrays, scalars, junk) are parsed whole.
+    is_object = j.isNotNull()
+    # Other lines (arrays, scalars, junk) are parsed whole.
     is_json = F.when(is_object, F.lit(True)).otherwise(J.parse_value(F.col("_text")).isNotNull())
-    is_object = is_object | (
-        F.coalesce(J.opens_object(F.col("_text")), F.lit(False)) & ~F.coalesce(any_key, F.lit(False)) & is_json
-    )
     fields = [
         is_json.alias("is_json"),
         is_object.alias("is_object"),

@@ -24,12 +24,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions import json as J
 from feedpulse.functions.text import split_words
-from feedpulse.session import materialize, prepare
+from feedpulse.session import prepare, stored
 
 # Fields that decode() can add: the JSON path each reads and how it is read.
 # A path is a top-level key, or ("user", key) for a key of the user object.
@@ -54,8 +55,8 @@ _FIELDS = {
 }
 
 
-def _schema(fields: list[str]) -> tuple[str, list[str]]:
-    """The ``from_json`` schema reading the top-level keys ``fields`` need, and those keys.
+def _schema(fields: list[str]) -> str:
+    """The ``from_json`` schema reading the top-level keys ``fields`` need.
 
     Every key is read as a VARIANT, nested ones included: a key repeated with
     a value of another type (an object, then ``false``) must keep its last
@@ -66,7 +67,7 @@ def _schema(fields: list[str]) -> tuple[str, list[str]]:
         key = _FIELDS[name][0][0]
         if key not in top:
             top.append(key)
-    return ", ".join(f"`{key}` VARIANT" for key in top), top
+    return ", ".join(f"`{key}` VARIANT" for key in top)
 
 
 def decode(
@@ -81,8 +82,7 @@ def decode(
     for other messages.
 
     Only the keys the fields need are read (``from_json`` with those keys
-    declared as VARIANT); the whole message is parsed only to classify a
-    message that holds none of them.  The decoded fields are emitted by a
+    declared as VARIANT).  The decoded fields are emitted by a
     one-row generator rather than a projection: Catalyst would otherwise push
     later filters below the projection and copy the parse into every
     predicate that reads a decoded field, parsing each message several times.
@@ -90,7 +90,7 @@ def decode(
     prepare(messages.sparkSession)
     keep = list(keep)
     fields = list(fields)
-    schema, top = _schema(fields)
+    schema = _schema(fields)
     text = F.col(value)
     parsed = messages.select(
         *keep,
@@ -98,12 +98,7 @@ def decode(
         J.object_fields(text, schema).alias("_j"),
     )
     j = F.col("_j")
-    any_key = F.lit(False)
-    for key in top:
-        any_key = any_key | j[key].isNotNull()
-    is_object = F.when(j.isNull(), F.lit(False)).when(any_key, F.lit(True)).otherwise(
-        F.try_parse_json(F.col("_text")).isNotNull()
-    )
+    is_object = j.isNotNull()
 
     def field(name):
         path, read = _FIELDS[name]
@@ -128,19 +123,21 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-# Scan position of a stored row: the task's partition index and row number.
+# Place of a stored row: its file and its row number in it.
 LOCATION = "_loc"
-# Largest number of repeated record keys that is broadcast to the tasks.
-COPY_BROADCAST_ROWS = 2_000_000
 
 
 def located(messages: DataFrame) -> DataFrame:
-    """Tag every stored row with its scan position in ``_loc``.
+    """Tag every stored row with its place in ``_loc``.
 
-    ``messages`` must be a deterministic scan (a stored table or its files):
-    the position is recomputed for each use and must come out the same.
+    The place is recomputed for each use and must come out the same, so it is
+    read from the file, not from how tasks happen to split it.  Rows that come
+    from no file are numbered in order; their partitions are fixed.
     """
-    return messages.withColumn(LOCATION, F.monotonically_increasing_id())
+    try:
+        return messages.withColumn(LOCATION, F.struct("_metadata.file_path", "_metadata.row_index"))
+    except AnalysisException:
+        return messages.withColumn(LOCATION, F.monotonically_increasing_id())
 
 
 def first_copies(rows: DataFrame, tagged: DataFrame) -> DataFrame:
@@ -148,18 +145,16 @@ def first_copies(rows: DataFrame, tagged: DataFrame) -> DataFrame:
 
     ``rows`` are derived row by row from ``tagged`` (see :func:`located`) and
     carry its ``_loc``.  Copies of a record are whole-row equal, so keeping the
-    copy with the smallest scan position keeps exactly one.  Only the record
-    keys are shuffled to find repeated keys; that set is stored once, and when
-    its size passes the check it is broadcast, so unique records (nearly all of
-    them) stay where they were read and their payloads never cross the
-    network.  A larger set is joined by an ordinary shuffle join instead.
+    copy with the first place keeps exactly one.  Only the record keys are
+    shuffled to find repeated keys; that set is stored once, so Spark knows its
+    size and broadcasts it if it is small.  Records then stay where they were
+    read and their payloads never cross the network.
     """
     counts = tagged.groupBy("partition", "offset").agg(
         F.count(F.lit(1)).alias("_copies"), F.min(LOCATION).alias("_first")
     )
-    repeated = materialize(counts.where(F.col("_copies") > 1).select("partition", "offset", "_first"), "copies")
-    side = F.broadcast(repeated) if repeated.count() <= COPY_BROADCAST_ROWS else repeated
-    joined = rows.join(side, ["partition", "offset"], "left")
+    repeated = stored(counts.where(F.col("_copies") > 1).select("partition", "offset", "_first"), "copies")
+    joined = rows.join(repeated, ["partition", "offset"], "left")
     keep = F.col("_first").isNull() | (F.col(LOCATION) == F.col("_first"))
     return joined.where(keep).drop("_first", LOCATION)
 

@@ -69,7 +69,8 @@ def sliding_counts(
     if size_ms % slide_ms:
         raise ValueError("the window size must be a multiple of the slide")
     if panes:
-        pane = tumbling_counts(df, keys, ms, slide_ms, "_pane")
+        # Moved by key once, before spreading: the windows of a key are then summed in place.
+        pane = tumbling_counts(df, keys, ms, slide_ms, "_pane").repartition(*keys)
         spread = pane.select(
             *keys, F.explode(sliding_starts(F.col("_pane"), size_ms, slide_ms)).alias("window_start_ms"), "count"
         )

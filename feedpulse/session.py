@@ -67,9 +67,14 @@ def materialize(df, name: str):
     spark = df.sparkSession
     if spark.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
-    path = scratch_folder(spark, name)
+    return stored(df, name)
+
+
+def stored(df, name: str):
+    """Write ``df`` to a fresh shared folder and read it back, so that Spark plans with its real size."""
+    path = scratch_folder(df.sparkSession, name)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -19,6 +19,14 @@ from pyspark.sql import functions as F
 from feedpulse.operators.index import DOC_TYPE, INDEX_NAME
 
 
+def check_reply(reply: bytes) -> None:
+    """Raise if a bulk reply reports documents that were not indexed; the request itself succeeds all the same."""
+    answer = json.loads(reply)
+    if answer.get("errors"):
+        failed = [item for entry in answer.get("items", []) for item in entry.values() if "error" in item]
+        raise RuntimeError(f"{len(failed)} documents were not indexed, the first: {failed[:1]}")
+
+
 def _bulk_sender(endpoint: str, index: str, doc_type: str, batch_size: int):
     def send(rows):
         def flush(lines):
@@ -29,7 +37,7 @@ def _bulk_sender(endpoint: str, index: str, doc_type: str, batch_size: int):
                 endpoint.rstrip("/") + "/_bulk", data=data, headers={"Content-Type": "application/x-ndjson"}
             )
             with urllib.request.urlopen(req) as resp:
-                resp.read()
+                check_reply(resp.read())
 
         lines: list[str] = []
         for row in rows:

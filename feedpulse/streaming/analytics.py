@@ -130,21 +130,18 @@ def start_archive(
     checkpoint: str,
     lang: str = "en",
     trigger: dict | None = None,
-    dedupe_delay: str = "1 hour",
     clock: str = "event",
 ) -> StreamingQuery:
     """Archive records whose user.lang is exactly ``lang`` into event-time minute folders.
 
-    Copies of a record (same partition and offset, same arrival time) are
-    written once: duplicates are dropped within a watermark on arrival time,
-    which bounds the state without dropping records that are late in event
-    time.  ``clock`` picks the minute: event time (the default, repeatable),
+    Copies of a record (same partition and offset) are written once, and no
+    record is too late: the query keeps no state and has no watermark.
+    ``clock`` picks the minute: event time (the default, repeatable),
     arrival time or the processing wall clock.
     """
     _session(messages)
     d = _decoded(messages, ["event_ms", "user_lang_string"], ["partition", "offset", "msg_ts", "value"])
     d = d.where(F.col("event_ms").isNotNull() & (F.col("user_lang_string") == F.lit(lang)))
-    d = d.withWatermark("msg_ts", dedupe_delay).dropDuplicatesWithinWatermark(["partition", "offset"])
     return archive.stream_minute_buckets(archive.with_bucket(d, clock), path, checkpoint, trigger=trigger)
 
 

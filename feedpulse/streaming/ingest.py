@@ -9,6 +9,7 @@ throughput never funnels the stream into one task.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -43,9 +44,9 @@ def start_ingest(
 
     ``publish`` receives each batch's kept lines as a ``value`` column (for
     example :func:`feedpulse.sinks.topic.write_topic` bound to a broker and
-    topic).  Rejects are appended to Parquet at ``rejects_path``.  A batch
-    retried after a failure publishes again (at least once) and rewrites
-    its rejects under the same batch id.
+    topic).  Rejects go to Parquet at ``rejects_path``, one folder for
+    each batch.  A batch retried after a failure publishes again (at least
+    once) and replaces its rejects.
     """
     classified = observed_kept(lines, keep)
 
@@ -54,9 +55,9 @@ def start_ingest(
         try:
             publish(batch.where("is_kept").select(F.col("payload").alias("value")))
             rejects = batch.where(F.col("reason").isNotNull()).select(
-                *[c for c in (keep or KEEP)], "reason", F.lit(batch_id).cast("bigint").alias("batch_id")
+                *(keep or KEEP), "reason"
             )
-            rejects.write.mode("append").parquet(rejects_path)
+            rejects.write.mode("overwrite").parquet(os.path.join(rejects_path, f"batch_id={batch_id}"))
         finally:
             batch.unpersist()
 

@@ -2,7 +2,6 @@
 
 from collections import Counter
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -133,7 +132,6 @@ def test_feed_classes_match_plain_rules_on_generated_lines(spark, payloads):
         assert got[i] == (ok, isinstance(v, dict) and "text" in v, reason), p
 
 
-@pytest.mark.xfail(reason="a complete object followed by more text ending in '}' is read as that object", strict=True)
 def test_object_followed_by_a_closing_brace_is_rejected(spark):
     from feedpulse.operators.feed import classify
 
