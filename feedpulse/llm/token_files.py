@@ -22,9 +22,11 @@ import posixpath
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -38,43 +40,121 @@ MAGIC = b"WVM1"
 VOCABULARY = "byte_bpe_50k.json"
 END = 2
 #: A shard is cut before a document once it holds this many tokens.
-SHARD_TOKENS = 1 << 24
+SHARD_TOKENS = 1 << 22
+#: Pieces that go to the library in one call.
+JOINED = 50_000
+#: Pieces that an encoder remembers before it starts anew.
+KNOWN = 1_000_000
+#: Text encoded at a time; more text repeats more pieces.
+BLOCK_BYTES = 8 << 20
+
+# Kinds of bytes: a space, a line break, an ASCII letter, other printable ASCII but the apostrophe, any printable
+# ASCII, and a byte that surely begins a visible character (the lead bytes left out begin white space too).
+SPACE, BREAK, LETTER, MARK, ASCII, SEEN = (1 << k for k in range(6))
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[0x20], _KINDS[0x0A] = SPACE, BREAK
+_KINDS[0x21:0x7F] = ASCII | SEEN
+for _byte in range(0x21, 0x7F):
+    _KINDS[_byte] |= LETTER if chr(_byte).isalpha() else 0 if chr(_byte) in "'0123456789" else MARK
+_KINDS[0xC3:] = SEEN
+_KINDS[0xE1:0xE4] = 0
 
 
 class Encoder:
     """Encodes texts with a byte-level vocabulary of the ``tokenizers`` library.
 
-    Such a vocabulary never joins characters across a space that a visible
-    character follows.  Texts are cut there, and each distinct piece of a block
-    is encoded once.
+    Such a vocabulary first splits texts into words, numbers, marks and white
+    space.  Texts are cut at such places, and each distinct piece is encoded once;
+    up to ``KNOWN`` pieces are remembered.  Pieces go to the library joined by a special token, which
+    separates them like the ends of a text and shows where each one ends.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        special = {i: t.content for i, t in self.tokenizer.get_added_tokens_decoder().items() if t.special}
+        if not special:
+            raise ValueError(f"{path} has no special token")
+        self.mark, self.marker = next(iter(special.items()))
+        self._forget()
+
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+    def _encode(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all pieces back to back, and the number of ids of each."""
+        odd = np.flatnonzero(pc.match_substring(pieces, self.marker).to_numpy(zero_copy_only=False))
+        found, sizes = [], []
+        for a, b in zip([-1, *odd], [*odd, len(pieces)], strict=True):
+            if a >= 0:  # it holds the marker itself
+                own = self._ids(pieces[int(a)].as_py())
+                found.append(np.array(own, np.uint32))
+                sizes.append([len(own)])
+            for c in range(a + 1, b, JOINED):
+                some = pieces.slice(c, min(JOINED, b - c))
+                joined = pc.binary_join(pa.ListArray.from_arrays([0, len(some)], some), pa.scalar(self.marker, some.type))[0].as_py()
+                ids = np.array(self._ids(joined + self.marker), np.uint32)
+                ends = np.flatnonzero(ids == self.mark)
+                found.append(np.delete(ids, ends))
+                sizes.append(np.diff(ends, prepend=-1) - 1)
+        return np.concatenate(found), np.concatenate(sizes).astype(np.int64)
+
+    def _lookup(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of each piece stand in ``self.ids``, and how many there are; new pieces are added."""
+        if len(self.known) > KNOWN:
+            self._forget()
+        new = pieces.filter(pc.invert(pc.is_in(pieces, value_set=self.known)))
+        if len(new):
+            ids, sizes = self._encode(new)
+            self.known = pa.concat_arrays([self.known, new])
+            self.ids, self.sizes = np.concatenate([self.ids, ids]), np.concatenate([self.sizes, sizes])
+        at = pc.index_in(pieces, value_set=self.known).to_numpy()
+        return (np.cumsum(self.sizes) - self.sizes)[at], self.sizes[at]
+
+    def _forget(self) -> None:
+        self.known = pa.array([], pa.large_string())
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Places where the vocabulary's pattern always begins a new match, whatever stands around them."""
+        padded = np.concatenate([np.zeros(2, np.uint8), data, np.zeros(1, np.uint8)])
+        kinds = _KINDS[padded]
+        two, last, this, ahead = kinds[:-3], kinds[1:-2], kinds[2:-1], kinds[3:]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[:-1] = (
+            ((this & SPACE > 0) & (ahead & SEEN > 0))
+            | ((last & LETTER > 0) & (this & MARK > 0))
+            | ((last & ASCII > 0) & (this & BREAK > 0))
+            | ((two & ASCII > 0) & (last & BREAK > 0) & (this & ASCII > 0))
+        )
+        text, marker = data.tobytes(), self.marker.encode()
+        at = text.find(marker)
+        while at >= 0:
+            cut[at + 1 : at + len(marker)] = False
+            at = text.find(marker, at + 1)
+        cut[bounds] = True
+        return np.flatnonzero(cut)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids back to back, and the number of ids of each text."""
         data, bounds = text_buffer(texts)
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
-        # The next character is surely visible: printable ASCII, or a lead byte that no white space has.
-        ahead = np.append(data[1:], np.uint8(0))
-        visible = ((ahead > 0x20) & (ahead < 0x7F)) | ((ahead > 0xC2) & (ahead != 0xE1) & (ahead != 0xE2) & (ahead != 0xE3))
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-1] = (data == 0x20) & visible
-        cut[bounds] = True
-        cuts = np.flatnonzero(cut)
+        cuts = self._cuts(data, bounds)
         pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
         pieces = pieces.dictionary_encode()
-        encoded = self.tokenizer.encode_batch_fast(pieces.dictionary.to_pylist(), add_special_tokens=False)
-        ids = [e.ids for e in encoded]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        flat = np.fromiter((i for piece in ids for i in piece), np.uint32, sizes.sum())
+        starts, sizes = self._lookup(pieces.dictionary)
         which = pieces.indices.to_numpy()
-        chosen, at = ragged((np.cumsum(sizes) - sizes)[which], sizes[which])
-        return flat[chosen], np.diff(at[np.searchsorted(cuts, bounds)])
+        chosen, at = ragged(starts[which], sizes[which])
+        return self.ids[chosen], np.diff(at[np.searchsorted(cuts, bounds)])
+
+
+@cache
+def encoder(path: str) -> Encoder:
+    """One encoder for each Python worker, which serves its tasks one after the other."""
+    return Encoder(path)
 
 
 def _with_end(ids: np.ndarray, sizes: np.ndarray, end: int) -> np.ndarray:
@@ -140,7 +220,7 @@ def write_tokens(documents: DataFrame, folder: str, vocabulary: str, end: int =
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, encoder = TaskContext.get().partitionId(), Encoder(vocabulary)
+        part = TaskContext.get().partitionId()
         held: list[tuple] = []
         shard = 0
 
@@ -151,8 +231,8 @@ def write_tokens(documents: DataFrame, folder: str, vocabulary: str, end: int =
             held.clear()
             return pa.record_batch({"part": [part], "shard": [shard], "name": [name], "tokens": [len(tokens)]})
 
-        for block in blocks(batches):
-            ids, sizes = encoder.encode(block.column("text"))
+        for block in blocks(batches, size=BLOCK_BYTES):
+            ids, sizes = encoder(vocabulary).encode(block.column("text"))
             tokens = _with_end(ids, sizes, end)
             held.append((block.column("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy(), sizes + 1, tokens))
             if sum(len(x[2]) for x in held) >= SHARD_TOKENS:
