@@ -78,7 +78,7 @@ KINDS = {
         0.9, "iban|account|bank",
     ),
     "local_phone": Kind(
-        r"(?<![0-9+.)-])(?<![0-9+.)-] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])",
+        r"(?<![0-9+.()-])(?<![0-9+.)-] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])",
         "text RLIKE '[0-9][ .-][0-9]{4}'", "true", 0.4, "phone|tel|call|fax|mobile", always=False,
     ),
 }
