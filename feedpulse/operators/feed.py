@@ -59,3 +59,15 @@ def classify(lines: DataFrame, keep: list[str], payload: str = "payload") -> Dat
         J.json_int(j["limit"], "$.track").alias("track"),
     ]
     return parsed.select(*keep, F.inline(F.array(F.struct(*fields))))
+
+
+def deleted_posts(lines: DataFrame, payload: str = "payload") -> DataFrame:
+    """The posts that deletion notices name: post_id, each once.
+
+    A notice is one JSON object whose ``delete.status.id`` is a JSON integer.
+    """
+    prepare(lines.sparkSession)
+    notice = J.object_fields(F.col(payload), "`delete` VARIANT")
+    post_id = J.json_int(notice["delete"], "$.status.id").alias("post_id")
+    ids = lines.select(F.inline(F.array(F.struct(post_id))))
+    return ids.where(F.col("post_id").isNotNull()).distinct()

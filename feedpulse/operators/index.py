@@ -52,17 +52,20 @@ def stored_counts(docs: DataFrame, index_name: str = INDEX_NAME) -> DataFrame:
     a JSON integer or a digit string, ``lang`` a JSON string and
     ``window-start`` a JSON integer.
     """
+    return body_counts(docs.where(F.col("index_name") == index_name), ["doc_uid", "indexed_at"])
+
+
+def body_counts(docs: DataFrame, keep: list[str]) -> DataFrame:
+    """The ``keep`` columns with the count, lang and window_start_ms of every readable ``body``."""
     prepare(docs.sparkSession)
-    d = docs.where(F.col("index_name") == index_name).select(
-        "doc_uid", "indexed_at", J.parse_object(F.col("body")).alias("_v")
-    )
+    d = docs.select(*keep, J.parse_object(F.col("body")).alias("_v"))
     v = F.col("_v")
     rec = F.struct(
         J.digits_or_int(v, "$.count").alias("count"),
         J.json_string(v, "$.lang").alias("lang"),
         J.json_int(v, "$['window-start']").alias("window_start_ms"),
     )
-    d = d.select("doc_uid", "indexed_at", F.inline(F.array(rec)))
+    d = d.select(*keep, F.inline(F.array(rec)))
     return d.where(F.col("count").isNotNull() & F.col("lang").isNotNull() & F.col("window_start_ms").isNotNull())
 
 
@@ -83,6 +86,11 @@ def dedupe(stored: DataFrame) -> DataFrame:
     )
 
 
-def superseded(stored: DataFrame, kept: DataFrame) -> DataFrame:
-    """Documents to delete: every stored document that is not the kept one of its group."""
-    return stored.join(kept.select(F.col("keep_uid").alias("doc_uid")), "doc_uid", "left_anti")
+def superseded(stored: DataFrame) -> DataFrame:
+    """Documents to delete, each with the one kept for its language and window.
+
+    Columns: doc_uid, kept_uid, lang, window_start_ms.
+    """
+    kept = dedupe(stored).select("lang", "window_start_ms", F.col("keep_uid").alias("kept_uid"))
+    others = stored.join(kept, ["lang", "window_start_ms"]).where(F.col("doc_uid") != F.col("kept_uid"))
+    return others.select("doc_uid", "kept_uid", "lang", "window_start_ms")

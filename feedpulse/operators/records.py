@@ -173,6 +173,15 @@ def status() -> Column:
     )
 
 
+def reject_reason() -> Column:
+    """Why a decoded row cannot be used; NULL if it can."""
+    return (
+        F.when(~F.col("is_object"), F.lit("bad_json"))
+        .when(F.col("event_ms").isNull(), F.lit("bad_time"))
+        .when(F.col("has_lang") & ~F.col("has_text"), F.lit("no_text"))
+    )
+
+
 def decode_records(messages: DataFrame) -> DataFrame:
     """One row per record with its parse status and the fields the jobs use."""
     fields = ["event_ms", "post_id", "has_text", "has_lang", "user_lang", "user_id"]
@@ -198,12 +207,7 @@ def decode_rejects(messages: DataFrame) -> DataFrame:
     """
     tagged = located(messages)
     d = decode(tagged, ["event_ms", "has_text", "has_lang"], keep=["partition", "offset", "value", LOCATION])
-    reason = (
-        F.when(~F.col("is_object"), F.lit("bad_json"))
-        .when(F.col("event_ms").isNull(), F.lit("bad_time"))
-        .when(F.col("has_lang") & ~F.col("has_text"), F.lit("no_text"))
-    )
-    rejected = d.select("partition", "offset", reason.alias("reason"), "value", LOCATION).where(
+    rejected = d.select("partition", "offset", reject_reason().alias("reason"), "value", LOCATION).where(
         F.col("reason").isNotNull()
     )
     return first_copies(rejected, tagged)

@@ -90,21 +90,27 @@ def heavy_hitters(
     10-second pane, the six pane sketches of a window are merged with
     ``approx_top_k_combine``, and ``approx_top_k_estimate`` lists the window's
     most frequent words.  Estimates are within ``eps`` times the window's
-    tokens of the true counts.  Columns: window_start_ms, tokens, word, est.
+    tokens of the true counts.  The sketch names no word rarer than its error;
+    where it names too few, a few others of the window follow, estimated at 1.
+    Columns: window_start_ms, tokens, word, est.
     """
     max_items = max_items_for(eps)
+    part = F.pmod(F.xxhash64("word"), F.lit(candidates))
     pane = words.groupBy(window_start(F.col(ms), slide_ms).alias("_pane")).agg(
         F.count(F.lit(1)).alias("_tokens"),
         F.expr(f"approx_top_k_accumulate(word, {max_items})").alias("_sk"),
+        F.array_compact(F.array(*[F.min(F.when(part == k, F.col("word"))) for k in range(candidates)])).alias("_some"),
     )
     spread = pane.select(
-        F.explode(sliding_starts(F.col("_pane"), size_ms, slide_ms)).alias("window_start_ms"), "_tokens", "_sk"
+        F.explode(sliding_starts(F.col("_pane"), size_ms, slide_ms)).alias("window_start_ms"), "_tokens", "_sk", "_some"
     )
     merged = spread.groupBy("window_start_ms").agg(
         F.sum("_tokens").alias("tokens"),
         F.expr(f"approx_top_k_combine(_sk, {max_items})").alias("_sk"),
+        F.flatten(F.collect_list("_some")).alias("_some"),
     )
-    listed = merged.select(
-        "window_start_ms", "tokens", F.explode(F.expr(f"approx_top_k_estimate(_sk, {candidates})")).alias("_item")
-    )
+    merged = merged.withColumn("_top", F.expr(f"approx_top_k_estimate(_sk, {candidates})"))
+    rare = F.expr("transform(array_except(_some, transform(_top, x -> x.item)), w -> struct(w AS item, 1L AS count))")
+    items = F.when(F.size("_top") < candidates, F.concat("_top", rare)).otherwise(F.col("_top"))
+    listed = merged.select("window_start_ms", "tokens", F.explode(items).alias("_item"))
     return listed.select("window_start_ms", "tokens", F.col("_item.item").alias("word"), F.col("_item.count").alias("est"))

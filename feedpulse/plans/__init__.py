@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every batch job by name."""
-    from feedpulse.plans import approx, archive, counts, feed, index, offsets, topic, words
+    from feedpulse.plans import approx, archive, both_jobs, counts, feed, index, offsets, topic, words
 
     return {
         "approx_delay_percentiles": topic.approx_delay_percentiles,
@@ -19,12 +19,14 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "archive_bucket_sizes": archive.archive_bucket_sizes,
         "archive_by_arrival_minute": archive.archive_by_arrival_minute,
         "archive_english_posts": archive.archive_english_posts,
+        "archive_purge_deleted": archive.archive_purge_deleted,
         "archive_range_read": archive.archive_range_read,
         "archive_text_lines": archive.archive_text_lines,
         "consumer_lag": offsets.consumer_lag,
         "decode_records": topic.decode_records,
         "decode_rejects": topic.decode_rejects,
         "distinct_posts": topic.distinct_posts,
+        "end_to_end_job": both_jobs.end_to_end_job,
         "english_posts": topic.english_posts,
         "english_top_words": words.english_top_words,
         "event_delay_by_minute": topic.event_delay_by_minute,
@@ -36,6 +38,7 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "feed_rejects": feed.feed_rejects,
         "frequent_word_counts": words.frequent_word_counts,
         "index_bulk_requests": index.index_bulk_requests,
+        "index_cleanup": index.index_cleanup,
         "index_dedupe": index.index_dedupe,
         "index_language_counts": index.index_language_counts,
         "index_reconcile": index.index_reconcile,
@@ -50,6 +53,7 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "post_tokens": topic.post_tokens,
         "publish_top_words": words.publish_top_words,
         "replayed_batches": offsets.replayed_batches,
+        "reply_conversations": topic.reply_conversations,
         "resume_offsets": offsets.resume_offsets,
         "rising_words": words.rising_words,
         "top_hashtags": words.top_hashtags,

@@ -27,6 +27,20 @@ def language_counts_of(
     return tumbling_counts(recs, ["lang"], size_ms=size_ms).select("count", "lang", "window_start_ms")
 
 
+def streamed_against_batch(batch: DataFrame, streamed: DataFrame) -> DataFrame:
+    """Compare language counts of a stream with those of a batch over the same records.
+
+    Columns: lang, window_start_ms, batch_count, stream_count and missing, what
+    the stream left out.  A window that either side lacks counts zero there.
+    """
+    key = ["lang", "window_start_ms"]
+    sides = batch.select(*key, F.col("count").alias("b"), F.lit(0).cast("bigint").alias("s")).unionByName(
+        streamed.select(*key, F.lit(0).cast("bigint").alias("b"), F.col("count").alias("s"))
+    )
+    both = sides.groupBy(*key).agg(F.sum("b").alias("batch_count"), F.sum("s").alias("stream_count"))
+    return both.withColumn("missing", F.col("batch_count") - F.col("stream_count"))
+
+
 def language_counts(spark: SparkSession, base: str) -> DataFrame:
     """Records per user language in 10-second tumbling event-time windows."""
     prepare(spark)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators import feed as FD
 from feedpulse.operators import throughput as TP
-from feedpulse.session import prepare
+from feedpulse.session import prepare, stored
 from feedpulse.sources import tables
 
 
@@ -28,15 +28,16 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 
 def ingest_feed_to_topic(spark: SparkSession, base: str) -> DataFrame:
-    """The rows the ingest job publishes to the posts topic, payloads unchanged."""
+    """Publish the kept lines to the posts topic, payloads unchanged, and return what was published."""
     prepare(spark)
-    return kept_lines(tables.feed_lines(spark, base)).select("line_id", "conn_id", "seq", "value")
+    kept = kept_lines(tables.feed_lines(spark, base))
+    return stored(kept.select("line_id", "conn_id", "seq", "value"), "posts")
 
 
 def feed_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Feed lines quarantined because they cannot be parsed."""
+    """Write the feed lines that cannot be parsed to a quarantine table and return it."""
     prepare(spark)
-    return rejected_lines(tables.feed_lines(spark, base))
+    return stored(rejected_lines(tables.feed_lines(spark, base)), "feed-rejects")
 
 
 def ingest_throughput_report(spark: SparkSession, base: str, every: int = 5000) -> DataFrame:

@@ -7,14 +7,18 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators import index as IX
 from feedpulse.plans.counts import language_counts_of
-from feedpulse.session import prepare
+from feedpulse.session import prepare, scratch_folder, stored
+from feedpulse.sinks.index import read_index_files, write_index_files
 from feedpulse.sources import tables
 
 
 def index_language_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Language counts with the id and body of the index document for each."""
+    """Index one document per language count and return the index: doc_id, count, lang, window_start_ms, body."""
     prepare(spark)
-    return IX.index_documents(language_counts_of(tables.post_messages(spark, base)))
+    path = scratch_folder(spark, "index")
+    write_index_files(IX.index_documents(language_counts_of(tables.post_messages(spark, base))), path)
+    docs = IX.body_counts(read_index_files(spark, path), ["doc_id", "body"])
+    return docs.select("doc_id", "count", "lang", "window_start_ms", "body")
 
 
 def index_dedupe(spark: SparkSession, base: str) -> DataFrame:
@@ -23,6 +27,19 @@ def index_dedupe(spark: SparkSession, base: str) -> DataFrame:
     return IX.dedupe(IX.stored_counts(tables.index_docs(spark, base)))
 
 
+def clean_index(docs: DataFrame, path: str) -> DataFrame:
+    """Write the index to ``path`` without superseded documents and return those left out."""
+    deleted = stored(IX.superseded(IX.stored_counts(docs)), "index-deleted")
+    docs.join(deleted.select("doc_uid"), "doc_uid", "left_anti").write.parquet(path)
+    return deleted
+
+
+def index_cleanup(spark: SparkSession, base: str) -> DataFrame:
+    """Delete every document of the stats index that a later one for its language and window supersedes."""
+    prepare(spark)
+    return clean_index(tables.index_docs(spark, base), scratch_folder(spark, "index-cleaned"))
+
+
 def upsert_index_counts(spark: SparkSession, base: str) -> DataFrame:
     """The index after merging recomputed counts: one current document per language and window.
 
@@ -47,13 +64,13 @@ def upsert_index_counts(spark: SparkSession, base: str) -> DataFrame:
 def index_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Windows and languages whose stored count differs from the count recomputed from the topic."""
     prepare(spark)
-    stored = IX.dedupe(IX.stored_counts(tables.index_docs(spark, base))).select(
+    indexed = IX.dedupe(IX.stored_counts(tables.index_docs(spark, base))).select(
         "lang", "window_start_ms", F.col("count").alias("stored")
     )
     recomputed = language_counts_of(tables.post_messages(spark, base)).select(
         "lang", "window_start_ms", F.col("count").alias("recomputed")
     )
-    both = stored.join(recomputed, ["lang", "window_start_ms"], "full_outer")
+    both = indexed.join(recomputed, ["lang", "window_start_ms"], "full_outer")
     differs = ~F.col("stored").eqNullSafe(F.col("recomputed"))
     return both.where(differs).select(
         "lang",

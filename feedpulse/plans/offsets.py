@@ -10,6 +10,10 @@ from feedpulse.session import prepare
 from feedpulse.sources import tables
 
 
+# Offsets per block of the pending count: 2 to this power.
+BLOCK_BITS = 16
+
+
 def _commits(spark: SparkSession, base: str) -> DataFrame:
     return tables.stream_commits(spark, base).distinct()
 
@@ -43,16 +47,17 @@ def resume_offsets(spark: SparkSession, base: str) -> DataFrame:
         "last_batch_id",
         F.coalesce(F.col("last_batch_end"), F.col("first_offset")).alias("resume_offset"),
     )
-    offsets = _log_ends(spark, base)
-    # Pending records: a range join of each (query, partition) resume point
-    # with the partition's offsets, counted per pair.  The per-pair table is
-    # small (queries x partitions) and is joined on the partition key.
-    pending = (
-        per.join(offsets, "partition")
-        .where(F.col("offset") >= F.col("resume_offset"))
-        .groupBy("query_id", "partition")
-        .agg(F.count(F.lit(1)).alias("pending"))
-    )
+    # Offsets are counted per block.  Blocks after the resume point count whole;
+    # only the block it lies in is compared offset by offset, so no join gathers
+    # a partition's offsets in one task.
+    pair = ["query_id", "partition"]
+    offsets = _log_ends(spark, base).withColumn("block", F.shiftright("offset", BLOCK_BITS))
+    blocks = offsets.groupBy("partition", "block").agg(F.count(F.lit(1)).alias("n"))
+    points = per.withColumn("block", F.shiftright("resume_offset", BLOCK_BITS))
+    whole = points.withColumnRenamed("block", "first").join(blocks, "partition").where("block > first")
+    edge = points.join(offsets, ["partition", "block"]).where("offset >= resume_offset")
+    pending = whole.select(*pair, "n").union(edge.select(*pair, F.lit(1).cast("bigint")))
+    pending = pending.groupBy(*pair).agg(F.sum("n").alias("pending"))
     out = per.join(pending, ["query_id", "partition"], "left")
     return out.select(
         "query_id",

@@ -9,7 +9,8 @@ from feedpulse.functions.time import to_ms, utc_ntz_to_ms
 from feedpulse.operators import records
 from feedpulse.operators.lateness import WATERMARK_DELAY_MS, arrival_watermark
 from feedpulse.operators import throughput as TP
-from feedpulse.session import prepare
+from feedpulse.operators.components import components
+from feedpulse.session import prepare, stored
 from feedpulse.sources import tables
 
 
@@ -20,9 +21,9 @@ def decode_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def decode_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Records the analytics job cannot use, with the first reason."""
+    """Write the records the analytics job cannot use, with the first reason, to a quarantine table and return it."""
     prepare(spark)
-    return records.decode_rejects(tables.post_messages(spark, base))
+    return stored(records.decode_rejects(tables.post_messages(spark, base)), "topic-rejects")
 
 
 def typed_posts(spark: SparkSession, base: str) -> DataFrame:
@@ -44,6 +45,29 @@ def english_posts(spark: SparkSession, base: str) -> DataFrame:
     return posts.select("partition", "offset", "event_ms", "user_id", "value")
 
 
+def reply_conversations(spark: SparkSession, base: str) -> DataFrame:
+    """Group posts joined by replies: post_id, conversation_id (its smallest post), posts (how many it has).
+
+    A post is read from its first delivery.  Posts that answer the same missing
+    post are in one conversation.
+    """
+    prepare(spark)
+    d = records.decode(
+        tables.post_messages(spark, base), ["post_id", "has_text", "reply_to"], keep=["partition", "offset", "msg_ts"]
+    )
+    d = d.where(F.col("post_id").isNotNull() & F.col("has_text"))
+    first = F.min_by(F.struct("reply_to"), F.struct("msg_ts", "partition", "offset"))
+    posts = stored(d.groupBy("post_id").agg(first.alias("_f")).select("post_id", "_f.reply_to"), "replies")
+    groups = components(posts.where("reply_to IS NOT NULL").select(F.col("post_id").alias("a"), F.col("reply_to").alias("b")))
+    placed = posts.join(groups.withColumnRenamed("node", "post_id"), "post_id", "left").select(
+        "post_id", F.coalesce("component_id", "post_id").alias("component_id")
+    )
+    sizes = placed.groupBy("component_id").agg(
+        F.min("post_id").alias("conversation_id"), F.count(F.lit(1)).alias("posts")
+    )
+    return placed.join(sizes, "component_id").select("post_id", "conversation_id", "posts")
+
+
 def distinct_posts(spark: SparkSession, base: str) -> DataFrame:
     """One row per post id: deliveries and the first delivery (smallest msg_ts, partition, offset)."""
     prepare(spark)

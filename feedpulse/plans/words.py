@@ -22,7 +22,7 @@ from feedpulse.functions.render import json_message, text_message
 from feedpulse.functions.time import from_ms
 from feedpulse.operators import ranking, records
 from feedpulse.operators.windows import MINUTE_MS, TEN_SECONDS_MS, label_ms, sliding_counts
-from feedpulse.session import prepare
+from feedpulse.session import prepare, stored
 from feedpulse.sources import tables
 
 TOP_N = 10
@@ -98,11 +98,16 @@ def top_words_lists(spark: SparkSession, base: str) -> DataFrame:
     return lists.select(from_ms(F.col("label_ms")).alias("label"), "top")
 
 
+def text_messages_of(messages: DataFrame) -> DataFrame:
+    """The text message of every label's top words: label_ms, value."""
+    lists = lists_of(top_words_of(messages))
+    return lists.select("label_ms", text_message(from_ms(F.col("label_ms")), F.col("top")).alias("value"))
+
+
 def publish_top_words(spark: SparkSession, base: str) -> DataFrame:
-    """The text message published for every label: label_ms, value."""
+    """Publish the text message of every label and return what was published: label_ms, value."""
     prepare(spark)
-    lists = lists_of(top_words_of(tables.post_messages(spark, base)))
-    return lists.select("label_ms", text_message(from_ms(F.col("label_ms")), F.col("top")).alias("value"))
+    return stored(text_messages_of(tables.post_messages(spark, base)), "top-words")
 
 
 def top_words_messages_json(spark: SparkSession, base: str) -> DataFrame:

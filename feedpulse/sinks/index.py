@@ -27,7 +27,9 @@ def check_reply(reply: bytes) -> None:
         raise RuntimeError(f"{len(failed)} documents were not indexed, the first: {failed[:1]}")
 
 
-def _bulk_sender(endpoint: str, index: str, doc_type: str, batch_size: int):
+def _bulk_sender(endpoint: str, batch_size: int, request):
+    """Send the lines that ``request`` makes of each row, ``batch_size`` rows at a time."""
+
     def send(rows):
         def flush(lines):
             if not lines:
@@ -40,11 +42,9 @@ def _bulk_sender(endpoint: str, index: str, doc_type: str, batch_size: int):
                 check_reply(resp.read())
 
         lines: list[str] = []
-        for row in rows:
-            action = {"index": {"_index": index, "_type": doc_type, "_id": row["doc_id"]}}
-            lines.append(json.dumps(action, separators=(",", ":")))
-            lines.append(row["body"])
-            if len(lines) >= 2 * batch_size:
+        for k, row in enumerate(rows, 1):
+            lines += request(row)
+            if k % batch_size == 0:
                 flush(lines)
                 lines = []
         flush(lines)
@@ -52,6 +52,10 @@ def _bulk_sender(endpoint: str, index: str, doc_type: str, batch_size: int):
     return send
 
 
+def _action(kind: str, index: str, doc_type: str, doc_id: str) -> str:
+    return json.dumps({kind: {"_index": index, "_type": doc_type, "_id": doc_id}}, separators=(",", ":"))
+
+
 def write_index(
     docs: DataFrame,
     endpoint: str,
@@ -60,7 +64,26 @@ def write_index(
     batch_size: int = 500,
 ) -> None:
     """Index ``doc_id``/``body`` rows with bulk requests sent from the executors."""
-    docs.select("doc_id", "body").foreachPartition(_bulk_sender(endpoint, index, doc_type, batch_size))
+
+    def request(row):
+        return [_action("index", index, doc_type, row["doc_id"]), row["body"]]
+
+    docs.select("doc_id", "body").foreachPartition(_bulk_sender(endpoint, batch_size, request))
+
+
+def delete_documents(
+    docs: DataFrame,
+    endpoint: str,
+    index: str = INDEX_NAME,
+    doc_type: str = DOC_TYPE,
+    batch_size: int = 500,
+) -> None:
+    """Delete the documents named by ``doc_uid`` from the index; those already gone are passed over."""
+
+    def request(row):
+        return [_action("delete", index, doc_type, row["doc_uid"])]
+
+    docs.select("doc_uid").foreachPartition(_bulk_sender(endpoint, batch_size, request))
 
 
 def write_index_files(docs: DataFrame, path: str, batch_id: int = 0) -> None:

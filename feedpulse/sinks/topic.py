@@ -7,6 +7,8 @@ only shape the rows and set the options.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +26,11 @@ def write_topic(df: DataFrame, servers: str, topic: str, value: str = "value") -
     ).save()
 
 
+def write_topic_files(df: DataFrame, path: str, batch_id: int = 0) -> None:
+    """Publish to a folder of Parquet files, the stand-in for a topic; a batch written again replaces itself."""
+    df.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+
+
 def stream_topic(df: DataFrame, servers: str, topic: str, checkpoint: str, value: str = "value") -> StreamingQuery:
     """Publish a stream's ``value`` to ``topic``; delivery is at least once."""
     return (

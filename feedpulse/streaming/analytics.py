@@ -37,25 +37,27 @@ WATERMARK = "1 minute"
 AVAILABLE_NOW = {"availableNow": True}
 
 
-# What the decode stage keeps of every usable record; the message itself is
-# kept only for the language the archive stores.
+# What the decode stage keeps of every record; the message itself is kept only
+# for the language the archive stores and for rejects.
 DECODED_FIELDS = ["event_ms", "has_lang", "user_lang", "has_text", "text", "user_lang_string"]
 DECODED_SCHEMA = (
     "partition INT, offset BIGINT, msg_ts TIMESTAMP, value STRING, is_object BOOLEAN, event_ms BIGINT, "
-    "has_lang BOOLEAN, user_lang STRING, has_text BOOLEAN, text STRING, user_lang_string STRING"
+    "has_lang BOOLEAN, user_lang STRING, has_text BOOLEAN, text STRING, user_lang_string STRING, reason STRING"
 )
 
 
 def decode_topic(messages: DataFrame, lang: str = "en") -> DataFrame:
-    """Usable topic records with every field the three branches read; ``value`` only for ``lang`` records."""
-    d = records.usable(records.decode(messages, DECODED_FIELDS, keep=["partition", "offset", "msg_ts", "value"]))
-    return d.withColumn("value", F.when(F.col("user_lang_string") == F.lit(lang), F.col("value")))
+    """Topic records with every field the branches read; ``value`` only for ``lang`` records and rejects."""
+    d = records.decode(messages, DECODED_FIELDS, keep=["partition", "offset", "msg_ts", "value"])
+    d = d.withColumn("reason", records.reject_reason())
+    needed = (F.col("user_lang_string") == F.lit(lang)) | F.col("reason").isNotNull()
+    return d.withColumn("value", F.when(needed, F.col("value")))
 
 
 def _decoded(source: DataFrame, fields: list[str], keep: list[str]) -> DataFrame:
     """Usable decoded records from raw topic messages, or as they are when already decoded."""
     if "event_ms" in source.columns:
-        return source
+        return records.usable(source)
     return records.usable(records.decode(source, fields, keep=keep))
 
 
@@ -145,6 +147,14 @@ def start_archive(
     return archive.stream_minute_buckets(archive.with_bucket(d, clock), path, checkpoint, trigger=trigger)
 
 
+def start_rejects(decoded: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Quarantine the records of :func:`decode_topic` that cannot be used: partition, offset, reason, value."""
+    _session(decoded)
+    rejects = decoded.where(F.col("reason").isNotNull()).select("partition", "offset", "reason", "value")
+    writer = rejects.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return _query(writer, trigger, None).start(path)
+
+
 def start_language_counts(
     messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, name: str | None = None
 ) -> StreamingQuery:
@@ -203,8 +213,8 @@ def start_top_words(
     """Rank every batch of closed sliding windows and append the top lists and messages to ``path``.
 
     ``publish``, when given, also receives each batch's text messages as a
-    ``value`` column, e.g. :func:`feedpulse.sinks.topic.write_topic` bound to
-    the word-count topic.  A retried batch rewrites the same lists; readers
+    ``value`` column, and the batch id, to send them to the word-count topic.
+    A retried batch rewrites the same lists; readers
     keep one row per label.
     """
     _session(messages)
@@ -215,7 +225,7 @@ def start_top_words(
         try:
             lists.write.mode("append").parquet(path)
             if publish is not None:
-                publish(lists.select(F.col("message").alias("value")))
+                publish(lists.select(F.col("message").alias("value")), batch_id)
         finally:
             lists.unpersist()
 
@@ -255,7 +265,8 @@ def start_analytics_job(
     Each branch is its own query with its own checkpoint and watermark.
     Outputs go to ``out/archive``, ``out/index`` (unless ``index_endpoint``
     names a live index) and ``out/top_words``; ``publish_top_words`` also
-    receives the top-word messages, e.g. to send them to a topic.
+    receives the top-word messages, e.g. to send them to a topic.  Records that
+    cannot be used go to ``out/rejects`` with their reason.
 
     With an ``availableNow`` trigger the decode stage runs to completion
     before the branches start, so they see everything it decoded.
@@ -269,7 +280,9 @@ def start_analytics_job(
         if trigger.get("availableNow"):
             decoder.awaitTermination()
         source = read_decoded(messages.sparkSession, os.path.join(out, "decoded"))
+    rejects = source if decode_once else decode_topic(messages)
     return started + [
+        start_rejects(rejects, os.path.join(out, "rejects"), os.path.join(checkpoints, "rejects"), trigger),
         start_archive(source, os.path.join(out, "archive"), os.path.join(checkpoints, "archive"), trigger=trigger),
         start_index(
             source, os.path.join(out, "index"), os.path.join(checkpoints, "index"), trigger=trigger,

@@ -34,7 +34,7 @@ def observed_kept(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 def start_ingest(
     lines: DataFrame,
-    publish: Callable[[DataFrame], None],
+    publish: Callable[[DataFrame, int], None],
     rejects_path: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -42,21 +42,22 @@ def start_ingest(
 ) -> StreamingQuery:
     """Start the ingest query.
 
-    ``publish`` receives each batch's kept lines as a ``value`` column (for
-    example :func:`feedpulse.sinks.topic.write_topic` bound to a broker and
-    topic).  Rejects go to Parquet at ``rejects_path``, one folder for
-    each batch.  A batch retried after a failure publishes again (at least
-    once) and replaces its rejects.
+    ``publish`` receives each batch's kept lines, the payload as ``value``
+    beside the other ``keep`` columns, and the batch id.  Rejects go to Parquet
+    at ``rejects_path``, one folder for each batch.  A batch retried after a
+    failure replaces its rejects and is published again: a broker then holds
+    its lines twice, while :func:`feedpulse.sinks.topic.write_topic_files`
+    replaces them.
     """
+    keep = keep or KEEP
     classified = observed_kept(lines, keep)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            publish(batch.where("is_kept").select(F.col("payload").alias("value")))
-            rejects = batch.where(F.col("reason").isNotNull()).select(
-                *(keep or KEEP), "reason"
-            )
+            posts = batch.where("is_kept").select(*keep).withColumnRenamed("payload", "value")
+            publish(posts, batch_id)
+            rejects = batch.where(F.col("reason").isNotNull()).select(*keep, "reason")
             rejects.write.mode("overwrite").parquet(os.path.join(rejects_path, f"batch_id={batch_id}"))
         finally:
             batch.unpersist()

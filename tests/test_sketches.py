@@ -1,5 +1,7 @@
 """Approximate heavy hitters on a window larger than the sketch."""
 
+from feedpulse.operators import sketches
+
 
 def test_heavy_hitters_stay_within_bounds_when_the_sketch_is_full(spark):
     """Made-up window with 20,000 distinct words, more than the sketch tracks."""
@@ -7,8 +9,6 @@ def test_heavy_hitters_stay_within_bounds_when_the_sketch_is_full(spark):
 
     from pyspark.sql import functions as F
 
-    from feedpulse.operators import sketches
-
     rows = []
     for i in range(20_000):
         rows.append((1_000 + (i % 9_000), f"rare{i}"))
@@ -25,3 +25,10 @@ def test_heavy_hitters_stay_within_bounds_when_the_sketch_is_full(spark):
         assert abs(est[w] - exact[w]) <= eps * n
     for w, e in est.items():
         assert abs(e - exact[w]) <= eps * n
+
+
+def test_flat_windows_still_list_words(spark):
+    words = spark.range(20_000).selectExpr("concat('w', id) AS word", "5000L AS event_ms")
+    rows = sketches.heavy_hitters(words, 0.001, candidates=20).where("window_start_ms = 0").collect()
+    assert len({r.word for r in rows}) >= 10
+    assert all(abs(r.est - 1) <= 0.001 * r.tokens for r in rows)

@@ -110,7 +110,7 @@ def test_ingest_publishes_kept_lines_and_quarantines_rejects(spark):
     with open(os.path.join(feed_dir, "lines-1.txt"), "w") as f:
         f.write("\n".join(lines) + "\n")
 
-    def publish(df):
+    def publish(df, batch_id):
         df.write.mode("append").parquet(topic_out)
 
     q = start_ingest(read_feed(spark, feed_dir), publish, rejects, ckpt)
@@ -144,11 +144,13 @@ def test_analytics_job_decodes_once_and_fans_out(spark):
     out, ckpt, landing = folder(), folder(), folder()
     # Made-up posts: English, German, English, and a closing record far ahead.
     land(landing, topic_table([post(1, "a b"), post(2, "b", lang="de"), post(3, "c")]))
-    land(landing, topic_table([post(5_000, "late x")], first_offset=3))
+    land(landing, topic_table([post(5_000, "late x"), "junk"], first_offset=3))
     queries = analytics.start_analytics_job(read_topic_files(spark, landing), out, ckpt)
     for q in queries:
         q.awaitTermination()
-    assert len(queries) == 4
+    assert len(queries) == 5
+    rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
+    assert [(r.offset, r.reason, r.value) for r in rejects] == [(4, "bad_json", "junk")]
     arch = sorted(r["offset"] for r in archive.read_archive(spark, os.path.join(out, "archive")).collect())
     assert arch == [0, 2, 3]
     lists = {r["label_ms"] - T0: [(x["word"], x["count"]) for x in r["top"]] for r in spark.read.parquet(os.path.join(out, "top_words")).collect()}
