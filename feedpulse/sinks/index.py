@@ -27,8 +27,8 @@ def check_reply(reply: bytes) -> None:
         raise RuntimeError(f"{len(failed)} documents were not indexed, the first: {failed[:1]}")
 
 
-def _bulk_sender(endpoint: str, batch_size: int, request):
-    """Send the lines that ``request`` makes of each row, ``batch_size`` rows at a time."""
+def _bulk_sender(endpoint: str, index: str, doc_type: str, batch_size: int, kind: str = "index"):
+    """Send ``doc_id`` and ``body`` rows to be indexed, or ``doc_id`` rows to be deleted (``kind="delete"``)."""
 
     def send(rows):
         def flush(lines):
@@ -43,7 +43,10 @@ def _bulk_sender(endpoint: str, batch_size: int, request):
 
         lines: list[str] = []
         for k, row in enumerate(rows, 1):
-            lines += request(row)
+            action = {kind: {"_index": index, "_type": doc_type, "_id": row["doc_id"]}}
+            lines.append(json.dumps(action, separators=(",", ":")))
+            if kind == "index":
+                lines.append(row["body"])
             if k % batch_size == 0:
                 flush(lines)
                 lines = []
@@ -52,10 +55,6 @@ def _bulk_sender(endpoint: str, batch_size: int, request):
     return send
 
 
-def _action(kind: str, index: str, doc_type: str, doc_id: str) -> str:
-    return json.dumps({kind: {"_index": index, "_type": doc_type, "_id": doc_id}}, separators=(",", ":"))
-
-
 def write_index(
     docs: DataFrame,
     endpoint: str,
@@ -64,11 +63,7 @@ def write_index(
     batch_size: int = 500,
 ) -> None:
     """Index ``doc_id``/``body`` rows with bulk requests sent from the executors."""
-
-    def request(row):
-        return [_action("index", index, doc_type, row["doc_id"]), row["body"]]
-
-    docs.select("doc_id", "body").foreachPartition(_bulk_sender(endpoint, batch_size, request))
+    docs.select("doc_id", "body").foreachPartition(_bulk_sender(endpoint, index, doc_type, batch_size))
 
 
 def delete_documents(
@@ -79,11 +74,8 @@ def delete_documents(
     batch_size: int = 500,
 ) -> None:
     """Delete the documents named by ``doc_uid`` from the index; those already gone are passed over."""
-
-    def request(row):
-        return [_action("delete", index, doc_type, row["doc_uid"])]
-
-    docs.select("doc_uid").foreachPartition(_bulk_sender(endpoint, batch_size, request))
+    ids = docs.select(F.col("doc_uid").alias("doc_id"))
+    ids.foreachPartition(_bulk_sender(endpoint, index, doc_type, batch_size, "delete"))
 
 
 def write_index_files(docs: DataFrame, path: str, batch_id: int = 0) -> None:

@@ -47,6 +47,14 @@ def test_bulk_requests_carry_ids_and_bodies(spark, monkeypatch):
         assert body in {r["body"] for r in rows}
 
 
+def test_delete_requests_name_only_the_documents(monkeypatch):
+    captured = _Captured()
+    monkeypatch.setattr(sink_index.urllib.request, "urlopen", captured.urlopen)
+    sink_index._bulk_sender("http://index.invalid:9200", "post-stats", "stats", 2, "delete")([{"doc_id": x} for x in "abc"])
+    sent = [json.loads(line)["delete"]["_id"] for _, data in captured.requests for line in data.splitlines()]
+    assert len(captured.requests) == 2 and sent == ["a", "b", "c"]
+
+
 def test_index_file_stand_in_keeps_last_write_per_id(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     docs = IX.index_documents(language_counts_of(messages(spark, [post(1), post(2)])))
