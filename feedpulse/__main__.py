@@ -11,6 +11,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from feedpulse.plans import catalog
+from feedpulse.session import drop_intermediate
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -29,6 +30,7 @@ def main(argv: list[str] | None = None) -> None:
         parser.error("give the tables folder and the output path")
     spark = SparkSession.builder.appName(f"feedpulse-{args.job}").getOrCreate()
     jobs[args.job](spark, args.tables).write.mode("overwrite").format(args.format).save(args.out)
+    drop_intermediate(spark)
 
 
 if __name__ == "__main__":

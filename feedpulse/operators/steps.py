@@ -111,8 +111,12 @@ def with_watermark(posts: DataFrame, delay: str = "1 minute") -> DataFrame:
 
 
 def language_counts(posts: DataFrame, size: str = "10 seconds") -> DataFrame:
-    """Posts per language and tumbling window: count, lang, window_start_ms."""
-    counts = with_language(posts).groupBy(F.window("event_time", size), "lang").agg(F.count(F.lit(1)).alias("count"))
+    """Posts per language and tumbling window: count, lang, window_start_ms.
+
+    Posts that already have ``lang`` are counted by it.
+    """
+    posts = posts if "lang" in posts.columns else with_language(posts)
+    counts = posts.groupBy(F.window("event_time", size), "lang").agg(F.count(F.lit(1)).alias("count"))
     return counts.select("count", "lang", F.unix_millis("window.start").alias("window_start_ms"))
 
 

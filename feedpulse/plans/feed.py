@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.operators import feed as FD
 from feedpulse.operators import throughput as TP
-from feedpulse.session import prepare, stored
+from feedpulse.session import prepare, published, stored
 from feedpulse.sources import tables
 
 
@@ -31,13 +31,13 @@ def ingest_feed_to_topic(spark: SparkSession, base: str) -> DataFrame:
     """Publish the kept lines to the posts topic, payloads unchanged, and return what was published."""
     prepare(spark)
     kept = kept_lines(tables.feed_lines(spark, base))
-    return stored(kept.select("line_id", "conn_id", "seq", "value"), "posts")
+    return published(kept.select("line_id", "conn_id", "seq", "value"), "posts")
 
 
 def feed_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Write the feed lines that cannot be parsed to a quarantine table and return it."""
     prepare(spark)
-    return stored(rejected_lines(tables.feed_lines(spark, base)), "feed-rejects")
+    return published(rejected_lines(tables.feed_lines(spark, base)), "feed-rejects")
 
 
 def ingest_throughput_report(spark: SparkSession, base: str, every: int = 5000) -> DataFrame:
@@ -77,15 +77,15 @@ def feed_redeliveries(spark: SparkSession, base: str) -> DataFrame:
     """Payloads delivered more than once: deliveries, first line, distinct connections.
 
     Lines are first counted by a 64-bit hash of the payload, which moves only
-    a few bytes per line.  Only lines whose hash occurs twice or more are
-    then grouped by the payload itself, so the exact byte comparison touches
-    only the candidate copies and the full payloads of unique lines are never
-    shuffled for grouping.
+    a few bytes per line.  The hashes found twice or more are stored, so that
+    Spark knows their size and broadcasts them if it allows; payloads of unique
+    lines then stay where they are.  Only the others are grouped by the payload.
     """
     prepare(spark)
     lines = tables.feed_lines(spark, base).where(F.col("payload") != "")
     hashed = lines.select("line_id", "conn_id", "received_at", "payload", F.xxhash64("payload").alias("_h"))
     repeated = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_h")
+    repeated = stored(repeated, "repeated-payloads")
     candidates = hashed.join(repeated, "_h", "left_semi")
     groups = candidates.groupBy("payload").agg(
         F.count(F.lit(1)).alias("deliveries"),

@@ -22,9 +22,11 @@ def index_language_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def index_dedupe(spark: SparkSession, base: str) -> DataFrame:
-    """One kept document per language and window of the stats index, with copies and conflicts."""
+    """Write the stats index with one document per language and window; return those kept, with copies and conflicts."""
     prepare(spark)
-    return IX.dedupe(IX.stored_counts(tables.index_docs(spark, base)))
+    docs = tables.index_docs(spark, base)
+    clean_index(docs, scratch_folder(spark, "index-cleaned"))
+    return IX.dedupe(IX.stored_counts(docs))
 
 
 def clean_index(docs: DataFrame, path: str) -> DataFrame:
@@ -40,15 +42,13 @@ def index_cleanup(spark: SparkSession, base: str) -> DataFrame:
     return clean_index(tables.index_docs(spark, base), scratch_folder(spark, "index-cleaned"))
 
 
-def upsert_index_counts(spark: SparkSession, base: str) -> DataFrame:
-    """The index after merging recomputed counts: one current document per language and window.
+def merged_counts(docs: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per language and window of the index or the new counts: the new count if there is one, else the latest.
 
-    New counts win; otherwise the latest stored document is kept.  ``replaced``
-    counts the stored documents each row supersedes.
+    ``source`` is ``new`` or ``kept``; ``replaced`` counts the stored documents
+    that the row supersedes.
     """
-    prepare(spark)
-    kept = IX.dedupe(IX.stored_counts(tables.index_docs(spark, base)))
-    new = language_counts_of(tables.post_messages(spark, base))
+    kept = IX.dedupe(IX.stored_counts(docs))
     joined = new.alias("n").join(kept.alias("k"), ["lang", "window_start_ms"], "full_outer")
     is_new = F.col("n.count").isNotNull()
     copies = F.coalesce(F.col("k.copies"), F.lit(0))
@@ -61,6 +61,20 @@ def upsert_index_counts(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def merge_index(docs: DataFrame, new: DataFrame, path: str) -> DataFrame:
+    """Write the merged index to ``path``, one document id per language and window, and return the merged counts."""
+    merged = stored(merged_counts(docs, new), "index-merged")
+    write_index_files(IX.index_documents(merged), path)
+    return merged
+
+
+def upsert_index_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Merge the counts of the topic into the stats index and return what it then holds."""
+    prepare(spark)
+    new = language_counts_of(tables.post_messages(spark, base))
+    return merge_index(tables.index_docs(spark, base), new, scratch_folder(spark, "index"))
+
+
 def index_reconcile(spark: SparkSession, base: str) -> DataFrame:
     """Windows and languages whose stored count differs from the count recomputed from the topic."""
     prepare(spark)

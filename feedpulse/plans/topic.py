@@ -10,7 +10,7 @@ from feedpulse.operators import records
 from feedpulse.operators.lateness import WATERMARK_DELAY_MS, arrival_watermark
 from feedpulse.operators import throughput as TP
 from feedpulse.operators.components import components
-from feedpulse.session import prepare, stored
+from feedpulse.session import prepare, published, stored
 from feedpulse.sources import tables
 
 
@@ -23,7 +23,7 @@ def decode_records(spark: SparkSession, base: str) -> DataFrame:
 def decode_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Write the records the analytics job cannot use, with the first reason, to a quarantine table and return it."""
     prepare(spark)
-    return stored(records.decode_rejects(tables.post_messages(spark, base)), "topic-rejects")
+    return published(records.decode_rejects(tables.post_messages(spark, base)), "topic-rejects")
 
 
 def typed_posts(spark: SparkSession, base: str) -> DataFrame:
@@ -69,24 +69,29 @@ def reply_conversations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_posts(spark: SparkSession, base: str) -> DataFrame:
-    """One row per post id: deliveries and the first delivery (smallest msg_ts, partition, offset)."""
+    """One row per post id: deliveries and the first delivery (smallest msg_ts, partition, offset).
+
+    Most posts are delivered once.  Only those delivered again are stored and
+    joined to the messages, which stay where they were read if that set is small.
+    """
     prepare(spark)
     msgs = tables.post_messages(spark, base)
     d = records.decode(msgs, ["post_id", "has_text"], keep=["partition", "offset", "msg_ts"])
-    d = d.where(F.col("post_id").isNotNull() & F.col("has_text"))
-    d = records.distinct_records(d.select("partition", "offset", "msg_ts", "post_id"))
+    is_post = F.col("post_id").isNotNull() & F.col("has_text")
+    d = records.distinct_records(d.where(is_post).select("partition", "offset", "msg_ts", "post_id"))
     first = F.struct("msg_ts", "partition", "offset")
     per_post = d.groupBy("post_id").agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.min_by(F.struct("partition", "offset"), first).alias("_first"),
     )
-    per_post = per_post.select("post_id", "deliveries", "_first.partition", "_first.offset")
-    # The first delivery's message: join back on the record key, one copy per record.
+    again = stored(per_post.where("deliveries > 1"), "deliveries")
     tagged = records.located(msgs)
-    values = records.first_copies(tagged.select("partition", "offset", "value", records.LOCATION), tagged)
-    return per_post.join(values, ["partition", "offset"]).select(
-        "post_id", "deliveries", "partition", "offset", "value"
-    )
+    posts = records.decode(tagged, ["post_id", "has_text"], keep=["partition", "offset", "value", records.LOCATION])
+    posts = posts.where(is_post).select("post_id", "partition", "offset", "value", records.LOCATION)
+    posts = records.first_copies(posts, tagged).join(again.withColumnRenamed("_first", "_kept"), "post_id", "left")
+    is_first = F.col("_kept").isNull() | (F.struct("partition", "offset") == F.col("_kept"))
+    deliveries = F.coalesce("deliveries", F.lit(1).cast("bigint")).alias("deliveries")
+    return posts.where(is_first).select("post_id", deliveries, "partition", "offset", "value")
 
 
 def usable_times(messages: DataFrame) -> DataFrame:

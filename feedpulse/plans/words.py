@@ -22,7 +22,7 @@ from feedpulse.functions.render import json_message, text_message
 from feedpulse.functions.time import from_ms
 from feedpulse.operators import ranking, records
 from feedpulse.operators.windows import MINUTE_MS, TEN_SECONDS_MS, label_ms, sliding_counts
-from feedpulse.session import prepare, stored
+from feedpulse.session import prepare, published
 from feedpulse.sources import tables
 
 TOP_N = 10
@@ -107,7 +107,7 @@ def text_messages_of(messages: DataFrame) -> DataFrame:
 def publish_top_words(spark: SparkSession, base: str) -> DataFrame:
     """Publish the text message of every label and return what was published: label_ms, value."""
     prepare(spark)
-    return stored(text_messages_of(tables.post_messages(spark, base)), "top-words")
+    return published(text_messages_of(tables.post_messages(spark, base)), "top-words")
 
 
 def top_words_messages_json(spark: SparkSession, base: str) -> DataFrame:

@@ -70,13 +70,36 @@ def materialize(df, name: str):
     return stored(df, name)
 
 
-def stored(df, name: str):
-    """Write ``df`` to a fresh shared folder and read it back, so that Spark plans with its real size."""
-    path = scratch_folder(df.sparkSession, name)
+def published(df, name: str, path: str | None = None):
+    """Write ``df`` to a fresh shared folder, where it stays, and read it back."""
+    path = path or scratch_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Folders of intermediate results that this process wrote and has not dropped yet.
+_intermediate: list[str] = []
+
+
+def stored(df, name: str):
+    """Write the intermediate result ``df`` and read it back, so that Spark plans with its real size."""
+    path = scratch_folder(df.sparkSession, name)
+    _intermediate.append(path)
+    return published(df, name, path)
+
+
+def drop_intermediate(spark: SparkSession) -> None:
+    """Delete the intermediate results that :func:`stored` wrote in this process.
+
+    DataFrames that read them can't be used any more, so call it once the
+    results of all jobs are written.
+    """
+    context = spark.sparkContext
+    while _intermediate:
+        path = context._jvm.org.apache.hadoop.fs.Path(_intermediate.pop())
+        path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+
+
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

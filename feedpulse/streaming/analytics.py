@@ -23,13 +23,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedpulse.functions.time import from_ms, to_ms
+from feedpulse.functions.time import from_ms
 from feedpulse.operators import index as IX
-from feedpulse.operators import ranking, records
-from feedpulse.operators.windows import MINUTE_MS, TEN_SECONDS_MS, label_ms
+from feedpulse.operators import records, steps
 from feedpulse.functions.render import json_message, text_message
 from feedpulse.plans.words import TOP_N, lists_of
-from feedpulse.functions.text import split_words
 from feedpulse.sinks import archive
 from feedpulse.session import prepare_streaming
 
@@ -69,8 +67,7 @@ def stamped(messages: DataFrame, fields: list[str], keep: list[str] | None = Non
     """
     keep = keep or ["partition", "offset"]
     d = _decoded(messages, ["event_ms", *fields], keep)
-    d = d.withColumn("event_time", from_ms(F.col("event_ms")))
-    return d.withWatermark("event_time", delay)
+    return steps.with_watermark(d.withColumn("event_time", from_ms(F.col("event_ms"))), delay)
 
 
 def _after_watermark(cond) -> F.Column:
@@ -81,21 +78,14 @@ def _after_watermark(cond) -> F.Column:
 def language_count_stream(messages: DataFrame, delay: str = WATERMARK) -> DataFrame:
     """Closed 10-second windows per language: count, lang, window_start_ms."""
     d = stamped(messages, ["has_lang", "user_lang"], delay=delay).where(_after_watermark(F.col("has_lang")))
-    counts = d.groupBy(F.window("event_time", "10 seconds"), F.col("user_lang").alias("lang")).agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return counts.select("count", "lang", to_ms(F.col("window.start")).alias("window_start_ms"))
+    return steps.language_counts(d.select("event_time", F.col("user_lang").alias("lang")))
 
 
 def word_count_stream(messages: DataFrame, delay: str = WATERMARK) -> DataFrame:
     """Closed sliding windows per word: window_start_ms, word, count."""
     d = stamped(messages, ["has_lang", "has_text", "text"], delay=delay)
     d = d.where(_after_watermark(F.col("has_lang") & F.col("has_text")))
-    words = d.select("event_time", F.explode(split_words(F.col("text"))).alias("word"))
-    counts = words.groupBy(F.window("event_time", "60 seconds", "10 seconds"), "word").agg(
-        F.count(F.lit(1)).alias("count")
-    )
-    return counts.select(to_ms(F.col("window.start")).alias("window_start_ms"), "word", "count")
+    return steps.word_counts(steps.tokenize(d.select("event_time", "text")))
 
 
 def rank_closed_windows(counts: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -104,9 +94,7 @@ def rank_closed_windows(counts: DataFrame, n: int = TOP_N) -> DataFrame:
     One watermark governs the query, so all rows of a window close in the
     same micro-batch and ranking a batch ranks whole windows.
     """
-    labelled = counts.withColumn("label_ms", label_ms(F.col("window_start_ms"), MINUTE_MS, TEN_SECONDS_MS))
-    ranked = ranking.top_n(labelled, ["label_ms"], [F.desc("count"), F.asc("word")], n)
-    lists = lists_of(ranked)
+    lists = lists_of(steps.top_words(steps.rewindow(counts), n))
     return lists.select(
         "label_ms",
         "top",

@@ -1,5 +1,6 @@
 """The command-line entry point runs a job and writes its result."""
 
+import os
 import tempfile
 
 from conftest import data_dir
@@ -14,3 +15,11 @@ def test_cli_writes_the_job_result(spark, capsys):
     assert written == {tuple(r) for r in counts.language_counts(spark, data_dir("sf0.001")).collect()}
     main(["--list"])
     assert set(capsys.readouterr().out.split()) == set(catalog())
+
+
+def test_cli_leaves_no_intermediate_results(spark):
+    scratch, out = spark.conf.get("spark.checkpoint.dir"), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    before = set(os.listdir(scratch))
+    main(["distinct_posts", data_dir("sf0.001"), out])
+    assert set(os.listdir(scratch)) <= before
+    assert spark.read.parquet(out).count() > 0

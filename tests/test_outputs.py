@@ -6,6 +6,10 @@ import os
 from feedpulse.operators import index as IX
 from feedpulse.plans import archive, both_jobs, counts, feed, index, topic
 from feedpulse.sinks.archive import read_archive
+from feedpulse.sinks.index import read_index_files
+from feedpulse.sinks.topic import write_topic_files
+from feedpulse.sources.streams import read_feed
+from feedpulse.streaming.ingest import start_ingest
 from conftest import data_dir
 from helpers import T0, land, post, topic_table
 
@@ -44,6 +48,39 @@ def test_cleaned_index_has_nothing_left_to_delete(spark, tmp_path):
     assert index.clean_index(cleaned, str(tmp_path / "b")).count() == 0
 
 
+def test_merged_index_holds_one_document_for_each_count(spark, tmp_path):
+    docs = spark.read.parquet(os.path.join(data_dir("sf0.001"), "index_docs.parquet"))
+    new = spark.createDataFrame([(5, "en", 0), (6, "xx", 10_000)], "count bigint, lang string, window_start_ms bigint")
+    merged = {(r.lang, r.window_start_ms): r["count"] for r in index.merge_index(docs, new, str(tmp_path / "index")).collect()}
+    written = IX.body_counts(read_index_files(spark, str(tmp_path / "index")), ["doc_id"]).collect()
+    assert merged["en", 0] == 5 and merged["xx", 10_000] == 6
+    assert len(written) == len({r.doc_id for r in written}) == len(merged)
+    assert {(r.lang, r.window_start_ms): r["count"] for r in written} == merged
+
+
+def test_topic_without_english_posts_gives_an_empty_archive(spark, tmp_path):
+    base = tables_of(tmp_path, [post(1, lang="de"), "junk"])
+    assert archive.archive_english_posts(spark, base).collect() == []
+    assert archive.archive_text_lines(spark, base).collect() == []
+    assert archive.archive_range_read(spark, base).collect() == []
+
+
+def test_message_with_line_breaks_stays_one_archived_line(spark, tmp_path):
+    value = post(1, "a\nb").replace(", ", ",\n")
+    rows = archive.archive_text_lines(spark, tables_of(tmp_path, [value])).collect()
+    assert [tuple(r) for r in rows] == [("2024-01-01-00-00", value)]
+
+
+def test_repeated_ingest_batch_replaces_its_outputs(spark, tmp_path):
+    lines, posts, rejects = (str(tmp_path / name) for name in ("lines", "posts", "rejects"))
+    spark.createDataFrame([(post(1),), ("junk",)], "value string").coalesce(1).write.text(lines)
+    for run in ("first", "again"):
+        publish = lambda df, batch_id: write_topic_files(df, posts, batch_id)
+        start_ingest(read_feed(spark, lines), publish, rejects, str(tmp_path / run)).awaitTermination()
+        assert [r.value for r in spark.read.parquet(posts).collect()] == [post(1)]
+        assert [(r.payload, r.reason) for r in spark.read.parquet(rejects).collect()] == [("junk", "bad_json")]
+
+
 def test_conversations_follow_replies_in_both_directions(spark, tmp_path):
     links = {1: None, 2: 1, 3: 2, 5: 99, 6: 99, 7: 7, 8: 9, 9: 8, 10: "1"}
     values = [post(i, id=i, in_reply_to_status_id=to) for i, to in links.items()]

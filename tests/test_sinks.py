@@ -2,11 +2,13 @@
 
 import json
 import tempfile
+from types import SimpleNamespace
 
 from feedpulse.operators import index as IX
 from feedpulse.plans.counts import language_counts_of
 from feedpulse.sinks import index as sink_index
 from feedpulse.sinks import topic as sink_topic
+from feedpulse.sources.streams import read_topic
 from helpers import messages, post
 
 
@@ -69,3 +71,43 @@ def test_topic_messages_are_utf8_values(spark):
     row = sink_topic.as_messages(df).first()
     assert bytes(row["value"]) == "héllo".encode("utf-8")
 
+
+
+class _Connector:
+    """Stands in for Spark's reader and writers and keeps the options it is given."""
+
+    def __init__(self, rows=None):
+        self.options, self.rows = {}, rows
+
+    def format(self, name):
+        return self.option("format", name)
+
+    def option(self, key, value):
+        self.options[key] = value
+        return self
+
+    def load(self):
+        return self.rows
+
+    save = start = load
+
+
+def test_topic_is_read_from_the_earliest_offset(spark):
+    schema = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    rows = spark.createDataFrame([(None, "é".encode(), "posts", 3, 7, None, 0)], schema)
+    connector = _Connector(rows)
+    read = read_topic(SimpleNamespace(readStream=connector), "broker:9092", "posts")
+    assert connector.options == {
+        "format": "kafka", "kafka.bootstrap.servers": "broker:9092", "subscribe": "posts", "startingOffsets": "earliest",
+    }
+    assert read.first().asDict() == {"topic": "posts", "partition": 3, "offset": 7, "msg_ts": None, "msg_key": None, "value": "é"}
+
+
+def test_topic_writers_name_broker_topic_and_checkpoint(spark):
+    connector = _Connector()
+    df = SimpleNamespace(select=lambda *columns: SimpleNamespace(write=connector, writeStream=connector))
+    sink_topic.write_topic(df, "broker:9092", "words")
+    expected = {"format": "kafka", "kafka.bootstrap.servers": "broker:9092", "topic": "words"}
+    assert connector.options == expected
+    sink_topic.stream_topic(df, "broker:9092", "words", "/checkpoints/words")
+    assert connector.options == {**expected, "checkpointLocation": "/checkpoints/words"}
