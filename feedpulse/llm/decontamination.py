@@ -12,8 +12,8 @@ at least ``n + 1 - q * (e + 1)`` of the piece's q-grams, on diagonals at most
 2. bands of diagonals, overlapping by half, with enough q-grams of one piece;
 3. alignment of the piece within its band.
 
-Texts are compared as bytes, with A-Z lower-cased and every white-space byte as a
-space.  Benchmarks are sent to the tasks in sets of at most ``SET_BYTES`` of
+Texts are compared as the bytes of their case-folded form, with every white-space
+byte as a space.  Benchmarks are sent to the tasks in sets of at most ``SET_BYTES`` of
 text; a larger one is worked off in several passes.
 
 Null texts and null items hold nothing; items under ``SHORTEST`` bytes are left
@@ -22,8 +22,10 @@ out, since they occur by chance.  Repeated documents and items are each found.
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,13 +41,35 @@ EDITS = 0.05
 SET_BYTES = 8 << 20
 _WIDTH = 48
 _MAP_BITS = 22
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
-_FOLD[9:14] = 32
+_SPACED = np.arange(256, dtype=np.uint8)
+_SPACED[9:14] = 32
+
+
+def _caseless(text: bytes) -> bytes:
+    """The case-folded text; the Turkish dotted and dotless i count as i, since their capitals mix with those of i."""
+    if text.isascii():
+        return text.lower()
+    chars = text.decode(errors="surrogateescape").replace("İ", "i").replace("ı", "i")
+    return chars.casefold().encode(errors="surrogateescape")
 
 
 def _folded(text: str) -> np.ndarray:
-    return _FOLD[np.frombuffer(text.encode(), np.uint8)]
+    return _SPACED[np.frombuffer(_caseless(text.encode()), np.uint8)]
+
+
+def _folded_buffer(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The folded texts back to back and each text's bounds."""
+    texts = [_caseless(data[a:b].tobytes()) for a, b in pairwise(bounds)]
+    return _SPACED[np.frombuffer(b"".join(texts), np.uint8)], np.cumsum([0, *map(len, texts)])
+
+
+def _unfolded(text: bytes, at: int) -> int:
+    """The place in the text of byte ``at`` of its folded form, which may be longer or shorter."""
+    if text.isascii():
+        return at
+    chars = text.decode(errors="surrogateescape")
+    start = bisect_right(range(len(chars) + 1), at, key=lambda k: len(_caseless(chars[:k].encode(errors="surrogateescape")))) - 1
+    return len(chars[:start].encode(errors="surrogateescape"))
 
 
 def _cells(grams: np.ndarray) -> np.ndarray:
@@ -173,9 +197,10 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in blocks(batches):
                 data, bounds = text_buffer(block.column("text"))
-                rows = list(matches(_FOLD[data], bounds, shared.value))
+                rows = list(matches(*_folded_buffer(data, bounds), shared.value))
                 if rows:
                     text, item, at, edits = zip(*rows, strict=True)
+                    at = [_unfolded(data[bounds[k] : bounds[k + 1]].tobytes(), a) for k, a in zip(text, at, strict=True)]
                     yield pa.record_batch({"doc_id": block.column("doc_id").take(pa.array(text)), "item_id": item, "at": at, "edits": pa.array(edits, pa.int32())})
 
         return texts.mapInArrow(find, schema)
