@@ -8,7 +8,7 @@ By the q-gram lemma, a region within ``e`` edits of a piece of length ``n`` has
 at least ``n + 1 - q * (e + 1)`` of the piece's q-grams, on diagonals at most
 ``e`` apart.  Texts are scanned in three steps, each on what the last one left:
 
-1. windows with enough q-grams of any piece;
+1. windows as long as a match, with enough q-grams of any piece;
 2. bands of diagonals, overlapping by half, with enough q-grams of one piece;
 3. alignment of the piece within its band.
 
@@ -39,7 +39,6 @@ PIECE = 100
 SHORTEST = 48
 EDITS = 0.05
 SET_BYTES = 8 << 20
-_WIDTH = 48
 _MAP_BITS = 22
 _SPACED = np.arange(256, dtype=np.uint8)
 _SPACED[9:14] = 32
@@ -124,15 +123,18 @@ def distance_within(piece: np.ndarray, text: np.ndarray, start: int, edits: int)
     return int(row.min())
 
 
-def _dense(hits: np.ndarray) -> np.ndarray:
-    """Hits in a window with as many as a region with few edits must have."""
-    need = _WIDTH - Q + 1 - Q * int(np.ceil(EDITS * _WIDTH))
+def _regions(hits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Hits in any window that is as long as a match of one of these sizes and has as many hits as it must."""
     total = np.concatenate([[0], np.cumsum(hits, dtype=np.int32)])
-    span = min(_WIDTH - Q + 1, len(hits))
-    full = np.flatnonzero(total[span:] - total[:-span] >= min(need, span))
     cover = np.zeros(len(hits) + 1, np.int32)
-    np.add.at(cover, full, 1)
-    np.add.at(cover, full + span, -1)
+    allowed = (EDITS * sizes).astype(int)
+    for edits in np.unique(allowed):
+        own = sizes[allowed == edits]
+        need = own.min() + 1 - Q * (edits + 1)
+        span = min(own.max() + edits - Q + 1, len(hits))
+        full = np.flatnonzero(total[span:] - total[:-span] >= need)
+        np.add.at(cover, full, 1)
+        np.add.at(cover, full + span, -1)
     return np.flatnonzero(hits & (np.cumsum(cover[:-1]) > 0))
 
 
@@ -141,14 +143,14 @@ def matches(data: np.ndarray, bounds: np.ndarray, pieces: Pieces) -> Iterator[tu
     if len(data) < Q or not len(pieces.grams):
         return
     grams = load8(data)[: len(data) - Q + 1]
-    at = _dense(pieces.seen[_cells(grams)])
+    sizes = np.array([len(p) for p in pieces.pieces])
+    at = _regions(pieces.seen[_cells(grams)], sizes)
     low, high = (np.searchsorted(pieces.grams, grams[at], side) for side in ("left", "right"))
     index, _ = ragged(low, high - low)
     at = np.repeat(at, high - low)
     owner = np.searchsorted(bounds, at, "right") - 1
     piece, diagonal = pieces.piece[index], at - pieces.place[index]
     edits = np.array([pieces.edits(k) for k in range(len(pieces.pieces))])
-    sizes = np.array([len(p) for p in pieces.pieces])
     found: set = set()
     # Bands are twice the edits wide and overlap by half, so one holds every match.
     half = np.maximum(edits, 1)[piece]
