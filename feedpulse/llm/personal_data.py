@@ -2,10 +2,10 @@ r"""Finding personal data.
 
 Regular expressions propose spans of each kind, leftmost first and without
 overlap.  Validators confirm them: the parts of an address are at most 255, a
-card number passes the Luhn check, an account number passes mod 97.  A proposed
-span that fails is dropped; nothing inside it is tried again.  Words near a span
-adjust its score.  Kinds with a firm format are kept at any score, others only
-from ``LEAST_SCORE``.
+card number passes the Luhn check, an account number has the length of its
+country and passes mod 97.  A proposed span that fails is dropped; nothing inside
+it is tried again.  Words near a span adjust its score.  Kinds with a firm format
+are kept at any score, others only from ``LEAST_SCORE``.
 
 Positions are code points, the end exclusive.  Null texts have no spans.
 
@@ -50,6 +50,21 @@ _MOD_97 = (
     " (a, c) -> if(c BETWEEN '0' AND '9', a * 10 + try_cast(c AS int), a * 100 + ascii(c) - 55) % 97) = 1"
 )
 
+#: The length of an account number by its country code.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban(length: int, countries: str) -> str:
+    groups, rest = divmod(length - 4, 4)
+    return f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]{{4}}){{{groups}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+
 KINDS = {
     "email": Kind(
         r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
@@ -72,9 +87,9 @@ KINDS = {
         "contains(text, '+')", f"length({_DIGITS}) BETWEEN 9 AND 15", 0.7, "phone|tel|call|fax|mobile",
     ),
     "iban": Kind(
-        r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
+        f"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9])(?:{'|'.join(_iban(*x) for x in _IBAN_LENGTHS.items())})(?![A-Za-z0-9])",
         "text RLIKE '[A-Z]{2}[0-9]{2}'",
-        f"CASE WHEN length({_COMPACT}) BETWEEN 15 AND 34 THEN {_MOD_97} ELSE false END",
+        _MOD_97,
         0.9, "iban|account|bank",
     ),
     "local_phone": Kind(
