@@ -1,6 +1,7 @@
 """Finding licence notices in documents.
 
-A paragraph is a line of text.  A logistic regression on pairs of neighbouring
+A paragraph is a line of text, or the part of several lines over which a notice is
+wrapped.  A logistic regression on pairs of neighbouring
 words gives each paragraph a probability for every licence family and for
 ``unknown``.  It is trained when the scan is built, on the notices below with
 words left out, and its scores are scaled on held-out variants, so that the
@@ -9,7 +10,8 @@ most of the word pairs of one of its notices; other paragraphs that the model
 takes for a licence are reported as ``unknown``.
 
 The weights of a few hundred word pairs are broadcast and joined to the pairs of
-all paragraphs; nothing but DataFrame operations runs on the texts.
+all texts; nothing but DataFrame operations runs on the texts.  Wrapped notices are
+sought among the pairs that are left, in stretches of a notice's length.
 
 Null and empty texts have no paragraph.  Repeated documents are reported once for
 each paragraph.
@@ -24,6 +26,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedpulse.session import materialize
+
 #: Short notices of common licences, by family.
 NOTICES = {
     "MIT": (
@@ -81,6 +85,8 @@ CLASSES = (*NOTICES, UNKNOWN, NONE)
 #: The share of a notice's word pairs that confirms its family.
 CONFIRMED = 0.6
 LEAST = 0.5
+#: The words over which a notice may extend, as a multiple of its own.
+ROOM = 1.25
 
 
 def word_pairs(text: str) -> set[str]:
@@ -123,32 +129,64 @@ def train(seed: int = 5, variants: int = 12, rounds: int = 600) -> tuple[list[st
     return pairs, weights * scale, bias * scale
 
 
+def _wrapped(hits: DataFrame, notices: list[tuple[str, set[str], int]]) -> DataFrame:
+    """Stretches over several lines with most word pairs of a notice: doc_id, line, last line, and the first and last pair's place."""
+    room = F.get(F.array(*[F.lit(int(ROOM * words) + 1) for _, _, words in notices]), F.col("notice"))
+    need = F.get(F.array(*[F.lit(CONFIRMED * len(pairs)) for _, pairs, _ in notices]), F.col("notice"))
+    parts = hits.select("doc_id", "at", "line", "last", "pair", F.posexplode("parts").alias("notice", "part")).where("part > 0")
+    # Bins are twice as long as a notice and overlap by half, so one holds all of it.
+    binned = parts.withColumn("room", room).withColumn("bin", F.explode(F.expr("array(at div room, at div room - 1)")))
+    near = binned.groupBy("doc_id", "notice", "room", "bin").agg(F.collect_set(F.struct("at", "line", "last", "pair")).alias("h"))
+    near = near.where(F.size(F.array_distinct("h.pair")) >= need)
+    # Of the stretches with most pairs the last one begins where the notice does.
+    stretches = F.expr("transform(h, x -> struct(x.at AS at, x.line AS line, filter(h, y -> y.at >= x.at AND y.at < x.at + room) AS own))")
+    best = near.select("notice", "doc_id", stretches.alias("s")).select(
+        "notice", "doc_id",
+        F.expr("array_max(transform(s, x -> struct(size(array_distinct(x.own.pair)) AS n, x.at AS at, x.line AS line, array_max(x.own.last) AS last, array_max(x.own.at) AS to)))").alias("b"),
+    )
+    return best.where((F.col("b.n") >= need) & F.expr("b.last > b.line")).select("doc_id", "b.line", "b.last", F.col("b.at").alias("from"), "b.to").distinct()
+
+
 def find_licences(documents: DataFrame) -> DataFrame:
-    """One row for each licence paragraph: doc_id, line (from 0), family, probability and similarity to a notice."""
+    """One row for each licence paragraph: doc_id, its first line (from 0), family, probability and similarity to a notice."""
     spark = documents.sparkSession
     pairs, weights, bias = train()
-    notices = [(family, word_pairs(t)) for family, texts in NOTICES.items() for t in texts]
-    known = [(p, [float(w) for w in ws], [1.0 / len(n) if p in n else 0.0 for _, n in notices]) for p, ws in zip(pairs, weights, strict=True)]
+    notices = [(family, word_pairs(t), len(re.findall("[a-z0-9]+", t.lower()))) for family, texts in NOTICES.items() for t in texts]
+    known = [(p, [float(w) for w in ws], [1.0 / len(n) if p in n else 0.0 for _, n, _ in notices]) for p, ws in zip(pairs, weights, strict=True)]
     table = F.broadcast(spark.createDataFrame(known, "pair string, weights array<double>, parts array<double>"))
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "paragraph"))
-    words = lines.select("doc_id", "line", F.array_remove(F.split(F.lower("paragraph"), "[^a-z0-9]+"), "").alias("words"))
-    found = words.where("size(words) > 1").select(
-        "doc_id", "line",
-        F.explode(F.array_distinct(F.expr("transform(sequence(0, size(words) - 2), i -> concat(words[i], ' ', words[i + 1]))"))).alias("pair"),
-    )
+    words = documents.select("doc_id", F.expr(
+        "flatten(transform(split(lower(text), '\\n'), (l, i) -> transform(array_remove(split(l, '[^a-z0-9]+'), ''), w -> struct(w AS word, i AS line))))"
+    ).alias("words"))
+    found = words.where("size(words) > 1").select("doc_id", F.posexplode(F.expr(
+        "transform(sequence(0, size(words) - 2), i -> struct(concat(words[i].word, ' ', words[i + 1].word) AS pair, words[i].line AS line, words[i + 1].line AS last))"
+    )).alias("at", "p")).select("doc_id", "at", "p.*")
+    hits = materialize(found.join(table.select("pair"), "pair"), "licence_pairs").join(table, "pair")
+    spans = _wrapped(hits, notices).withColumnRenamed("doc_id", "_doc")
+    inside = hits.drop("line", "last").join(spans, F.col("doc_id").eqNullSafe(F.col("_doc")) & F.expr("at BETWEEN from AND to"))
+    single = hits.where("line = last").withColumns({"from": F.lit(-1), "to": F.lit(-1)})
+    place = ["doc_id", "line", "last", "from", "to"]
+    columns = [*place, "pair", "weights", "parts"]
     sums = [F.sum(F.col("weights")[k]).alias(f"w{k}") for k in range(len(CLASSES))]
     sums += [F.sum(F.col("parts")[k]).alias(f"p{k}") for k in range(len(notices))]
-    scored = found.join(table, "pair").groupBy("doc_id", "line").agg(*sums)
+    scored = single.select(columns).union(inside.select(columns)).dropDuplicates([*place, "pair"]).groupBy(place).agg(*sums)
     scores = F.array(*[F.col(f"w{k}") + float(bias[k]) for k in range(len(CLASSES))])
-    like = {f: F.greatest(F.lit(0.0), *[F.col(f"p{k}") for k, (g, _) in enumerate(notices) if g == f]) for f in NOTICES}
-    judged = scored.select("doc_id", "line", scores.alias("scores"), F.array(*like.values(), F.lit(0.0), F.lit(0.0)).alias("like"))
+    like = {f: F.greatest(F.lit(0.0), *[F.col(f"p{k}") for k, (g, _, _) in enumerate(notices) if g == f]) for f in NOTICES}
+    judged = scored.select(*place, scores.alias("scores"), F.array(*like.values(), F.lit(0.0), F.lit(0.0)).alias("like"))
     best = judged.select(
-        "doc_id", "line", "like",
+        *place, "like",
         F.expr("array_position(scores, array_max(scores)) - 1").cast("int").alias("best"),
         F.expr("1 / aggregate(scores, 0D, (s, x) -> s + exp(x - array_max(scores)))").alias("probability"),
     )
     sure = (F.col("probability") >= LEAST) & (F.get("like", F.col("best")) >= CONFIRMED)
     family = F.when(sure, F.get(F.array(*map(F.lit, CLASSES)), F.col("best"))).otherwise(UNKNOWN)
-    return best.where(F.col("best") != CLASSES.index(NONE)).select(
-        "doc_id", "line", family.alias("family"), "probability", F.least(F.get("like", F.col("best")), F.lit(1.0)).alias("similarity")
+    rows = best.where(F.col("best") != CLASSES.index(NONE)).select(
+        *place, family.alias("family"), "probability", F.least(F.get("like", F.col("best")), F.lit(1.0)).alias("similarity")
+    ).where(f"line = last OR family <> '{UNKNOWN}'")
+    # A notice is reported once, where it is most similar and if possible on one line; its lines are not unknown then.
+    rank = F.struct(F.round("similarity", 6).alias("similarity"), F.expr("line = last").alias("whole"), "from", "to")
+    ranked = rows.groupBy("doc_id").agg(F.collect_list(F.struct("line", "last", "family", "probability", "similarity", rank.alias("rank"))).alias("r"))
+    kept = F.expr(
+        f"filter(r, a -> NOT exists(r, b -> b.line <= a.last AND b.last >= a.line AND b.family <> '{UNKNOWN}'"
+        f" AND (a.family = '{UNKNOWN}' OR a.family = b.family AND b.rank > a.rank)))"
     )
+    return ranked.select("doc_id", F.explode(kept).alias("a")).select("doc_id", "a.line", "a.family", "a.probability", "a.similarity")
