@@ -1,17 +1,20 @@
 """The corpus operators applied to the stored tables, one function for each job.
 
 Every function takes the session and the folder of the tables ``documents``,
-``labels``, ``benchmark`` and ``pages``, and reads its tables whole.
+``labels``, ``benchmark``, ``pages`` and ``embeddings``, and reads its tables whole.
 """
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.llm import (
     decontamination,
     licences,
+    merkle,
     mixing,
     personal_data,
     quality_classifier,
@@ -19,9 +22,11 @@ from feedpulse.llm import (
     simhash,
     substring_dedup,
     token_files,
+    toxicity,
     url_filter,
+    vector_codes,
 )
-from feedpulse.session import materialize, prepare
+from feedpulse.session import materialize, prepare, stored
 from feedpulse.sources.tables import documents, read_table
 
 
@@ -80,3 +85,43 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, and by which rule."""
     return url_filter.judge(read_table(prepare(spark), base, "pages"))
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """How toxic each document is, by a model that learns from four fifths of the labels.
+
+    Documents whose id has a CRC-32 divisible by 5 are held out from training.
+    """
+    docs, labels = documents(prepare(spark), base), read_table(spark, base, "labels")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scored = toxicity.score(docs, toxicity.train(docs, labels.where(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "sentences")
+
+
+def embedding_codes(spark: SparkSession, base: str) -> DataFrame:
+    """The code and error of each embedding, the error of all embeddings with its label, and a hash of the codebooks."""
+    codes, books = vector_codes.compress(read_table(prepare(spark), base, "embeddings"), "embedding", "vec_id", "label")
+    errors = stored(codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")), "errors")
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def documents_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Each document's leaf and proof in a Merkle manifest, and a check that the proofs reveal changed rows.
+
+    For the check, one is added to ``n_chars`` of the documents whose id has a CRC-32
+    divisible by 7.
+    """
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    more = (F.col("n_chars").cast("decimal(20,0)") + 1).alias("n_chars")
+    altered = merkle.leaf_hash([more if c == "n_chars" else F.col(c) for c in columns])
+    altered = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, altered)
+    proved = merkle.manifest(documents(prepare(spark), base), columns, "lang", "doc_id", kept=altered)
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["before"], step["after"])), "")
+    folded = proved.withColumn("folded_root", merkle.fold(F.coalesce("kept", "leaf"), F.col("proof")))
+    return folded.select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(siblings.cast("binary"), 256).alias("proof_sha256"),
+        "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"),
+    )

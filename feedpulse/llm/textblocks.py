@@ -53,11 +53,14 @@ def load8(data: np.ndarray) -> np.ndarray:
 
 
 class Words:
-    """The words of a block of texts: byte bounds, 64-bit hashes, and each text's first word."""
+    """The words of a block of texts: byte bounds, 64-bit hashes, and each text's first word.
 
-    def __init__(self, texts: pa.Array):
+    ``inside`` tells for each byte whether it may be part of a word.
+    """
+
+    def __init__(self, texts: pa.Array, inside: np.ndarray = _IS_WORD):
         self.data, bounds = text_buffer(texts)
-        word = _IS_WORD[self.data]
+        word = inside[self.data]
         edge = np.zeros(len(word) + 1, bool)
         edge[bounds] = True
         before, after = np.zeros(len(word), bool), np.zeros(len(word), bool)
