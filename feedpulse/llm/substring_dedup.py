@@ -12,29 +12,31 @@ a window is searched only in its own shard.
    marked in a bitmap of fixed size (``FILTER_BITS``).  A corpus that outgrows
    the bitmap sends more windows to the shards; the result stays the same.
 2. Neighbouring windows with the same marked anchor travel together as one
-   segment of words, at most one copy per block of documents.  Windows of very
-   frequent anchors travel one by one under a hash of the whole window, so a
-   passage with many different continuations is spread over all shards.
+   segment of text.  A task sends each segment once, whatever the number of its
+   copies; for further copies only their ids follow.  Windows of very frequent
+   anchors travel one by one under a hash of the whole window, so a passage with
+   many different continuations is spread over all shards.
 3. Each shard sorts its segments, builds an FM-index over their words (a wavelet
    matrix of the Burrows-Wheeler transform) and streams the segments through it
    by backward search.  The matches of each window give its smallest document id.
 4. The answers are joined to the documents that hold the segment.
 
-Words are compared by 32-bit codes within a shard, next to a 60-bit anchor and a
-64-bit segment hash, so different windows are taken as equal with a chance that
-is negligible for any one corpus.
+Words are compared by 64-bit hashes, which are one to one for words of up to eight
+bytes, next to a 60-bit anchor and a 64-bit segment hash.  Different windows are
+taken as equal with a chance that is negligible for any one corpus.
 
-Null texts count as empty.  Rows without an id are left out.  Repeated rows with
-one id do not make each other's words repeated.
+Null texts count as empty.  Rows without an id keep all their words and make no
+others repeated.  Rows with one id don't make each other's words repeated, whether
+their texts are equal or not; each keeps what is left of its own text.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,8 +48,8 @@ ANCHOR = 5
 FILTER_BITS = 27
 #: An anchor in more documents than this is split by whole windows.
 FREQUENT = 10_000
-#: Words in one FM-index.
-INDEX_WORDS = 1 << 20
+#: Text in one FM-index.
+INDEX_BYTES = 8 << 20
 _PAGE_BITS = 16
 _TIE = np.uint64(15)
 
@@ -160,23 +162,35 @@ def _segments(words: Words, window: int, marks: AnchorFilter):
 
 
 def _emit_segments(batches: Iterator[pa.RecordBatch], window: int, marks) -> Iterator[pa.RecordBatch]:
-    """One row for each different segment of a block of documents, with its smallest and largest document id."""
+    """One row for each different segment of a block of documents, with its smallest and largest document id.
+
+    The text comes with the first row of a segment only.
+    """
+    sent = np.zeros(0, np.uint64)
     for block in blocks(batches):
         words = Words(block.column("text"))
-        start, _, key, content, h, index, bounds = _segments(words, window, marks.value)
+        start, count, key, content, *_ = _segments(words, window, marks.value)
         ids = block.column("doc_id").to_numpy()[words.owners()[start]]
         order = np.lexsort((ids, content))
-        new = np.ones(len(order), bool)
-        new[1:] = content[order][1:] != content[order][:-1]
-        least, last = order[new], order[np.append(np.flatnonzero(new)[1:], len(order)) - 1] if len(order) else order
-        sizes = np.diff(bounds)[least]
-        chosen, cuts = ragged(bounds[least], sizes)
-        codes = (h[index[chosen]] >> np.uint64(32)).astype("<u4")
-        texts = pa.Array.from_buffers(
-            pa.binary(), len(least), [None, pa.py_buffer((cuts * 4).astype(np.int32)), pa.py_buffer(codes)]
+        first = _changes(content[order])
+        least, last = order[first], order[np.append(first[1:], len(order)) - 1]
+        new = ~np.isin(content[least], sent)
+        sent = np.concatenate([sent, content[least][new]])
+        low = words.starts[start[least]]
+        size = np.where(new, words.ends[start[least] + count[least] + window - 2] - low, 0)
+        index, cuts = ragged(low, size)
+        text = pa.Array.from_buffers(
+            pa.string(), len(least), [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(words.data[index])]
         )
         columns = {"key": key[least].view(np.int64), "content": content[least].view(np.int64), "least": ids[least], "most": ids[last]}
-        yield pa.record_batch({**columns, "words": texts})
+        yield pa.record_batch({**columns, "words": text})
+
+
+def _changes(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins."""
+    new = np.ones(len(values), bool)
+    new[1:] = values[1:] != values[:-1]
+    return np.flatnonzero(new)
 
 
 def _ranks(*parts: np.ndarray) -> np.ndarray:
@@ -198,7 +212,7 @@ class SegmentIndex:
         sizes = np.diff(bounds)
         self.starts = bounds[:-1] + np.arange(len(sizes))
         self.text = np.zeros(len(codes) + len(sizes), np.int64)
-        self.text[np.arange(len(codes)) + np.repeat(np.arange(len(sizes)), sizes)] = _ranks(codes.astype(np.int64)) + 1
+        self.text[np.arange(len(codes)) + np.repeat(np.arange(len(sizes)), sizes)] = _ranks(codes) + 1
         rank, self.ranks = self.text, {}
         for depth in (1, 2, 4, 8):
             self.ranks[depth] = rank
@@ -259,45 +273,55 @@ class SegmentIndex:
         return np.minimum.reduceat(np.append(self.documents, np.iinfo(np.int64).max), cuts)[::2][back]
 
 
+def _merged(shard: pa.Table) -> pa.Table:
+    """One row for each segment, with its text and its smallest and largest document id."""
+    key, content, least, most = (shard.column(c).to_numpy() for c in ("key", "content", "least", "most"))
+    size = pc.binary_length(shard.column("words")).to_numpy()
+    order = np.lexsort((-size, content, key))
+    first = _changes(content[order])
+    merged = shard.take(pa.array(order[first]))
+    for name, values, smallest in (("least", least, np.minimum), ("most", most, np.maximum)):
+        merged = merged.set_column(merged.schema.get_field_index(name), name, pa.array(smallest.reduceat(values[order], first)))
+    return merged
+
+
 def _search(shard: pa.Table, window: int) -> pa.RecordBatch:
     """The smallest document of each window, for segments with a window that an earlier document holds."""
+    shard = _merged(shard)
     content, least, most = (shard.column(c).to_numpy() for c in ("content", "least", "most"))
-    order = np.lexsort((least, content))
-    new = np.ones(len(order), bool)
-    new[1:] = content[order][1:] != content[order][:-1]
-    first, chosen = np.flatnonzero(new), order[new]
-    largest = np.maximum.reduceat(most[order], first)
-    words = shard.column("words").combine_chunks().take(pa.array(chosen))
-    bounds = np.frombuffer(words.buffers()[1], np.int32)[words.offset : words.offset + len(words) + 1].astype(np.int64)
-    codes = np.frombuffer(words.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].view("<u4")
-    bounds = (bounds - bounds[0]) // 4
-    windows = np.diff(bounds) - window + 1
-    found = SegmentIndex(codes, bounds, least[chosen]).smallest_documents(windows, window)
+    words = Words(shard.column("words").combine_chunks())
+    windows = np.diff(words.first) - window + 1
+    found = SegmentIndex(words.hashes(), words.first, least).smallest_documents(windows, window)
     starts = np.concatenate([[0], np.cumsum(windows)])
-    useful = np.flatnonzero(np.minimum.reduceat(found, starts[:-1]) < largest)
+    useful = np.flatnonzero(np.minimum.reduceat(found, starts[:-1]) < most)
     index, cuts = ragged(starts[useful], windows[useful])
     holders = pa.ListArray.from_arrays(pa.array(cuts.astype(np.int32)), pa.array(found[index]))
-    return pa.record_batch({"content": content[chosen][useful], "holders": holders})
+    return pa.record_batch({"content": content[useful], "holders": holders})
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by key; an index holds whole keys and about ``INDEX_WORDS`` words."""
-    held: list[pa.RecordBatch] = []
-    size = 0
+    """Rows come sorted by key; an index holds whole keys and about ``INDEX_BYTES`` of text.
+
+    Copies of a segment are merged as they come, so a key with many of them needs
+    no more memory than its different segments.
+    """
+    held: list[pa.Table] = []
+    size, limit = 0, INDEX_BYTES
     for batch in batches:
-        held.append(batch)
-        size += batch.column("words").nbytes // 4
-        if size < INDEX_WORDS:
+        held.append(pa.Table.from_batches([batch]))
+        size += batch.nbytes
+        if size < limit:
             continue
-        table = pa.Table.from_batches(held)
+        table = pa.concat_tables(held)
         keys = table.column("key").to_numpy()
         whole = int(np.searchsorted(keys, keys[-1]))
         if whole:
             yield _search(table.slice(0, whole), window)
-            held = table.slice(whole).combine_chunks().to_batches()
-            size = sum(b.column("words").slice(0).nbytes // 4 for b in held)
+        table = _merged(table.slice(whole))
+        held, size = [table], table.nbytes
+        limit = max(INDEX_BYTES, 2 * size)
     if held:
-        yield _search(pa.Table.from_batches(held), window)
+        yield _search(pa.concat_tables(held), window)
 
 
 def _emit_places(batches: Iterator[pa.RecordBatch], window: int, marks) -> Iterator[pa.RecordBatch]:
@@ -310,31 +334,36 @@ def _emit_places(batches: Iterator[pa.RecordBatch], window: int, marks) -> Itera
             {
                 "content": content.view(np.int64),
                 "doc_id": block.column("doc_id").to_numpy()[owner],
+                "text_hash": block.column("text_hash").to_numpy()[owner],
                 "at": (start - words.first[owner]).astype(np.int32),
             }
         )
 
 
+def _texts(documents: DataFrame) -> DataFrame:
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash"))
+
+
 def repeated_windows(documents: DataFrame, window: int = WINDOW, frequent: int = FREQUENT) -> DataFrame:
-    """For each document with repeated windows: doc_id, and ``windows``, the first word of each (from 0)."""
+    """For each document with repeated windows: doc_id, text_hash, and ``windows``, the first word of each (from 0)."""
     if not ANCHOR < window <= SegmentIndex.DEPTH:
         raise ValueError(f"a window has {ANCHOR + 1} to {SegmentIndex.DEPTH} words")
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+    texts = _texts(documents).where("doc_id IS NOT NULL")
     marks = documents.sparkSession.sparkContext.broadcast(anchor_filter(texts, window, frequent))
-    segments = texts.mapInArrow(
-        lambda batches: _emit_segments(batches, window, marks), "key long, content long, least long, most long, words binary"
+    segments = texts.select("doc_id", "text").mapInArrow(
+        lambda batches: _emit_segments(batches, window, marks), "key long, content long, least long, most long, words string"
     )
     answers = (
         segments.repartition("key")
         .sortWithinPartitions("key")
         .mapInArrow(lambda batches: _search_shards(batches, window), "content long, holders array<long>")
     )
-    places = texts.mapInArrow(lambda batches: _emit_places(batches, window, marks), "content long, doc_id long, at int")
+    places = texts.mapInArrow(lambda batches: _emit_places(batches, window, marks), "content long, doc_id long, text_hash long, at int")
     return (
         places.join(answers, "content")
-        .select("doc_id", F.expr("filter(transform(holders, (d, i) -> if(d < doc_id, at + i, null)), x -> x IS NOT NULL)").alias("w"))
+        .select("doc_id", "text_hash", F.expr("filter(transform(holders, (d, i) -> if(d < doc_id, at + i, null)), x -> x IS NOT NULL)").alias("w"))
         .where("size(w) > 0")
-        .groupBy("doc_id")
+        .groupBy("doc_id", "text_hash")
         .agg(F.flatten(F.collect_list("w")).alias("windows"))
     )
 
@@ -360,9 +389,11 @@ _CUT = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.i
 
 def without_repeats(documents: DataFrame, window: int = WINDOW, frequent: int = FREQUENT) -> DataFrame:
     """Each document without its repeated words: doc_id, n_words, n_removed, kept_text (words joined by one space)."""
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL")
+    texts = _texts(documents)
     found = repeated_windows(documents, window, frequent)
-    return texts.join(found, "doc_id", "left").mapInArrow(
+    joined = texts.where("doc_id IS NOT NULL").join(found, ["doc_id", "text_hash"], "left")
+    unnamed = texts.where("doc_id IS NULL").withColumn("windows", F.lit(None).cast("array<int>"))
+    return joined.unionByName(unnamed).mapInArrow(
         lambda batches: _cut(batches, window), "doc_id long, n_words long, n_removed long, kept_text string"
     )
 

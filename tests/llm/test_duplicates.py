@@ -1,7 +1,9 @@
 """Repeated passages and near-duplicates against brute force."""
 
 import hashlib
+import types
 
+import pyarrow as pa
 import xxhash
 
 from corpora import documents, rng
@@ -39,6 +41,40 @@ def test_repeated_words_are_cut(documents, rng):
         assert {r.doc_id: (r.n_words, r.n_removed, r.kept_sha256) for r in cut.collect()} == cut_by_hand(texts)
 
 
+def test_words_that_differ_slightly_are_not_equal(documents):
+    """Running numbers in a template; 1234458 and 1234567 share half of their 64-bit hash."""
+    numbers = [1234458, 1234567, *range(900000, 900400)]
+    texts = {i: f"this is line number {n} of a long file with many equal lines in it" for i, n in enumerate(numbers)}
+    cut = substring_dedup.without_repeats(documents(texts)).collect()
+    assert len(cut) == len(texts) and not any(r.n_removed for r in cut)
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    a, b = (" ".join(f"{x}{k}" for k in range(20)) for x in "ab")
+    rows = [(1, a), (2, a + " " + b), (2, b), (2, b), (None, a), (None, b), (3, b)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    cut = sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in substring_dedup.without_repeats(docs).collect())
+    assert cut == [(0, 20, 0), (0, 20, 0), (1, 20, 0), (2, 20, 0), (2, 20, 0), (2, 40, 20), (3, 20, 20)]
+
+
+def test_copies_merge_while_a_shard_is_read(rng, monkeypatch):
+    """Small indexes that fill up within a key give the same answers as one index."""
+    marks = types.SimpleNamespace(value=substring_dedup.AnchorFilter({}))
+    marks.value.repeated[:] = 255
+    texts = [t for t in passages(rng).values() if t] * 3
+    tasks = [pa.record_batch({"doc_id": list(range(k, len(texts), 5)), "text": texts[k::5]}) for k in range(5)]
+    rows = pa.Table.from_batches([b for task in tasks for b in substring_dedup._emit_segments(iter([task, task]), 13, marks)])
+    rows = rows.sort_by("key").combine_chunks()
+
+    def answers():
+        found = substring_dedup._search_shards(iter(rows.to_batches(max_chunksize=9)), 13)
+        return sorted((c, h) for b in found for c, h in zip(b.column("content").to_pylist(), b.column("holders").to_pylist(), strict=True))
+
+    whole = answers()
+    monkeypatch.setattr(substring_dedup, "INDEX_BYTES", 900)
+    assert whole and answers() == whole
+
+
 def fingerprint_by_hand(text):
     words = (text or "").encode().lower().split()
     runs = [b" ".join(words[k : k + 3]) for k in range(len(words) - 2)] or [b" ".join(words)] * bool(words)
