@@ -19,7 +19,9 @@ a window is searched only in its own shard.
 3. Each shard sorts its segments, builds an FM-index over their words (a wavelet
    matrix of the Burrows-Wheeler transform) and streams the segments through it
    by backward search.  The matches of each window give its smallest document id.
-4. The answers are joined to the documents that hold the segment.
+4. The answers are joined to the documents that hold the segment.  Documents with
+   repeated windows are marked in a bitmap likewise, and only their texts are
+   shuffled to be cut.
 
 Words are compared by 64-bit hashes, which are one to one for words of up to eight
 bytes, next to a 60-bit anchor and a 64-bit segment hash.  Different windows are
@@ -42,6 +44,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.textblocks import Words, blocks, mixed, ragged, run_hashes
 from feedpulse.llm.wavelet import WaveletMatrix
+from feedpulse.session import stored
 
 WINDOW = 13
 ANCHOR = 5
@@ -106,8 +109,8 @@ def _pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"page": [page], "bits": [np.packbits(bits).tobytes()]})
 
 
-class AnchorFilter:
-    """Which anchors may be repeated, and which may be frequent; both bitmaps have a fixed size."""
+class HashFilter:
+    """Which hashes may be repeated, and which may be frequent; both bitmaps have a fixed size."""
 
     def __init__(self, pages: dict[int, bytes]):
         size = 1 << FILTER_BITS >> 3
@@ -124,7 +127,14 @@ class AnchorFilter:
         return bits[cells >> 3] >> (7 - (cells & 7)).astype(np.uint8) & 1 == 1
 
 
-def anchor_filter(texts: DataFrame, window: int = WINDOW, frequent: int = FREQUENT) -> AnchorFilter:
+def hash_filter(hashes: DataFrame) -> HashFilter:
+    """Mark stored or computed hashes: a long, and whether it is frequent."""
+    marks = hashes.toDF("anchor", "frequent").withColumn("page", F.shiftrightunsigned("anchor", 64 - FILTER_BITS + _PAGE_BITS))
+    pages = marks.repartition("page").drop("page").mapInArrow(_pages, "page long, bits binary")
+    return HashFilter({row.page: bytes(row.bits) for row in pages.toLocalIterator()})
+
+
+def anchor_filter(texts: DataFrame, window: int = WINDOW, frequent: int = FREQUENT) -> HashFilter:
     counted = (
         texts.select("text")
         .mapInArrow(lambda batches: _count_anchors(batches, window), "anchor long, documents long")
@@ -132,16 +142,10 @@ def anchor_filter(texts: DataFrame, window: int = WINDOW, frequent: int = FREQUE
         .agg(F.sum("documents").alias("documents"))
         .where("documents > 1")
     )
-    marks = counted.select(
-        "anchor",
-        (F.col("documents") > frequent).alias("frequent"),
-        F.shiftrightunsigned("anchor", 64 - FILTER_BITS + _PAGE_BITS).alias("page"),
-    )
-    pages = marks.repartition("page").drop("page").mapInArrow(_pages, "page long, bits binary")
-    return AnchorFilter({row.page: bytes(row.bits) for row in pages.toLocalIterator()})
+    return hash_filter(counted.select("anchor", F.col("documents") > frequent))
 
 
-def _segments(words: Words, window: int, marks: AnchorFilter):
+def _segments(words: Words, window: int, marks: HashFilter):
     """Runs of windows that may be repeated: first word, number of windows, shard key, content hash, word hashes."""
     h, at, anchors = _windows(words, window)
     may = marks.marked(marks.repeated, anchors)
@@ -341,7 +345,7 @@ def _emit_places(batches: Iterator[pa.RecordBatch], window: int, marks) -> Itera
 
 
 def _texts(documents: DataFrame) -> DataFrame:
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("text").alias("text_hash"))
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.xxhash64("doc_id", "text").alias("text_hash"))
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW, frequent: int = FREQUENT) -> DataFrame:
@@ -368,10 +372,20 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, frequent: int =
     )
 
 
+def _marked(batches: Iterator[pa.RecordBatch], marks, wanted: bool) -> Iterator[pa.RecordBatch]:
+    """The rows that may have repeated windows, or the others."""
+    for batch in batches:
+        may = HashFilter.marked(marks.value.repeated, batch.column("text_hash").to_numpy().view(np.uint64))
+        may &= batch.column("doc_id").is_valid().to_numpy(zero_copy_only=False)
+        yield batch.filter(pa.array(may == wanted))
+
+
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The words of each text outside of its repeated windows; without a column of windows it has none."""
     for batch in batches:
         rows = []
-        for doc_id, text, windows in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text", "windows")), strict=True):
+        repeated = batch.column("windows").to_pylist() if "windows" in batch.schema.names else [None] * batch.num_rows
+        for doc_id, text, windows in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), repeated, strict=True):
             words = (text or "").encode().split()
             gone = np.zeros(len(words) + 1, np.int64)
             if windows:
@@ -390,12 +404,12 @@ _CUT = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.i
 def without_repeats(documents: DataFrame, window: int = WINDOW, frequent: int = FREQUENT) -> DataFrame:
     """Each document without its repeated words: doc_id, n_words, n_removed, kept_text (words joined by one space)."""
     texts = _texts(documents)
-    found = repeated_windows(documents, window, frequent)
-    joined = texts.where("doc_id IS NOT NULL").join(found, ["doc_id", "text_hash"], "left")
-    unnamed = texts.where("doc_id IS NULL").withColumn("windows", F.lit(None).cast("array<int>"))
-    return joined.unionByName(unnamed).mapInArrow(
-        lambda batches: _cut(batches, window), "doc_id long, n_words long, n_removed long, kept_text string"
-    )
+    found = stored(repeated_windows(documents, window, frequent), "repeats")
+    marks = documents.sparkSession.sparkContext.broadcast(hash_filter(found.select("text_hash", F.lit(False))))
+    some = texts.mapInArrow(lambda batches: _marked(batches, marks, True), texts.schema).join(found, ["doc_id", "text_hash"], "left")
+    schema = "doc_id long, n_words long, n_removed long, kept_text string"
+    rest = texts.mapInArrow(lambda batches: _cut(_marked(batches, marks, False), window), schema)
+    return some.select("doc_id", "text", "windows").mapInArrow(lambda batches: _cut(batches, window), schema).unionByName(rest)
 
 
 def digest(kept: DataFrame) -> DataFrame:

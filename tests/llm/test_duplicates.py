@@ -59,7 +59,7 @@ def test_rows_that_share_an_id_or_have_none(spark):
 
 def test_copies_merge_while_a_shard_is_read(rng, monkeypatch):
     """Small indexes that fill up within a key give the same answers as one index."""
-    marks = types.SimpleNamespace(value=substring_dedup.AnchorFilter({}))
+    marks = types.SimpleNamespace(value=substring_dedup.HashFilter({}))
     marks.value.repeated[:] = 255
     texts = [t for t in passages(rng).values() if t] * 3
     tasks = [pa.record_batch({"doc_id": list(range(k, len(texts), 5)), "text": texts[k::5]}) for k in range(5)]
