@@ -41,7 +41,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Bring the sources to their target weights: documents left out go, repeated ones come as often as they are taken."""
     prepare(spark)
     sized = docs.select("doc_id", F.array("source").alias("sources"), mixing.word_count().alias("size"))
-    chosen, _, _ = mixing.select_passes(materialize(sized, "sizes"))
+    chosen = mixing.select_passes(materialize(sized, "sizes"))[0]
     passes = chosen.groupBy("doc_id").agg(F.max("passes").alias("passes")).where("passes > 0")
     passes = passes.select(F.col("doc_id").alias("_taken"), "passes")
     joined = docs.join(passes, docs["doc_id"].eqNullSafe(passes["_taken"]))
