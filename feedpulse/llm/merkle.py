@@ -31,6 +31,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedpulse.llm.numbering import numbered
 from feedpulse.session import stored
 
 FANOUT = 2
@@ -51,21 +52,6 @@ def fold(leaf: Column, proof: Column) -> Column:
     return F.aggregate(proof, leaf, lambda node, step: F.sha2(F.concat(step["before"], node, step["after"]).cast("binary"), 256))
 
 
-def _numbered(leaves: DataFrame) -> DataFrame:
-    """Add ``place``, each leaf's number within its group, and ``n``, the size of the group."""
-    placed = leaves.repartitionByRange("grp", "key", "leaf").sortWithinPartitions("grp", "key", "leaf")
-    placed = stored(placed.withColumn("seq", F.monotonically_increasing_id()), "leaves")
-    # The number holds the partition above bit 33, so a group's runs are one row for each partition.
-    runs = placed.groupBy("grp", F.shiftright("seq", 33).alias("part")).agg(F.count("*").alias("rows"), F.min("seq").alias("first"))
-    group = Window.partitionBy("grp")
-    before = F.sum("rows").over(group.orderBy("part")) - F.col("rows")
-    runs = runs.select(
-        F.col("grp").alias("_grp"), F.col("part").alias("_part"), (before - F.col("first")).alias("shift"), F.sum("rows").over(group).alias("n")
-    )
-    same = F.col("grp").eqNullSafe(F.col("_grp")) & (F.shiftright("seq", 33) == F.col("_part"))
-    return placed.join(stored(runs, "runs"), same).select(*leaves.columns, (F.col("seq") + F.col("shift")).alias("place"), "n")
-
-
 def _levels(leaves: list[bytes], height: int, fanout: int) -> list[list[bytes]]:
     """All levels of a subtree, the leaves first; ``height`` levels are hashed."""
     levels = [leaves]
@@ -128,7 +114,7 @@ def manifest(
         F.col(group).alias("grp"), F.col(key).alias("key"), leaf_hash([F.col(c) for c in columns]).alias("leaf"), kept.cast("string").alias("kept")
     )
     size = fanout**height
-    blocks = _numbered(leaves).groupBy("grp", "n", F.floor(F.col("place") / size).alias("block")).agg(
+    blocks = numbered(leaves, ["grp"], ["key", "leaf"]).groupBy("grp", "n", F.floor(F.col("place") / size).alias("block")).agg(
         F.sort_array(F.collect_list(F.struct("place", "key", "leaf", "kept"))).alias("rows")
     )
     blocks = stored(blocks, "blocks")

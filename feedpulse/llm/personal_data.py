@@ -3,11 +3,12 @@ r"""Finding personal data.
 Regular expressions propose spans of each kind, leftmost first and without
 overlap.  Validators confirm them: the parts of an address are at most 255, a
 card number passes the Luhn check, an account number has the length of its
-country and passes mod 97.  A proposed span that fails is dropped; nothing inside
-it is tried again.  Words near a span adjust its score.  Kinds with a firm format
+country and passes mod 97, a secret mixes letters and digits.  A proposed span that fails is dropped; nothing inside
+it is tried again.  Words near a span, up to the next one of its kind, adjust its score.  Kinds with a firm format
 are kept at any score, others only from ``LEAST_SCORE``.
 
-Positions are code points, the end exclusive.  Null texts have no spans.
+Positions are code points, the end exclusive.  Null texts have no spans.  Repeated
+rows are searched like any other.
 
 The patterns use possessive repeats and begin a match only where a run of its
 first characters begins or the previous match ended (``\G``).  Both leave the
@@ -96,6 +97,14 @@ KINDS = {
         r"(?<![0-9+.()-])(?<![0-9+.)-] )\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![ .-]?[0-9])",
         "text RLIKE '[0-9][ .-][0-9]{4}'", "true", 0.4, "phone|tel|call|fax|mobile", always=False,
     ),
+    # Keys with a known beginning, or what is assigned to a name such as token or password.
+    "secret": Kind(
+        r"(?<![A-Za-z0-9+/_-])(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[oprsu]_[A-Za-z0-9]{36}|[sr]k_live_[A-Za-z0-9]{24,99}+"
+        r"|(?=[A-Za-z0-9+/_-]{16})(?<=(?i:token|secret|password|passwd|key)[\"']?\s{0,2}[:=]\s{0,2}[\"']?)[A-Za-z0-9+/_-]++=*+)(?![A-Za-z0-9+/_-])",
+        "text RLIKE '(?i:token|secret|passw|key|akia|asia|gh[oprsu]_|k_live_)'",
+        "s.m RLIKE '[0-9]' AND s.m RLIKE '[A-Za-z]' AND size(array_distinct(split(s.m, ''))) >= 8",
+        0.8, "token|secret|password|key|login",
+    ),
 }
 BASE = ("email", "ip", "card", "phone")
 
@@ -104,30 +113,44 @@ def _sql(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _let(name: str, value: str, body: str) -> str:
+    """SQL of ``body`` where ``name`` stands for ``value``, computed once."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def _running_sums(values: str) -> str:
+    """SQL of the running sums of an array of numbers.
+
+    Each step adds the value 1, 2, 4, ... places before, so an array of n numbers takes
+    about n log n additions.
+    """
+    steps = ", ".join(str(1 << k) for k in range(31))
+    return (
+        f"aggregate(array({steps}), {values}, (sums, back) -> if(back >= size(sums), sums,"
+        " transform(sums, (x, i) -> if(i < back, x, x + sums[i - back]))))"
+    )
+
+
 def _spans(name: str, kind: Kind) -> Column:
     """The spans of one kind: struct(kind, start, end, score).
 
     The parts between the matches and the matches themselves alternate, so their
-    lengths add up to the positions.
+    lengths add up to the positions.  Only valid matches get a position.
     """
     pattern = _sql(kind.pattern)
-    found = (
-        f"aggregate(zip_with(split(text, {pattern}, -1), regexp_extract_all(text, {pattern}, 0), (gap, m) -> struct(gap, m)),"
-        " struct(0 AS at, CAST(array() AS array<struct<m: string, start: int, end: int>>) AS spans),"
-        " (a, x) -> if(x.m IS NULL, a, struct(a.at + length(x.gap) + length(x.m) AS at,"
-        " array_append(a.spans, struct(x.m AS m, a.at + length(x.gap) AS start, a.at + length(x.gap) + length(x.m) AS end)) AS spans)),"
-        " a -> a.spans)"
-    )
-
-    near = f"lower(concat(substr(text, greatest(1, s.start + 1 - {NEAR}), least({NEAR}, s.start)), ' ', substr(text, s.end + 1, {NEAR})))"
+    found = f"struct(split(text, {pattern}, -1) AS gaps, regexp_extract_all(text, {pattern}, 0) AS matches)"
+    ends = _running_sums("zip_with(slice(x.gaps, 1, size(x.matches)), x.matches, (gap, m) -> length(gap) + length(m))")
+    valid = f"filter(transform(x.matches, (m, i) -> struct(m, i)), s -> {kind.valid})"
+    near = f"lower(concat(right(x.gaps[s.i], {NEAR}), ' ', left(x.gaps[s.i + 1], {NEAR})))"
     scored = (
-        f"transform(filter({found}, s -> {kind.valid}), s -> struct('{name}' AS kind, s.start AS start, s.end AS end,"
+        f"transform(v, s -> struct('{name}' AS kind, ends[s.i] - length(s.m) AS start, ends[s.i] AS end,"
         f" {kind.score}D + if({near} RLIKE '\\\\b(?:{kind.context})', 0.3D, 0D) AS score))"
     )
-    if not kind.always:
-        scored = f"filter({scored}, s -> s.score >= {LEAST_SCORE}D)"
     none = "CAST(array() AS array<struct<kind: string, start: int, end: int, score: double>>)"
-    return F.expr(f"CASE WHEN {kind.hint} THEN {scored} ELSE {none} END")
+    spans = _let("x", found, _let("v", valid, f"if(size(v) = 0, {none}, {_let('ends', ends, scored)})"))
+    if not kind.always:
+        spans = f"filter({spans}, s -> s.score >= {LEAST_SCORE}D)"
+    return F.expr(f"CASE WHEN {kind.hint} THEN {spans} ELSE {none} END")
 
 
 def personal_data(documents: DataFrame) -> DataFrame:
