@@ -4,7 +4,11 @@ The model is a logistic regression on hashed character n-grams of host and path,
 trained on a small table of labelled URLs when the filter is built.
 
 Null URLs and those without ``://`` have an empty host and path; no rule fits
-them and the model sees no n-gram, so they are allowed.
+them and the model sees no n-gram, so they are allowed.  Repeated rows are judged
+like any other.
+
+The model knows the subjects of its table.  It catches names that combine their words
+anew, not subjects it never saw.
 """
 
 from __future__ import annotations
@@ -34,22 +38,43 @@ RULES = (
     Rule("block", "net", "/fr/"),
 )
 
-#: Site names that are typical of unwanted and of ordinary sites.
+#: Words in the names of unwanted sites.
 UNWANTED = (
-    "cheap-pills", "pills-online", "buy-viagra", "online-pharmacy", "discount-meds", "miracle-diet", "spam-farm", "link-farm",
-    "seo-spam", "free-backlinks", "casino-bonus", "best-casino", "free-slots", "poker-bonus", "sports-betting", "xxx-videos",
-    "adult-cams", "hot-porn", "sex-dating", "replica-watches", "fake-bags", "payday-loans", "quick-cash", "crypto-doubler",
-    "free-iphone", "prize-winner", "warez-crack", "torrent-warez", "malware-download", "phishing-login",
+    "casino", "slots", "roulette", "jackpot", "poker", "betting", "bookmaker", "gambling", "porn", "xxx", "escorts", "camgirls", "hentai",
+    "nude", "hookup", "viagra", "cialis", "pills", "steroids", "slimming", "replica", "payday", "quickloan", "forexprofit", "cryptodoubler",
+    "warez", "keygen", "cracked", "torrents", "malware", "phishing", "backlinks", "linkfarm", "spam", "giveaway", "prizewinner",
 )
+#: Words in the names of ordinary sites.
 ORDINARY = (
-    "city-news", "gardening", "university", "library", "museum", "weather", "cycling", "recipes", "bookshop", "school", "history",
-    "travel", "hospital", "government", "orchestra", "science", "football", "railway", "teachers", "maps", "theatre", "nature",
-    "language", "bakery", "radio", "charity", "community", "chess", "farmers-market", "online-courses",
+    "news", "weather", "recipes", "library", "museum", "university", "school", "history", "science", "physics", "travel", "hospital", "clinic",
+    "pharmacy", "insurance", "bank", "finance", "football", "cycling", "chess", "games", "music", "radio", "theatre", "photos", "gardening",
+    "bakery", "fashion", "watches", "books", "shop", "jobs", "maps", "government", "council", "charity", "community", "software", "linux",
+    "security", "login", "python", "docs", "blog", "forum", "wiki", "dating", "health", "nutrition", "realestate", "railway", "poetry",
+)
+#: What both kinds of names are combined with, so that it says nothing itself.
+AROUND = ("{}", "best-{}", "free{}", "online-{}", "{}24", "my{}s", "cheap-{}", "{}-bonus", "{}world", "the{}hub", "top{}", "{}-online", "buy-{}", "new{}")
+PLACES = ("{}.org/en/12", "www.{}.com/about", "blog.{}.net/fr/3.html", "m.{}.info/", "{}.co.uk/index", "{}.de/450", "{}.io", "{}.com/")
+#: Well-known sites of many kinds, and pages on them that name an unwanted subject.
+KNOWN = (
+    "wikipedia.org", "bbc.co.uk", "cnn.com", "nytimes.com", "theguardian.com", "lemonde.fr", "spiegel.de", "elpais.com", "reuters.com",
+    "github.com", "gitlab.com", "stackoverflow.com", "python.org", "apache.org", "mozilla.org", "debian.org", "kernel.org", "w3.org",
+    "google.com", "youtube.com", "facebook.com", "twitter.com", "instagram.com", "linkedin.com", "reddit.com", "pinterest.com", "tumblr.com",
+    "amazon.com", "ebay.com", "etsy.com", "ikea.com", "apple.com", "microsoft.com", "ibm.com", "oracle.com", "intel.com", "adobe.com",
+    "nasa.gov", "nih.gov", "usda.gov", "europa.eu", "un.org", "who.int", "gov.uk", "service-public.fr", "bund.de", "harvard.edu", "mit.edu",
+    "ox.ac.uk", "arxiv.org", "nature.com", "springer.com", "jstor.org", "archive.org", "gutenberg.org", "imdb.com", "spotify.com",
+    "netflix.com", "medium.com", "wordpress.com", "blogspot.com", "yelp.com", "tripadvisor.com", "booking.com", "espn.com", "fifa.com",
 )
-#: Each name is seen in each of these places, so that the places themselves say nothing.
-PLACES = ("{}.org/en/12", "www.{}.com/about", "blog.{}.net/fr/3.html", "m.{}.info/", "example.org/{}/index", "{}.example.net/de/450")
-BLOCKED = tuple(place.format(name) for name in UNWANTED for place in PLACES)
-ALLOWED = tuple(place.format(name) for name in ORDINARY for place in PLACES)
+ON_KNOWN = ("{}", "www.{}/world", "en.{}/wiki/Main_Page", "{}/user/repo", "{}/wiki/Casino", "www.{}/topics/gambling", "news.{}/2019/05/poker-final", "login.{}")
+
+
+def labelled() -> tuple[list[str], list[str]]:
+    """The training table: unwanted and ordinary URLs, without their scheme."""
+
+    def named(words):
+        return [PLACES[(k + j) % len(PLACES)].format(around.format(word)) for k, word in enumerate(words) for j, around in enumerate(AROUND)]
+
+    return named(UNWANTED), named(ORDINARY) + [page.format(site) for site in KNOWN for page in ON_KNOWN]
+
 
 BUCKETS = 1 << 14
 SIZES = (3, 4, 5)
@@ -89,7 +114,7 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 class UrlModel:
     """Scores ``host + path``; above 0 means unwanted."""
 
-    def __init__(self, blocked: Sequence[str] = BLOCKED, allowed: Sequence[str] = ALLOWED, rounds: int = 400, rate: float = 2.0, decay: float = 1e-3):
+    def __init__(self, blocked: Sequence[str], allowed: Sequence[str], rounds: int = 400, rate: float = 20.0, decay: float = 1e-5):
         grams, bounds = features([*blocked, *allowed])
         wanted = np.repeat([1.0, 0.0], [len(blocked), len(allowed)])
         each = np.repeat(np.arange(len(wanted)), np.diff(bounds))
@@ -119,7 +144,7 @@ def fitting_rule(rules: Sequence[Rule] = RULES) -> Column:
 
 def judge(pages: DataFrame, rules: Sequence[Rule] = RULES, model: UrlModel | None = None) -> DataFrame:
     """page_id, host, path, rule, verdict, and the model's score."""
-    model = model or UrlModel()
+    model = model or UrlModel(*labelled())
 
     @F.pandas_udf("double")
     def score(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
