@@ -44,6 +44,7 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "index_reconcile": index.index_reconcile,
         "ingest_feed_to_topic": feed.ingest_feed_to_topic,
         "ingest_throughput_report": feed.ingest_throughput_report,
+        "interrupted_batch_records": offsets.interrupted_batch_records,
         "language_counts": counts.language_counts,
         "language_counts_by_minute": counts.language_counts_by_minute,
         "language_counts_on_time": counts.language_counts_on_time,

@@ -14,6 +14,39 @@ from feedpulse.sources import tables
 BLOCK_BITS = 16
 
 
+def _blocks(ranges: DataFrame) -> DataFrame:
+    """One row for each block of offsets that a range (start_offset, end_offset exclusive) touches."""
+    last = F.shiftright(F.col("end_offset") - 1, BLOCK_BITS)
+    ranges = ranges.where("end_offset > start_offset")
+    return ranges.withColumn("block", F.explode(F.sequence(F.shiftright("start_offset", BLOCK_BITS), last)))
+
+
+def records_in_ranges(messages: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The records that lie in ranges of offsets, with the columns of both; copies of a record stay.
+
+    Ranges and records meet by partition and block of offsets, so a long partition
+    is spread over many tasks and a short range reads few blocks.
+    """
+    inside = F.col("offset").between(F.col("start_offset"), F.col("end_offset") - 1)
+    keyed = messages.withColumn("block", F.shiftright("offset", BLOCK_BITS))
+    return keyed.join(_blocks(ranges), ["partition", "block"]).where(inside).drop("block")
+
+
+def interrupted_batch_records(spark: SparkSession, base: str) -> DataFrame:
+    """The records of batches that a stop interrupted, and whether a committed batch delivered them since."""
+    prepare(spark)
+    commits, key = _commits(spark, base), ["query_id", "partition", "offset"]
+    ranges = commits.select("query_id", "batch_id", "partition", "start_offset", "end_offset", F.col("committed_at").isNull().alias("open"))
+    messages = tables.post_messages(spark, base).select("partition", "offset", "msg_ts", "value")
+    wanted = ["query_id", "batch_id", "partition", "offset"]
+    found = records_in_ranges(messages, ranges.where("open").distinct()).dropDuplicates(wanted).select(*wanted, "msg_ts", "value")
+    places = found.select(*key).distinct()
+    done = ranges.where("NOT open").select(F.col("query_id").alias("by"), "partition", "start_offset", "end_offset")
+    done = records_in_ranges(places, done).where("by = query_id").select(*key).distinct()
+    found = found.join(done.withColumn("recovered", F.lit(True)), key, "left")
+    return found.select(*wanted, "msg_ts", "value", F.coalesce("recovered", F.lit(False)).alias("recovered"))
+
+
 def _commits(spark: SparkSession, base: str) -> DataFrame:
     return tables.stream_commits(spark, base).distinct()
 

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -153,6 +153,21 @@ def start_language_counts(
     return _query(writer, trigger, name).start(path)
 
 
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The windows that a stopped language-count stream still holds, with their counts so far: lang, window_start_ms, count.
+
+    They are read from the state in the stream's checkpoint, which stays as it is.
+    """
+    state = spark.read.format("statestore").load(checkpoint)
+    key = state.schema["key"].dataType
+    lang = next(f.name for f in key.fields if f.dataType.typeName() == "string")
+    window = next(f.name for f in key.fields if f.dataType.typeName() == "struct")
+    count = state.schema["value"].dataType.fields[0].name
+    return state.select(
+        F.col("key")[lang].alias("lang"), F.unix_millis(F.col("key")[window]["start"]).alias("window_start_ms"), F.col("value")[count].alias("count")
+    )
+
+
 def start_index(
     messages: DataFrame,
     index_path: str,
@@ -198,20 +213,19 @@ def start_top_words(
     trigger: dict | None = None,
     publish=None,
 ) -> StreamingQuery:
-    """Rank every batch of closed sliding windows and append the top lists and messages to ``path``.
+    """Rank every batch of closed sliding windows and write the top lists and messages below ``path``.
 
     ``publish``, when given, also receives each batch's text messages as a
     ``value`` column, and the batch id, to send them to the word-count topic.
-    A retried batch rewrites the same lists; readers
-    keep one row per label.
+    Each batch has its own folder, so a batch that runs again replaces its lists.
     """
     _session(messages)
     counts = word_count_stream(messages)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        lists = rank_closed_windows(batch, n).withColumn("batch_id", F.lit(batch_id).cast("bigint")).persist()
+        lists = rank_closed_windows(batch, n).persist()
         try:
-            lists.write.mode("append").parquet(path)
+            lists.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
             if publish is not None:
                 publish(lists.select(F.col("message").alias("value")), batch_id)
         finally:

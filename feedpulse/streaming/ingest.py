@@ -2,9 +2,9 @@
 
 Every micro-batch of feed lines is classified once; kept payloads are
 published unchanged and unkeyed, unparsable lines go to a quarantine table
-with their reason, and the batch's record and byte totals are reported
-through ``observe`` (visible in the query's progress), so measuring
-throughput never funnels the stream into one task.
+with their reason.  The batch's record and byte totals are observed (visible in
+the query's progress) and kept in a throughput log, so measuring throughput never
+funnels the stream into one task.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedpulse.operators import feed as FD
+from feedpulse.streaming.throughput_log import ThroughputLog
 
 KEEP = ["payload", "received_at"]
 
@@ -39,6 +40,7 @@ def start_ingest(
     checkpoint: str,
     trigger: dict | None = None,
     keep: list[str] | None = None,
+    log_path: str | None = None,
 ) -> StreamingQuery:
     """Start the ingest query.
 
@@ -47,10 +49,12 @@ def start_ingest(
     at ``rejects_path``, one folder for each batch.  A batch retried after a
     failure replaces its rejects and is published again: a broker then holds
     its lines twice, while :func:`feedpulse.sinks.topic.write_topic_files`
-    replaces them.
+    replaces them.  With ``log_path`` every batch adds its row to the throughput
+    log there (:func:`feedpulse.streaming.throughput_log.read_throughput_log`).
     """
     keep = keep or KEEP
     classified = observed_kept(lines, keep)
+    log = ThroughputLog(lines.sparkSession, log_path) if log_path else None
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -59,6 +63,8 @@ def start_ingest(
             publish(posts, batch_id)
             rejects = batch.where(F.col("reason").isNotNull()).select(*keep, "reason")
             rejects.write.mode("overwrite").parquet(os.path.join(rejects_path, f"batch_id={batch_id}"))
+            if log:
+                log.report(batch_id, *posts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("value")), F.lit(0))).first())
         finally:
             batch.unpersist()
 

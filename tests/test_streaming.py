@@ -5,6 +5,8 @@ import os
 import tempfile
 import uuid
 
+import pytest
+
 from feedpulse.sinks import archive
 from feedpulse.sinks.index import read_index_files
 from feedpulse.sources.streams import read_topic_files
@@ -77,6 +79,23 @@ def test_late_row_in_sliding_windows(spark):
     assert 60 not in by_label
 
 
+def test_open_windows_of_a_stopped_stream(spark):
+    landing, out, ckpt = folder(), folder(), folder()
+    land(landing, topic_table([post(1), post(95), post(99, lang="de"), post(99), post(100, lang=None), post(105)]))
+
+    def run():
+        analytics.start_language_counts(read_topic_files(spark, landing), out, ckpt).awaitTermination()
+
+    run()
+    for _ in range(2):  # looking changes nothing
+        held = {(r.lang, r.window_start_ms - T0, r["count"]) for r in analytics.open_windows(spark, ckpt).collect()}
+        assert held == {("en", 90_000, 2), ("de", 90_000, 1), ("en", 100_000, 1)}
+    land(landing, topic_table([post(91), post(5_000)], first_offset=6))
+    run()
+    counts = {(r.lang, r.window_start_ms - T0, r["count"]) for r in spark.read.parquet(out).collect()}
+    assert counts == {("en", 0, 1), ("en", 90_000, 3), ("de", 90_000, 1), ("en", 100_000, 1)}
+
+
 def test_archive_resumes_without_loss_or_repeats(spark):
     landing, out, ckpt = folder(), folder(), folder()
     land(landing, topic_table([post(1)], first_offset=0))
@@ -121,8 +140,68 @@ def test_ingest_publishes_kept_lines_and_quarantines_rejects(spark):
     assert sorted((r["payload"], r["reason"]) for r in spark.read.parquet(rejects).collect()) == sorted(
         [("junk", "bad_json"), ("   ", "empty"), ('{"text":"cut', "bad_json")]
     )
-    metrics = q.lastProgress["observedMetrics"]["ingest"] if q.lastProgress else None
-    assert metrics is None or metrics["kept"] == 2
+    assert q.lastProgress["observedMetrics"]["ingest"]["kept"] == 2
+
+
+def test_throughput_log_has_one_row_for_each_batch(spark):
+    """Three made-up batches; the second fails after it was logged and runs again."""
+    from pyspark.errors import StreamingQueryException
+
+    from feedpulse.sources.streams import read_feed
+    from feedpulse.streaming.ingest import start_ingest
+    from feedpulse.streaming.throughput_log import ThroughputLog, read_throughput_log
+
+    feed_dir, rejects, ckpt, log = folder(), folder(), folder(), os.path.join(folder(), "log")
+    assert read_throughput_log(spark, log).count() == 0
+    report, failed = ThroughputLog.report, []
+
+    def report_and_fail(self, batch_id, *sums):
+        report(self, batch_id, *sums)
+        if batch_id == 1 and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("stopped halfway through a batch")
+
+    ThroughputLog.report = report_and_fail
+    try:
+        for k, lines in enumerate((['{"text":"é"}', "junk"], ['{"text":1}'] * 3, ["junk"], ['{"text":2}'])):
+            with open(os.path.join(feed_dir, f"lines-{k}.txt"), "w", encoding="utf-8") as f:
+                f.write("\n".join(lines) + "\n")
+            for _ in range(2):
+                try:
+                    start_ingest(read_feed(spark, feed_dir), lambda df, i: df.count(), rejects, ckpt, log_path=log).awaitTermination()
+                    break
+                except StreamingQueryException:
+                    assert k == 1
+    finally:
+        ThroughputLog.report = report
+    rows = [(r.batch_id, r.records, r.bytes, r.elapsed_ms) for r in read_throughput_log(spark, log).orderBy("batch_id").collect()]
+    assert failed and rows == [(0, 1, 13, None), (1, 3, 30, None), (3, 1, 10, None)]
+    run = ThroughputLog(spark, log)
+    run.report(4, 10, 1 << 20)
+    run.last -= 2
+    run.report(5, 10, 1 << 20)
+    last = read_throughput_log(spark, log).where("batch_id = 5").first()
+    assert last.elapsed_ms >= 2000 and last.records_per_s == pytest.approx(10_000 / last.elapsed_ms)
+    assert last.mb_per_s == pytest.approx(1000 / last.elapsed_ms) and last.total_gb == pytest.approx((2 * (1 << 20) + 53) / (1 << 30))
+
+
+def test_a_repeated_batch_leaves_one_top_list_for_each_label(spark):
+    from pyspark.errors import StreamingQueryException
+
+    landing, out, ckpt, failed = folder(), folder(), folder(), []
+    land(landing, topic_table([post(1, "b a a"), post(3, "b c"), post(10_000, "far")]))
+
+    def publish(messages, batch_id):
+        if messages.count() and not failed:
+            failed.append(batch_id)
+            raise RuntimeError("stopped after the lists were written")
+
+    with pytest.raises(StreamingQueryException):
+        analytics.start_top_words(read_topic_files(spark, landing), out, ckpt, publish=publish).awaitTermination()
+    assert spark.read.parquet(out).count() == 6
+    analytics.start_top_words(read_topic_files(spark, landing), out, ckpt, publish=publish).awaitTermination()
+    labels = sorted(r.label_ms - T0 for r in spark.read.parquet(out).collect())
+    assert labels == [0, 10_000, 20_000, 30_000, 40_000, 50_000]
 
 
 def test_step_functions_on_a_stream_keep_filters_above_the_watermark(spark):
