@@ -177,17 +177,19 @@ def start_index(
 ) -> StreamingQuery:
     """Index one document per closed (language, window) count; ids make replays idempotent.
 
-    With ``endpoint`` the documents are sent to that index in bulk requests;
-    without it they are appended to the file stand-in at ``index_path``.
+    With ``endpoint`` the documents are sent to that index in bulk requests, and
+    those it refuses for good go to a table of dead letters at ``index_path``, so one
+    bad document doesn't stop the stream.  Without it all are appended to the file
+    stand-in at ``index_path``.
     """
     _session(messages)
-    from feedpulse.sinks.index import write_index, write_index_files
+    from feedpulse.sinks.index import bulk_client, deliver, write_dead_letters, write_index_files
 
     docs = IX.index_documents(language_count_stream(messages))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if endpoint:
-            write_index(batch, endpoint)
+            write_dead_letters(deliver(batch, bulk_client(endpoint)), index_path, batch_id)
         else:
             write_index_files(batch, index_path, batch_id)
 

@@ -4,6 +4,8 @@ import json
 import tempfile
 from types import SimpleNamespace
 
+from pyspark.sql import functions as F
+
 from feedpulse.operators import index as IX
 from feedpulse.plans.counts import language_counts_of
 from feedpulse.sinks import index as sink_index
@@ -111,3 +113,36 @@ def test_topic_writers_name_broker_topic_and_checkpoint(spark):
     assert connector.options == expected
     sink_topic.stream_topic(df, "broker:9092", "words", "/checkpoints/words")
     assert connector.options == {**expected, "checkpointLocation": "/checkpoints/words"}
+
+
+def test_only_refused_documents_stay_behind(spark, tmp_path):
+    """499 made-up documents are indexed and one is listed; busy ones are sent again after growing pauses."""
+
+    def index(docs):
+        return [(400, "bad") if i == "7" else (429, "busy") if i == "8" and len(docs) > 1 else (201, None) for i, _ in docs]
+
+    docs = spark.createDataFrame([(str(i), "{}") for i in range(500)], "doc_id string, body string").coalesce(1)
+    found = sink_index.deliver(docs, index, pause=0.01)
+    assert {(r.outcome, r.sends, r.n) for r in found.groupBy("outcome", "sends").agg(F.count("*").alias("n")).collect()} == {
+        ("indexed", 1, 498), ("indexed", 2, 1), ("dead", 1, 1)
+    }
+    for _ in range(2):
+        sink_index.write_dead_letters(found, str(tmp_path), 3)
+    assert [tuple(r) for r in spark.read.parquet(str(tmp_path)).collect()] == [("7", "{}", "bad", 1, 3)]
+    busy = sink_index.deliver(docs.limit(2), lambda docs: [(503, "busy")] * len(docs), tries=3, pause=0.01).collect()
+    assert [(r.outcome, r.reason, r.sends) for r in busy] == [("dead", "busy", 3)] * 2
+    assert sink_index.deliver(docs.limit(0), index).count() == 0
+
+
+def test_bulk_replies_are_read_for_each_document(monkeypatch):
+    import io
+
+    sent = []
+
+    def reply(request):
+        sent.append(request.data.decode())
+        return io.BytesIO(b'{"errors":true,"items":[{"index":{"status":201}},{"index":{"status":400,"error":{"type":"x"}}}]}')
+
+    monkeypatch.setattr(sink_index.urllib.request, "urlopen", reply)
+    assert sink_index.bulk_client("http://index.invalid:9200")([("a", "{}"), ("b", "[]")]) == [(201, None), (400, '{"type": "x"}')]
+    assert sent[0].split("\n")[1::2] == ["{}", "[]"]
