@@ -292,6 +292,21 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def decontaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without those that hold a benchmark passage, with all their columns."""
-    found = contaminated(documents, benchmark).select(F.col("doc_id").alias("_found")).distinct()
-    return documents.join(found, documents["doc_id"].eqNullSafe(found["_found"]), "left_anti")
+    """The documents without those that hold a benchmark passage, with all their columns.
+
+    Each row is judged by its own text as it is read, whatever its id, and none is shuffled.
+    """
+    context, columns = documents.sparkSession.sparkContext, documents.schema
+
+    def without(rows: DataFrame, items: list[tuple[int, str]]) -> DataFrame:
+        shared = context.broadcast(Items(items))
+
+        def drop(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for block in blocks(batches):
+                keep = np.ones(block.num_rows, bool)
+                keep[[text for text, *_ in matches(*_folded_buffer(*text_buffer(block.column("text"))), shared.value)]] = False
+                yield block.filter(pa.array(keep))
+
+        return rows.mapInArrow(drop, columns)
+
+    return reduce(without, _sets(benchmark), documents)

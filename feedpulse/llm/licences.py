@@ -44,6 +44,24 @@ NOTICES = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
         "Distributed under the GNU GPL version 2 or later.",
     ),
+    "LGPL": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+        "Distributed under the GNU LGPL version 2.1 or later.",
+    ),
+    "AGPL": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+        "Distributed under the GNU AGPL version 3 or later.",
+    ),
+    "EPL-2.0": (
+        "Licensed under the Eclipse Public License 2.0.",
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+    ),
+    "ISC": (
+        "Licensed under the ISC License.",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ),
     "BSD": (
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
@@ -64,12 +82,27 @@ NOTICES = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ),
+    "CC-BY-ND": (
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ),
+    "CC-BY-NC-SA": (
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ),
+    "CC-BY-NC-ND": (
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ),
 }
 #: Notices of no known family, and sentences that only share words with notices.
 LICENCE_LIKE = (
     "Licensed under the terms of the customer agreement.",
     "This work is licensed under a proprietary license.",
     "Use of this software is subject to the license agreement of the vendor.",
+    "Licensed under the Artistic License 2.0.",
+    "Licensed under the terms of the European Union Public License 1.2.",
+    "This work is licensed under the Open Software License 3.0.",
 )
 ORDINARY = (
     "The driver must show a license at the border.",
@@ -89,10 +122,14 @@ LEAST = 0.5
 ROOM = 1.25
 
 
+#: Pairs of short words that tell Creative Commons licences apart.
+CODES = {"by nc", "by nd", "by sa", "nc nd", "nc sa"}
+
+
 def word_pairs(text: str) -> set[str]:
-    """Pairs of neighbouring words; pairs of short words alone are left out, as they are everywhere."""
+    """Pairs of neighbouring words; other pairs of short words alone are left out, as they are everywhere."""
     words = [w for w in re.split("[^a-z0-9]+", text.lower()) if w]
-    return {f"{a} {b}" for a, b in zip(words, words[1:], strict=False) if len(a) > 4 or len(b) > 4 or re.search("[0-9]", a + b) or a == "cc"}
+    return {f"{a} {b}" for a, b in zip(words, words[1:], strict=False) if len(a) > 4 or len(b) > 4 or re.search("[0-9]", a + b) or a == "cc" or f"{a} {b}" in CODES}
 
 
 def _variants(rng: random.Random, text: str, count: int) -> list[set[str]]:

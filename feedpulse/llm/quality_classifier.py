@@ -61,13 +61,13 @@ def fit(rows: np.ndarray, good: np.ndarray, rounds: int = 300, rate: float = 20.
 def train(documents: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, float]:
     """Fit the model on labelled documents (doc_id, quality 0 or 1), sampled by a hash of their id."""
     chosen = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").select("doc_id", "quality").orderBy(F.xxhash64("doc_id"), "doc_id").limit(rows)
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "quality").agg(F.min("text").alias("text"))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches):
             yield pa.record_batch({"quality": block.column("quality").cast(pa.int64()), "row": [r.tobytes() for r in shares(block.column("text"))]})
 
-    found = sample.mapInArrow(measure, "quality long, row binary").limit(2 * rows).collect()
+    found = sample.mapInArrow(measure, "quality long, row binary").collect()
     matrix = np.frombuffer(b"".join(r.row for r in found), np.float32).reshape(-1, BUCKETS)
     return fit(matrix, np.array([r.quality > 0 for r in found], bool))
 
@@ -114,11 +114,14 @@ def with_sites(scored: DataFrame, least: float = LEAST) -> DataFrame:
     )
     sites = paths.join(hosts, F.col("host").eqNullSafe(F.col("of"))).drop("of")
     sites = sites.crossJoin(F.broadcast(_strength(sites, "p_host"))).select(
-        F.col("host").alias("_host"), F.col("path").alias("_path"), "p_all", F.expr("(good + k * p_host) / (n + k)").alias("p_site")
+        F.col("host").alias("_host"), F.col("path").alias("_path"), "p_all", (F.col("good") + F.col("k") * F.col("p_host")).alias("weighed"), (F.col("n") + F.col("k")).alias("weight")
     )
     same = F.col("host").eqNullSafe(F.col("_host")) & F.col("path").eqNullSafe(F.col("_path"))
+    # A document says nothing about its own site.
+    scored = scored.join(sites, same).withColumn("p_site", (F.col("weighed") - F.col("p_text")) / (F.col("weight") - 1))
+    scored = scored.withColumn("p_site", F.coalesce("p_site", "p_all"))
     good = 1 / (1 + F.exp(-(_odds("p_text") + _odds("p_site") - _odds("p_all"))))
-    joined = scored.join(sites, same).withColumn("p_good", good)
+    joined = scored.withColumn("p_good", good)
     return joined.select("doc_id", "host", "path", "p_text", "p_site", "p_good", (F.col("p_good") >= least).alias("kept"))
 
 
