@@ -120,9 +120,19 @@ def language_counts(posts: DataFrame, size: str = "10 seconds") -> DataFrame:
     return counts.select("count", "lang", F.unix_millis("window.start").alias("window_start_ms"))
 
 
-def word_counts(words: DataFrame, size: str = "60 seconds", slide: str = "10 seconds") -> DataFrame:
-    """Words per sliding window: window_start_ms, word, count."""
-    counts = words.groupBy(F.window("event_time", size, slide), "word").agg(F.count(F.lit(1)).alias("count"))
+def word_counts(words: DataFrame, size: str = "60 seconds", slide: str = "10 seconds", panes: bool = False) -> DataFrame:
+    """Words per sliding window: window_start_ms, word, count.
+
+    With ``panes`` words are counted once per ``slide`` and these counts are summed
+    over the windows, so a stream moves and keeps one row per word and slide instead of one
+    per window.  A stream then drops a late word once its slide has closed,
+    also from windows that are still open.
+    """
+    one = F.count(F.lit(1))
+    if panes:
+        words = words.groupBy(F.window("event_time", slide).alias("pane"), "word").agg(one.alias("n"))
+        words, one = words.select(F.window_time("pane").alias("event_time"), "word", "n"), F.sum("n")
+    counts = words.groupBy(F.window("event_time", size, slide), "word").agg(one.alias("count"))
     return counts.select(F.unix_millis("window.start").alias("window_start_ms"), "word", "count")
 
 

@@ -81,11 +81,14 @@ def language_count_stream(messages: DataFrame, delay: str = WATERMARK) -> DataFr
     return steps.language_counts(d.select("event_time", F.col("user_lang").alias("lang")))
 
 
-def word_count_stream(messages: DataFrame, delay: str = WATERMARK) -> DataFrame:
-    """Closed sliding windows per word: window_start_ms, word, count."""
+def word_count_stream(messages: DataFrame, delay: str = WATERMARK, panes: bool = False) -> DataFrame:
+    """Closed sliding windows per word: window_start_ms, word, count.
+
+    ``panes`` keeps a sixth of the state but drops more late words, see :func:`steps.word_counts`.
+    """
     d = stamped(messages, ["has_lang", "has_text", "text"], delay=delay)
     d = d.where(_after_watermark(F.col("has_lang") & F.col("has_text")))
-    return steps.word_counts(steps.tokenize(d.select("event_time", "text")))
+    return steps.word_counts(steps.tokenize(d.select("event_time", "text")), panes=panes)
 
 
 def rank_closed_windows(counts: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -198,11 +201,11 @@ def start_index(
 
 
 def start_word_counts(
-    messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+    messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, panes: bool = False
 ) -> StreamingQuery:
     """Sliding word counts of closed windows, appended to Parquet at ``path``."""
     _session(messages)
-    counts = word_count_stream(messages)
+    counts = word_count_stream(messages, panes=panes)
     writer = counts.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
     return _query(writer, trigger, None).start(path)
 
