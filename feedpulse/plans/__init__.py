@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """Every batch job by name."""
-    from feedpulse.plans import approx, archive, both_jobs, counts, feed, index, offsets, topic, words
+    from feedpulse.plans import accounts, approx, archive, both_jobs, counts, feed, index, offsets, topic, words
 
     return {
         "approx_delay_percentiles": topic.approx_delay_percentiles,
@@ -42,6 +42,7 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "index_dedupe": index.index_dedupe,
         "index_language_counts": index.index_language_counts,
         "index_reconcile": index.index_reconcile,
+        "influential_accounts": accounts.influential_accounts,
         "ingest_feed_to_topic": feed.ingest_feed_to_topic,
         "ingest_throughput_report": feed.ingest_throughput_report,
         "interrupted_batch_records": offsets.interrupted_batch_records,
@@ -51,6 +52,7 @@ def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         "late_records": topic.late_records,
         "partition_key_skew": topic.partition_key_skew,
         "post_language_counts": counts.post_language_counts,
+        "posting_sessions": accounts.posting_sessions,
         "post_tokens": topic.post_tokens,
         "publish_top_words": words.publish_top_words,
         "replayed_batches": offsets.replayed_batches,
