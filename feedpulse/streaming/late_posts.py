@@ -9,6 +9,7 @@ so neither loses or repeats a row when a batch runs again.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -21,36 +22,55 @@ from feedpulse.operators.windows import TEN_SECONDS_MS
 from feedpulse.session import prepare_streaming
 from feedpulse.streaming import analytics
 
-# A busy language's window is counted in so many parts, which readers add up.
+# Records are dealt over so many counters, whatever their window; readers add up their counts.
 SHARDS = 16
 SCHEMA = "lang STRING, window_start_ms BIGINT, count BIGINT, partition INT, offset BIGINT, kind STRING"
 
 
 class WindowCounter(StatefulProcessor):
-    """Counts the records of one window part until the watermark closes it; later records are passed on."""
+    """Counts one shard's records by language and window until the watermark closes the window; later records are passed on.
+
+    A shard keeps the counts of all its open windows in one value, so a batch reads
+    and writes the state once for each shard, however many windows its records fall in.
+    """
 
     def init(self, handle) -> None:
         self.handle = handle
-        self.count = handle.getValueState("count", "n BIGINT")
+        self.open = handle.getValueState("open", "langs ARRAY<STRING>, starts ARRAY<BIGINT>, counts ARRAY<BIGINT>")
 
     def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
-        lang, start, _ = key
-        end = start + TEN_SECONDS_MS
-        if end <= timerValues.getCurrentWatermarkInMs():
-            for batch in rows:
-                late = batch[["partition", "offset"]]
-                yield late.assign(lang=lang, window_start_ms=start, count=1, kind="dropped")[self.columns()]
-            return
-        before = self.count.get()
-        self.count.update(((before[0] if before else 0) + sum(len(batch) for batch in rows),))
-        self.handle.registerTimer(end)
+        closed = timerValues.getCurrentWatermarkInMs() - TEN_SECONDS_MS
+        counts = self._counts()
+        for batch in rows:
+            late = batch["window_start_ms"] <= closed
+            if late.any():
+                yield batch[late].assign(count=1, kind="dropped")[self.columns()]
+            kept = batch[~late]
+            counts.update(zip(kept["lang"], kept["window_start_ms"].tolist(), strict=True))
+        self._keep(counts)
 
     def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
-        lang, start, _ = key
-        (n,) = self.count.get()
-        self.count.clear()
-        row = {"lang": lang, "window_start_ms": start, "count": n, "partition": None, "offset": None, "kind": "count"}
-        yield pd.DataFrame([row]).astype({"partition": "Int32", "offset": "Int64"})[self.columns()]
+        closed = timerValues.getCurrentWatermarkInMs() - TEN_SECONDS_MS
+        counts = self._counts()
+        done = [(lang, start, n) for (lang, start), n in counts.items() if start <= closed]
+        if done:
+            self._keep(Counter({window: n for window, n in counts.items() if window[1] > closed}))
+            rows = pd.DataFrame(done, columns=["lang", "window_start_ms", "count"]).assign(partition=None, offset=None, kind="count")
+            yield rows.astype({"partition": "Int32", "offset": "Int64"})[self.columns()]
+
+    def _counts(self) -> Counter:
+        """The open windows' counts by language and window start."""
+        langs, starts, counts = self.open.get() or ([], [], [])
+        return Counter(dict(zip(zip(langs, starts, strict=True), counts, strict=True)))
+
+    def _keep(self, counts: Counter) -> None:
+        """Store the counts and wake up when the first of their windows ends."""
+        if not counts:
+            self.open.clear()
+            return
+        langs, starts = zip(*counts, strict=True)
+        self.open.update((list(langs), list(starts), list(counts.values())))
+        self.handle.registerTimer(min(starts) + TEN_SECONDS_MS)
 
     def close(self) -> None:
         pass
@@ -74,15 +94,24 @@ def counts_and_drops(messages: DataFrame, delay: str = analytics.WATERMARK, shar
         window_start(F.col("event_ms"), TEN_SECONDS_MS).alias("window_start_ms"),
         F.pmod("offset", F.lit(shards)).alias("shard"),
     )
-    groups = d.groupBy("lang", "window_start_ms", "shard")
-    return groups.transformWithStateInPandas(WindowCounter(), SCHEMA, "append", "EventTime")
+    return d.groupBy("shard").transformWithStateInPandas(WindowCounter(), SCHEMA, "append", "EventTime")
 
 
 def start_counts_and_drops(messages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Write closed counts and dropped records below ``path``."""
-    prepare_streaming(messages.sparkSession)
+    """Write closed counts and dropped records below ``path``.
+
+    Every partition opens a state store in every batch, so the query has no more
+    partitions than shards.
+    """
+    conf, partitions = prepare_streaming(messages.sparkSession).conf, "spark.sql.shuffle.partitions"
+    before = conf.get(partitions)
     writer = counts_and_drops(messages).writeStream.format("parquet").partitionBy("kind")
-    return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or analytics.AVAILABLE_NOW)).start(path)
+    writer = writer.option("checkpointLocation", checkpoint).trigger(**(trigger or analytics.AVAILABLE_NOW))
+    conf.set(partitions, str(min(int(before), SHARDS)))
+    try:
+        return writer.start(path)
+    finally:
+        conf.set(partitions, before)
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame:

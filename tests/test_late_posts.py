@@ -43,3 +43,18 @@ def test_word_counts_from_panes_equal_direct_ones(spark):
         analytics.start_word_counts(read_topic_files(spark, landing), out, ckpt, panes=panes).awaitTermination()
         found.append(sorted(tuple(r) for r in spark.read.parquet(out).select("window_start_ms", "word", "count").collect()))
     assert found[0] == found[1] and (T0, "a", 3) in found[0]
+
+
+def test_the_count_stream_opens_no_more_state_stores_than_it_has_shards(spark):
+    landing, ckpt, key = folder(), folder(), "spark.sql.shuffle.partitions"
+    # Made-up posts of three windows and two languages.
+    land(landing, topic_table([post(1), post(12), post(25, lang="de"), post(26)]))
+    before = spark.conf.get(key)
+    spark.conf.set(key, "40")
+    try:
+        late_posts.start_counts_and_drops(read_topic_files(spark, landing), os.path.join(folder(), "out"), ckpt).awaitTermination()
+        assert spark.conf.get(key) == "40"
+    finally:
+        spark.conf.set(key, before)
+    state = spark.read.format("state-metadata").load(ckpt).collect()
+    assert {r.numPartitions for r in state} == {late_posts.SHARDS}
