@@ -7,9 +7,8 @@ its window's end minus 10 seconds.
 
 Counting goes through 10-second panes (one partial count per word and pane,
 then spread to the six windows), so only per-pane counts are replicated.
-Ranking uses ``row_number`` limited to the top n, which Spark trims per task
-before the shuffle, so even a window with a huge vocabulary ships only n rows
-per task to its final ranking.
+The top lists count and rank together (:mod:`feedpulse.operators.top_items`), so
+the counts of whole windows are never sorted or moved.
 """
 
 from __future__ import annotations
@@ -21,6 +20,7 @@ from feedpulse.functions import text as T
 from feedpulse.functions.render import json_message, text_message
 from feedpulse.functions.time import from_ms
 from feedpulse.operators import ranking, records
+from feedpulse.operators.top_items import top_items
 from feedpulse.operators.windows import MINUTE_MS, TEN_SECONDS_MS, label_ms, sliding_counts
 from feedpulse.session import prepare, published
 from feedpulse.sources import tables
@@ -39,15 +39,14 @@ def word_counts_of(words: DataFrame, keys: tuple[str, ...] = ("word",)) -> DataF
 
 
 def top_of(
-    counts: DataFrame,
+    words: DataFrame,
     n: int = TOP_N,
     item: str = "word",
     group: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Rank items per label (and ``group``): ``*group``, label_ms, rank, item, count."""
-    labelled = counts.withColumn("label_ms", label_ms(F.col("window_start_ms")))
-    ranked = ranking.top_n(labelled, [*group, "label_ms"], [F.desc("count"), F.asc(item)], n)
-    return ranked.select(*group, "label_ms", "rank", item, "count")
+    """Count items and rank them per label (and ``group``): ``*group``, label_ms, rank, item, count."""
+    ranked = top_items(words, item, n, group, size_ms=MINUTE_MS, slide_ms=TEN_SECONDS_MS)
+    return ranked.select(*group, label_ms(F.col("window_start_ms")).alias("label_ms"), "rank", item, "count")
 
 
 def _post_words(spark: SparkSession, base: str, with_lang: bool = False) -> DataFrame:
@@ -77,7 +76,7 @@ def frequent_word_counts(spark: SparkSession, base: str, min_count: int = 5) ->
 def top_words_of(messages: DataFrame, n: int = TOP_N) -> DataFrame:
     """label_ms, rank, word, count of the top ``n`` words of every label."""
     words = words_of(records.text_records(messages))
-    return top_of(word_counts_of(words), n)
+    return top_of(words, n)
 
 
 def top_words(spark: SparkSession, base: str) -> DataFrame:
@@ -126,21 +125,20 @@ def english_top_words(spark: SparkSession, base: str, lang: str = "en") -> DataF
     )
     d = records.usable(d).where(F.col("has_text") & (F.col("user_lang_string") == F.lit(lang)))
     recs = records.first_copies(d.select("partition", "offset", "event_ms", "text", records.LOCATION), tagged)
-    return top_of(word_counts_of(words_of(recs)))
+    return top_of(words_of(recs))
 
 
 def top_hashtags(spark: SparkSession, base: str) -> DataFrame:
     """Top-ten hashtags (words starting with ``#`` and longer than it) per label."""
     prepare(spark)
     tags = _post_words(spark, base).where(T.is_hashtag(F.col("word"))).withColumnRenamed("word", "tag")
-    return top_of(word_counts_of(tags, ("tag",)), item="tag")
+    return top_of(tags, item="tag")
 
 
 def top_words_per_language(spark: SparkSession, base: str) -> DataFrame:
     """Top-ten words per user language and label."""
     prepare(spark)
-    counts = word_counts_of(_post_words(spark, base, with_lang=True), ("lang", "word"))
-    return top_of(counts, group=("lang",))
+    return top_of(_post_words(spark, base, with_lang=True), group=("lang",))
 
 
 def rising_words(spark: SparkSession, base: str, n: int = TOP_N) -> DataFrame:
