@@ -19,6 +19,7 @@ a window is searched only in its own shard.
 3. Each shard sorts its segments, builds an FM-index over their words (a wavelet
    matrix of the Burrows-Wheeler transform) and streams the segments through it
    by backward search.  The matches of each window give its smallest document id.
+   Neighbouring windows with the same one are answered as one run.
 4. The answers are joined to the documents that hold the segment.  Documents with
    repeated windows are marked in a bitmap likewise, and only their texts are
    shuffled to be cut.
@@ -178,8 +179,8 @@ def _emit_segments(batches: Iterator[pa.RecordBatch], window: int, marks) -> Ite
         order = np.lexsort((ids, content))
         first = _changes(content[order])
         least, last = order[first], order[np.append(first[1:], len(order)) - 1]
-        new = ~np.isin(content[least], sent)
-        sent = np.concatenate([sent, content[least][new]])
+        new = np.searchsorted(sent, content[least], "left") == np.searchsorted(sent, content[least], "right")
+        sent = np.sort(np.concatenate([sent, content[least][new]]))
         low = words.starts[start[least]]
         size = np.where(new, words.ends[start[least] + count[least] + window - 2] - low, 0)
         index, cuts = ragged(low, size)
@@ -223,14 +224,15 @@ class SegmentIndex:
             ahead = np.concatenate([rank[depth:], np.zeros(min(depth, len(rank)), np.int64)])
             if depth < 8:
                 rank = _ranks(rank, ahead)
-        self.order = np.argsort(rank << 31 | ahead, kind="stable")
+        self.order = np.argsort(rank << 31 | ahead)
         last = self.text[self.order - 1]
-        self.before = np.concatenate([[0], np.cumsum(np.bincount(last))])
         self.matrix = WaveletMatrix.build(last.astype(np.uint32), max(1, int(last.max()).bit_length()))
+        before = np.concatenate([[0], np.cumsum(np.bincount(last))[:-1]])
+        self.origins = before - self.matrix.places(np.arange(len(before)), np.zeros(len(before), np.int64))
         self.documents = np.repeat(documents, sizes + 1)[self.order]
 
     def prefix_blocks(self, length: int) -> tuple[np.ndarray, np.ndarray]:
-        """For each sorted suffix, the bounds of the suffixes that share its first ``length`` words."""
+        """Sorted suffixes that share their first ``length`` words form a block: each one's first suffix, and its number."""
         new, at = np.zeros(len(self.order), bool), self.order
         for depth in (8, 4, 2, 1):
             if length & depth:
@@ -239,43 +241,37 @@ class SegmentIndex:
                 at = at + depth
         new[:1] = True
         first, block = np.flatnonzero(new), np.cumsum(new) - 1
-        return first[block], np.append(first[1:], len(new))[block]
+        return first[block], block
 
-    def extend(self, codes: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One step of backward search: put a word before each pattern."""
-        rank = self.matrix.rank(np.concatenate([codes, codes]), np.concatenate([low, high]))
-        return self.before[codes] + rank[: len(codes)], self.before[codes] + rank[len(codes) :]
+    def extend(self, codes: np.ndarray, low: np.ndarray) -> np.ndarray:
+        """One step of backward search: the first suffix with a word before each pattern.
+
+        Every pattern is part of the text, so its first suffix is enough to tell its matches.
+        """
+        return self.origins[codes] + self.matrix.places(codes, low)
 
     def smallest_documents(self, windows: np.ndarray, window: int) -> np.ndarray:
         """The smallest document of every window of every segment, segment by segment.
 
-        A segment is matched from its end.  After each full match the pattern
-        drops its last word and takes the word before it, so every further
-        window costs one step.
+        A segment is matched from its end.  The sorted suffixes tell where the
+        last ``window - 1`` words match.  Each step takes the word before the
+        pattern, which makes it a window, and then drops the last one.
         """
-        shorter = self.prefix_blocks(window - 1)
+        shorter, whole = self.prefix_blocks(window - 1)[0], self.prefix_blocks(window)
+        least = np.minimum.reduceat(self.documents, _changes(whole[1]))
         result, bounds = np.zeros(int(windows.sum()), np.int64), np.concatenate([[0], np.cumsum(windows)])
-        at = self.starts + windows + window - 2
-        low, high = np.zeros(len(at), np.int64), np.full(len(at), len(self.text), np.int64)
-        for _ in range(window - 1):
-            low, high = self.extend(self.text[at], low, high)
-            at = at - 1
-        some, left = np.arange(len(at)), windows.copy()
+        sorted_at = np.empty(len(self.order), np.int64)
+        sorted_at[self.order] = np.arange(len(self.order))
+        at = self.starts + windows
+        low = shorter[sorted_at[at]]
+        some, left, at = np.arange(len(at)), windows, at - 1
         while len(some):
-            low, high = self.extend(self.text[at], low, high)
-            result[bounds[some] + left - 1] = self._least(low, high)
+            low = self.extend(self.text[at], low)
+            result[bounds[some] + left - 1] = least[whole[1][low]]
             more = left > 1
-            some, at, left, low = some[more], at[more] - 1, left[more] - 1, low[more]
-            low, high = shorter[0][low], shorter[1][low]
+            some, at, left, low = some[more], at[more] - 1, left[more] - 1, shorter[low[more]]
         return result
 
-    def _least(self, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-        first, back = np.unique(low, return_inverse=True)
-        end = np.zeros(len(first), np.int64)
-        end[back] = high
-        cuts = np.stack([first, end], axis=1).ravel()
-        return np.minimum.reduceat(np.append(self.documents, np.iinfo(np.int64).max), cuts)[::2][back]
-
 
 def _merged(shard: pa.Table) -> pa.Table:
     """One row for each segment, with its text and its smallest and largest document id."""
@@ -328,6 +324,23 @@ def _search_shards(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
         yield _search(pa.concat_tables(held), window)
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring windows of a segment with the same smallest document, the holder, as one row.
+
+    ``skip`` is the number of the segment's windows before them.
+    """
+    for batch in batches:
+        holders, windows = batch.column("holders").flatten().to_numpy(), pc.list_value_length(batch.column("holders")).to_numpy()
+        starts = np.cumsum(windows) - windows
+        new = np.ones(len(holders), bool)
+        new[1:] = holders[1:] != holders[:-1]
+        new[starts] = True
+        first, segment = np.flatnonzero(new), np.repeat(np.arange(len(windows)), windows)[new]
+        size, skip = np.diff(np.append(first, len(holders))), first - starts[segment]
+        content = batch.column("content").to_numpy()[segment]
+        yield pa.record_batch({"content": content, "holder": holders[first], "skip": skip.astype(np.int32), "size": size.astype(np.int32)})
+
+
 def _emit_places(batches: Iterator[pa.RecordBatch], window: int, marks) -> Iterator[pa.RecordBatch]:
     """Where each document holds which segment."""
     for block in blocks(batches):
@@ -349,7 +362,10 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def repeated_windows(documents: DataFrame, window: int = WINDOW, frequent: int = FREQUENT) -> DataFrame:
-    """For each document with repeated windows: doc_id, text_hash, and ``windows``, the first word of each (from 0)."""
+    """For each document with repeated windows: doc_id, text_hash, and ``windows``.
+
+    These are runs of neighbouring windows: the first word of the first one (from 0), and their number.
+    """
     if not ANCHOR < window <= SegmentIndex.DEPTH:
         raise ValueError(f"a window has {ANCHOR + 1} to {SegmentIndex.DEPTH} words")
     texts = _texts(documents).where("doc_id IS NOT NULL")
@@ -360,15 +376,14 @@ def repeated_windows(documents: DataFrame, window: int = WINDOW, frequent: int =
     answers = (
         segments.repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(lambda batches: _search_shards(batches, window), "content long, holders array<long>")
+        .mapInArrow(lambda batches: _runs(_search_shards(batches, window)), "content long, holder long, skip int, size int")
     )
     places = texts.mapInArrow(lambda batches: _emit_places(batches, window, marks), "content long, doc_id long, text_hash long, at int")
     return (
         places.join(answers, "content")
-        .select("doc_id", "text_hash", F.expr("filter(transform(holders, (d, i) -> if(d < doc_id, at + i, null)), x -> x IS NOT NULL)").alias("w"))
-        .where("size(w) > 0")
+        .where("holder < doc_id")
         .groupBy("doc_id", "text_hash")
-        .agg(F.flatten(F.collect_list("w")).alias("windows"))
+        .agg(F.collect_list(F.struct((F.col("at") + F.col("skip")).alias("at"), "size")).alias("windows"))
     )
 
 
@@ -382,23 +397,37 @@ def _marked(batches: Iterator[pa.RecordBatch], marks, wanted: bool) -> Iterator[
 
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """The words of each text outside of its repeated windows; without a column of windows it has none."""
-    for batch in batches:
-        rows = []
-        repeated = batch.column("windows").to_pylist() if "windows" in batch.schema.names else [None] * batch.num_rows
-        for doc_id, text, windows in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), repeated, strict=True):
-            words = (text or "").encode().split()
-            gone = np.zeros(len(words) + 1, np.int64)
-            if windows:
-                at = np.asarray(windows)
-                np.add.at(gone, at, 1)
-                np.add.at(gone, at + window, -1)
-            keep = np.cumsum(gone[:-1]) == 0
-            kept = words if keep.all() else [words[i] for i in np.flatnonzero(keep)]
-            rows.append((doc_id, len(words), len(words) - len(kept), b" ".join(kept).decode()))
-        yield pa.record_batch(dict(zip(("doc_id", "n_words", "n_removed", "kept_text"), map(list, zip(*rows, strict=True)), strict=True)), schema=_CUT) if rows else pa.RecordBatch.from_pylist([], _CUT)
-
-
-_CUT = pa.schema({"doc_id": pa.int64(), "n_words": pa.int64(), "n_removed": pa.int64(), "kept_text": pa.string()})
+    for block in blocks(batches):
+        words = Words(block.column("text"))
+        n, keep = len(words.starts), np.ones(len(words.starts), bool)
+        if "windows" in block.schema.names:
+            repeated = block.column("windows")
+            per_text = pc.fill_null(pc.list_value_length(repeated), 0).to_numpy()
+            at, size = (column.to_numpy() for column in repeated.flatten().flatten())
+            at = at + np.repeat(words.first[:-1], per_text)
+            keep = np.cumsum(np.bincount(at, minlength=n + 1) - np.bincount(at + size + window - 1, minlength=n + 1))[:n] == 0
+        kept = np.concatenate([[0], np.cumsum(keep)])[words.first]
+        text, bounds = _joined(words, np.flatnonzero(keep), kept)
+        n_words, n_kept = np.diff(words.first), np.diff(kept)
+        texts = pa.Array.from_buffers(pa.string(), block.num_rows, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(text)])
+        yield pa.record_batch({"doc_id": block.column("doc_id"), "n_words": n_words, "n_removed": n_words - n_kept, "kept_text": texts})
+
+
+def _joined(words: Words, kept: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The kept words of each text joined by one space, back to back, and each text's bounds.
+
+    ``first`` holds the place of each text's first word in ``kept``.
+    """
+    starts, ends = words.starts[kept], words.ends[kept]
+    more = np.ones(len(kept), bool)
+    more[first[1:][np.diff(first) > 0] - 1] = False
+    data = words.data.copy()
+    data[ends[more]] = ord(" ")
+    ends = ends + more
+    edge = np.zeros(len(data) + 1, np.int8)
+    edge[starts] = 1
+    edge[ends] -= 1
+    return data[np.cumsum(edge[:-1], dtype=np.int8).view(bool)], np.concatenate([[0], np.cumsum(ends - starts)])[first]
 
 
 def without_repeats(documents: DataFrame, window: int = WINDOW, frequent: int = FREQUENT) -> DataFrame:

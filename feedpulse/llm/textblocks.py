@@ -16,6 +16,8 @@ BREAKS = b" \t\n\x0b\x0c\r"
 _IS_WORD = np.ones(256, bool)
 _IS_WORD[list(BREAKS)] = False
 _P1, _P2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
+#: Masks that keep the first 0 to 8 bytes of an integer of :func:`load8`.
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 BLOCK_BYTES = 4 << 20
 
 
@@ -73,12 +75,11 @@ class Words:
         """A 64-bit hash of each word."""
         view, left = load8(self.data), self.ends - self.starts
         h = left.astype(np.uint64) * _P1
-        some, at = np.arange(len(left)), self.starts
+        h = mixed(h ^ ((view[self.starts] & _FIRST_BYTES[np.minimum(left, 8)]) * _P1))
+        some = np.flatnonzero(left > 8)
+        at, left = self.starts[some] + 8, left[some] - 8
         while len(some):
-            piece = view[at]
-            short = left < 8
-            piece[short] &= (np.uint64(1) << (left[short] * 8).astype(np.uint64)) - np.uint64(1)
-            h[some] = mixed(h[some] ^ (piece * _P1))
+            h[some] = mixed(h[some] ^ ((view[at] & _FIRST_BYTES[np.minimum(left, 8)]) * _P1))
             more = left > 8
             some, at, left = some[more], at[more] + 8, left[more] - 8
         return h

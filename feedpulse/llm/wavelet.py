@@ -92,6 +92,14 @@ class WaveletMatrix:
             start, at = np.where(one, zeros + a, start - a), np.where(one, zeros + b, at - b)
         return at - start
 
+    def places(self, values: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Rank plus a constant of each value, for half the work: only its differences have a meaning."""
+        top = len(self.planes) - 1
+        for level, (plane, zeros) in enumerate(zip(self.planes, self.zeros, strict=True)):
+            ones = plane.rank(at)
+            at = np.where((values >> (top - level)) & 1 == 1, zeros + ones, at - ones)
+        return at
+
     def occurrences(self, value: int) -> np.ndarray:
         """The positions that hold ``value``, ascending."""
         steps, start, end = [], np.zeros(1, np.int64), np.full(1, self.size, np.int64)

@@ -3,6 +3,7 @@
 import hashlib
 import types
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 
@@ -75,6 +76,35 @@ def test_copies_merge_while_a_shard_is_read(rng, monkeypatch):
     assert whole and answers() == whole
 
 
+def test_each_window_costs_one_step_of_the_search(rng, monkeypatch):
+    """Made-up word codes in 60 segments of 1 to 8 windows."""
+    windows = [rng.randint(1, 8) for _ in range(60)]
+    segments = [[rng.randint(0, 1) for _ in range(n + 12)] for n in windows[:30]]
+    segments += [(s * 2)[: n + 12] for s, n in zip(segments, windows[30:], strict=True)]
+    documents = [rng.randint(0, 99) for _ in segments]
+    first = {}
+    for words, document in zip(segments, documents, strict=True):
+        for k in range(len(words) - 12):
+            key = tuple(words[k : k + 13])
+            first[key] = min(document, first.get(key, document))
+    steps, extend = [], substring_dedup.SegmentIndex.extend
+    monkeypatch.setattr(substring_dedup.SegmentIndex, "extend", lambda self, codes, *at: steps.append(len(codes)) or extend(self, codes, *at))
+    bounds = np.cumsum([0, *map(len, segments)])
+    index = substring_dedup.SegmentIndex(np.concatenate(segments), bounds, np.array(documents))
+    found = index.smallest_documents(np.array(windows), 13)
+    assert found.tolist() == [first[tuple(s[k : k + 13])] for s in segments for k in range(len(s) - 12)]
+    assert sum(steps) == sum(windows)
+
+
+def test_kept_words_are_joined_by_one_space(spark):
+    """Odd breaks between words, at the edges of a text and around what is removed."""
+    a, b = (" ".join(f"{x}{k}" for k in range(13)) for x in "ab")
+    texts = [a, b, f"\t é \n\n{a}  {b}\x0b\x0cz ", f"{b}\r\n", "", None, f" x{a}\ty  {a} ", " \n", "end"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    kept = {r.doc_id: r.kept_text for r in substring_dedup.without_repeats(docs).collect()}
+    assert kept == {0: a, 1: b, 2: "é z", 3: "", 4: "", 5: "", 6: f"x{a} y", 7: "", 8: "end"}
+
+
 def fingerprint_by_hand(text):
     words = (text or "").encode().lower().split()
     runs = [b" ".join(words[k : k + 3]) for k in range(len(words) - 2)] or [b" ".join(words)] * bool(words)
